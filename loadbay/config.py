@@ -68,10 +68,21 @@ class RunConfig:
         """The day whose midnight a load time must exceed."""
         return self.run_date - timedelta(days=self.lookback_days)
 
+    def first_of(self, days: int) -> date:
+        """The first of the ``days`` days that end with the run date."""
+        return self.run_date - timedelta(days=days - 1)
+
     def as_it_ran_on(self, run_date: date) -> "RunConfig":
         """These settings for a run that sees only what was loaded by the end of ``run_date``."""
         return replace(self, run_date=run_date, closed_window=True)
 
+    def covering(self, first: date, last: date) -> "RunConfig":
+        """These settings for one run that sees all that the runs from ``first`` to ``last`` saw."""
+        if last < first:
+            raise ValueError(f"the range ends on {last}, before it starts on {first}")
+        lookback_days = self.lookback_days + (last - first).days
+        return replace(self.as_it_ran_on(last), lookback_days=lookback_days)
+
     def days_earlier(self, days: int) -> "RunConfig":
         """These settings for the run that took place ``days`` days before this one."""
         return self.as_it_ran_on(self.run_date - timedelta(days=days))

@@ -13,15 +13,21 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def expected_sql(name: str) -> str:
-    """A self-contained statement over views that are named like the source tables."""
-    steps = ",\n".join(f"{step} AS (\n{_statement(step)})" for step in _with_prerequisites(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """The statement of that name, over views that are named like the source tables."""
+    return standalone(_statement(name))
 
 
-def _with_prerequisites(name: str) -> list[str]:
-    used = [each.strip() for line in _USES.findall(_statement(name)) for each in line.split(",")]
-    steps = [step for each in used for step in _with_prerequisites(each)]
-    return list(dict.fromkeys([*steps, name]))
+def standalone(statement: str) -> str:
+    """A statement together with all that it uses."""
+    steps = [f"{name} AS (\n{_statement(name)})" for name in _prerequisites(statement)]
+    steps.append(f"result AS (\n{statement}\n)")
+    return "WITH " + ",\n".join(steps) + "\nSELECT * FROM result"
+
+
+def _prerequisites(statement: str) -> list[str]:
+    used = [name.strip() for line in _USES.findall(statement) for name in line.split(",")]
+    in_order = [step for name in used for step in (*_prerequisites(_statement(name)), name)]
+    return list(dict.fromkeys(in_order))
 
 
 @cache

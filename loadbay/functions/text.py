@@ -85,3 +85,9 @@ def sorted_list(values: ColumnOrName, separator: str) -> Column:
 def character_grams(text: ColumnOrName, length: int) -> Column:
     """The distinct substrings of the given length, over the whole text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1))
+
+
+def jaccard(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """Of two arrays of distinct values, the share of all their values that both have; 0 if none."""
+    common = F.size(F.array_intersect(one, other))
+    return common / F.greatest(F.size(one) + F.size(other) - common, F.lit(1))

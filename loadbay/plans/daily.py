@@ -126,17 +126,13 @@ def backfill(
 
     The warehouse is read once for the whole range; each date then works on that extract.
     """
-    if last < first:
-        raise ValueError(f"the range ends on {last}, before it starts on {first}")
     _check_sources(sources, with_channels=False)
-    days = (last - first).days
-    whole_range = replace(config.as_it_ran_on(last), lookback_days=config.lookback_days + days)
-    extract = _warehouse_extract(sources, whole_range)
+    extract = _warehouse_extract(sources, config.covering(first, last))
 
     def run_on(run_date: date) -> StagedRun:
         return _run(extract, config.as_it_ran_on(run_date), target, SHIPMENT_DELIVERABLES)
 
-    run_dates = [first + timedelta(days=offset) for offset in range(days + 1)]
+    run_dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     return run_together(sources.spark, run_on, run_dates, at_once)
 
 

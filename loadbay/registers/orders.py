@@ -1,0 +1,64 @@
+"""What changed in the staged orders from one run to the next."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.config import RunConfig
+from loadbay.functions.codes import first_match
+from loadbay.operators.joins import referenced_rows
+from loadbay.operators.tables import append_rows
+from loadbay.plans.daily import StagedRun
+from loadbay.plans.deliverables import store_deliverable
+from loadbay.session import run_together
+from loadbay.sources.catalog import Sources
+
+
+def compare_orders(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per order key, how its staged rows differ between two runs. Rows compare on all columns."""
+    both = append_rows([before.withColumn("was", F.lit(1)), after.withColumn("now", F.lit(1))])
+    rows = both.groupBy(after.columns).agg(F.count("was").alias("was"), F.count("now").alias("now"))
+    counts = {
+        "rows_before": F.sum("was"),
+        "rows_after": F.sum("now"),
+        "rows_added": F.sum(F.expr("if(was = 0, now, 0)")),
+        "rows_removed": F.sum(F.expr("if(now = 0, was, 0)")),
+    }
+    change_type = first_match(
+        {
+            "added": counts["rows_before"] == 0,
+            "expired": counts["rows_after"] == 0,
+            "unchanged": counts["rows_added"] + counts["rows_removed"] == 0,
+        },
+        default="changed",
+    )
+    return rows.groupBy("warehouse_id").agg(
+        change_type.alias("change_type"), *(count.alias(name) for name, count in counts.items())
+    )
+
+
+def orders_to_upload(after: DataFrame, changes: DataFrame) -> DataFrame:
+    """All current rows of the orders that were added or changed."""
+    due = changes.where("change_type IN ('added', 'changed')")
+    return referenced_rows(after, due, "warehouse_id", null_safe=True)
+
+
+def store_order_changes(sources: Sources, config: RunConfig, target: str) -> DataFrame:
+    """Compare the run's orders with the previous day's stored ones, and return the comparison.
+
+    The previous day's orders are staged first if ``target`` lacks them. The tables
+    ``order_changes`` and ``order_upload`` are stored beside the run's orders.
+    """
+    spark = sources.spark
+    previous, current = config.days_earlier(1), config.days_earlier(0)
+
+    def orders_of(run_config: RunConfig) -> DataFrame:
+        run = StagedRun(spark, target, run_config.run_date)
+        if run_config is previous and run.stored("stage_orders").version:
+            return run.stored("stage_orders").read()
+        return store_deliverable("stage_orders", sources, run_config, run.folder)
+
+    before, after = run_together(spark, orders_of, [previous, current])
+    run = StagedRun(spark, target, config.run_date)
+    changes = run.stored("order_changes").replace(compare_orders(before, after))
+    run.stored("order_upload").replace(orders_to_upload(after, changes))
+    return changes

@@ -116,10 +116,13 @@ class StoredTable:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: object
     ) -> None:
-        """Upsert what ``combine`` makes of the changes and the stored rows with their keys."""
+        """Upsert what ``combine`` makes of the changes and the stored rows with their keys.
+
+        Columns that only the changes have are null in the stored rows.
+        """
         if self.version:
             touched = referenced_rows(self.read(), changes, self.keys, null_safe=True)
-            changes = touched.unionByName(changes)
+            changes = changes.unionByName(touched, allowMissingColumns=True)
         self.upsert(combine(changes), **notes)
 
     def compact(self) -> None:
@@ -149,7 +152,7 @@ class StoredTable:
             if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in schema}:
                 raise ValueError(f"the rows do not have the columns of the table in {self.path}")
             rows = rows.select(schema.names)
-        write = {"id": f"{version:08d}-{uuid4().hex[:12]}", "overrides": action == "upsert"}
+        write = {"id": _new_write_id(version), "overrides": action == "upsert"}
         folder = self._folder(write["id"])
         if self.day_column:
             # Rebalancing gives a small day one file and spreads a large day over many tasks.
@@ -190,11 +193,39 @@ class StoredTable:
         return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
 
+class StoredFiles:
+    """A set of files for another system, such as an export, that is replaced as a whole."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._versions = Journal(spark, f"{self.path}/_versions")
+
+    def replace(self, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder, make that the current one and return it."""
+        version = self._versions.last_number() + 1
+        name = _new_write_id(version)
+        write(f"{self.path}/{name}")
+        self._versions.add({"folder": name}, version)
+        return f"{self.path}/{name}"
+
+    def current(self) -> str:
+        """The folder with the newest complete set of files."""
+        record = self._versions.last()
+        if record is None:
+            raise FileNotFoundError(f"no complete set of files in {self.path}")
+        return f"{self.path}/{record['folder']}"
+
+
 def distinct_days(rows: DataFrame, day_column: str) -> list[date | None]:
     """The days that occur in a date column. The calendar bounds their number."""
     return [day for (day,) in rows.select(day_column).distinct().collect()]
 
 
+def _new_write_id(version: int) -> str:
+    """A folder name that sorts by version and differs from that of any abandoned attempt."""
+    return f"{version:08d}-{uuid4().hex[:12]}"
+
+
 def _without_overridden(rows: DataFrame, keys: list[str], upserts: list[str]) -> DataFrame:
     """Drop the rows that were written before the last upsert of their key."""
     upserted = rows.where(F.col(_WRITE).isin(upserts))
