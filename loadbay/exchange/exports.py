@@ -4,21 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.tables import unescape_text
-from loadbay.sources.delimited import read_csv, write_csv
+from loadbay.plans.daily import StagedRun
+from loadbay.plans.orders import UNESCAPED_COLUMNS
+from loadbay.session import run_together
+from loadbay.sources.delimited import write_csv
 from loadbay.sources.stored import StoredFiles
 
 _ORDER = "order_warehouse_id"
+# The deliverables whose text is staged with doubled quotes, with the columns that are excepted.
+_ESCAPED = {"stage_addresses": (), "stage_orders": UNESCAPED_COLUMNS, "stage_assets": ()}
 
 
-def export_csv(escaped_rows: DataFrame, target: str) -> DataFrame:
-    """Replace the CSV export in ``target`` and return what a reader of its files gets.
+def export_csv(name: str, rows: DataFrame, target: str) -> str:
+    """Replace the CSV export of a deliverable in ``target``, and return the folder of its files.
 
-    Staged text has its quotes doubled already, and the writer doubles them as well. So they are
-    restored first, and the files hold each original quote doubled exactly once.
+    The writer doubles quotes, and some tables are staged with their quotes doubled already. These
+    are restored first, so that the files hold each original quote doubled exactly once.
     """
-    spark, rows = escaped_rows.sparkSession, unescape_text(escaped_rows)
-    folder = StoredFiles(spark, target).replace(lambda new_folder: write_csv(rows, new_folder))
-    return read_csv(spark, folder, rows.schema)
+    if name in _ESCAPED:
+        rows = unescape_text(rows, except_for=_ESCAPED[name])
+    return StoredFiles(rows.sparkSession, target).replace(lambda folder: write_csv(rows, folder))
+
+
+def export_run(run: StagedRun, target: str) -> dict[str, str]:
+    """Export every table of a published run, and return the folder of each."""
+    tables = run.tables()
+
+    def export(name: str) -> str:
+        return export_csv(name, tables[name], f"{target}/{name}")
+
+    return dict(zip(tables, run_together(run.spark, export, tables)))
 
 
 def order_documents(assets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from loadbay.config import DEFAULT_RUN, RunConfig
 from loadbay.exchange.exports import export_csv, export_documents
 from loadbay.plans.assets import asset_rows
 from loadbay.sources.catalog import Sources
+from loadbay.sources.delimited import read_csv
 from loadbay.sources.scratch import materialize, new_folder
 
 
@@ -14,7 +15,8 @@ def asset_csv_export(
 ) -> DataFrame:
     """Export the staged assets as CSV files, and return the values that a reader gets back."""
     assets = asset_rows(Sources.from_folder(spark, data_dir), config)
-    return export_csv(assets, target or new_folder(spark, "asset-export"))
+    folder = export_csv("stage_assets", assets, target or new_folder(spark, "asset-export"))
+    return read_csv(spark, folder, assets.schema)
 
 
 def order_asset_documents(

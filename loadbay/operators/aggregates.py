@@ -54,11 +54,18 @@ def greatest_row(
 
 
 def attach_list(
-    rows: DataFrame, children: DataFrame, key: str, value: str, separator: str = ";"
+    rows: DataFrame,
+    children: DataFrame,
+    key: str,
+    value: str,
+    separator: str = ";",
+    compare: Comparison = EXACT,
 ) -> DataFrame:
     """Add ``value`` as the sorted list of each key's distinct child values; null if it has none.
 
     Meant for values from a catalog, whose size bounds the list.
     """
+    if compare is not EXACT:
+        children = group_rows(children, [key, value], compare=compare)
     lists = children.groupBy(key).agg(sorted_list(F.collect_set(value), separator).alias(value))
     return lookup(rows, lists, key)

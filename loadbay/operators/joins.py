@@ -21,6 +21,8 @@ from loadbay.functions.comparison import EXACT, Comparison
 # Column names that both sides share, or a mapping from left to right column names.
 Keys = str | Sequence[str] | Mapping[str, str]
 
+_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
+
 
 def join_on(
     left: DataFrame,
@@ -40,8 +42,8 @@ def join_on(
     right = right.withColumnsRenamed(dict(zip(pairs.values(), aliases)))
     conditions = []
     for left_name, right_name in zip(pairs, aliases):
-        left_key = _with_own_shuffle(compare.column_key(left, left_name))
-        right_key = _with_own_shuffle(compare.column_key(right, right_name))
+        left_key = _with_own_shuffle(compare.column_key(left, left_name), how)
+        right_key = _with_own_shuffle(compare.column_key(right, right_name), how)
         if null_safe:
             conditions.append(F.equal_null(left_key, right_key))
             continue
@@ -138,10 +140,10 @@ def _distinct_keys(right: DataFrame, on: Keys) -> DataFrame:
     return right.select(*_key_pairs(on).values()).distinct()
 
 
-def _with_own_shuffle(key: ColumnOrName) -> Column:
-    """The key's value, as an expression by which no other step is partitioned.
+def _with_own_shuffle(key: ColumnOrName, how: str) -> Column:
+    """The key's value, as an expression that only joins of this type are partitioned by.
 
-    On the bare column Spark would share one shuffle between the join and a grouping before or
-    after it, and would then silently leave a hot key in a single task.
+    On the bare column Spark would share one shuffle between the join and a neighbouring step on the
+    same key, and would then silently leave a hot key in a single task.
     """
-    return F.greatest(key, key)
+    return F.greatest(*[key] * (2 + _JOIN_TYPES.index(how)))

@@ -134,7 +134,12 @@ def _described(units: DataFrame, jobs: DataFrame, sources: Sources, config: RunC
     )
     shipto = attributes(sources, "fs_customer_shipto_key", **_SHIPTO_FIELDS)
     # The lookups come last: they need no shuffle, and a configuration code can be very long.
-    lookups = [table(sources) for table in (ship_dates, sales_reps, sales_offices, code_strings)]
+    lookups = [
+        ship_dates(sources, config.comparison),
+        sales_reps(sources),
+        sales_offices(sources),
+        code_strings(sources),
+    ]
     dimensions = [escape_text(product), jobs, *map(escape_text, [shipto, *lookups])]
     return star_join(units, dimensions).select(
         F.col("fs_serial_number").alias("serial_number"),

@@ -73,7 +73,7 @@ def channel_accounts(sources: Sources, config: RunConfig) -> DataFrame:
 
     accounts = split_hierarchy(channels, "dc_id_no", "dc_parent_id_no", compare)
     accounts = lookup(accounts, continents(sources), "dc_con_key")
-    accounts = attach_list(accounts, products, "dc_key", "products", config.list_separator)
+    accounts = attach_list(accounts, products, "dc_key", "products", config.list_separator, compare)
     labels = {
         "dc_agent_type": decode("dc_agent_type", config.account_agent_types, compare=compare),
         "record_type_id": F.lit(config.account_record_type),

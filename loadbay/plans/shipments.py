@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.config import LIVE_SYSTEM, UNKNOWN, RunConfig
+from loadbay.functions.comparison import EXACT, Comparison
 from loadbay.functions.dates import parse_short_date, to_day
 from loadbay.operators.filters import filter_flags, lookback
 from loadbay.operators.joins import referenced_rows
@@ -101,9 +102,10 @@ def lookup_rows(sources: Sources, kind: str) -> DataFrame:
     return sources["lookups"].where(F.col("lk_kind") == kind)
 
 
-def ship_dates(sources: Sources) -> DataFrame:
+def ship_dates(sources: Sources, compare: Comparison = EXACT) -> DataFrame:
     """``ship_date`` by date key; null where the dimension's text is not a date."""
-    return attributes(sources, "fs_shipdate_key", ship_date=parse_short_date("lk_value"))
+    ship_date = parse_short_date(compare.key("lk_value"))
+    return attributes(sources, "fs_shipdate_key", ship_date=ship_date)
 
 
 def code_strings(sources: Sources) -> DataFrame:
