@@ -15,9 +15,8 @@ from loadbay.plans.orders import (
     SPLITTING_COLUMNS,
     UNESCAPED_COLUMNS,
     linked_lines,
+    shipped_order_numbers,
 )
-from loadbay.plans.shipments import eligible_shipments
-from loadbay.plans.tags import order_lines
 from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import materialize
 
@@ -54,8 +53,7 @@ def collapse_conflicts(sources: Sources, config: RunConfig) -> DataFrame:
 
 def _header_values(sources: Sources, config: RunConfig) -> DataFrame:
     """Each header field's live values and, where one is null or there is none, its old ones."""
-    shipped = order_lines(sources, eligible_shipments(sources, config))
-    numbers = shipped.select("so_number").dropna().distinct()
+    numbers = shipped_order_numbers(sources, config).dropna().distinct()
     live = _cells(left_join_many(numbers, live_headers(sources), "so_number"), SHARED_FIELDS)
     live = materialize(live.distinct())
     gaps = live.where("value IS NULL").drop("value")

@@ -55,12 +55,15 @@ def shipment_funnel(sources: Sources, config: RunConfig) -> DataFrame:
         **{_LINE: F.when(dropped_by.isNull(), F.col(_LINE))},
     )
     shipments = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    per_line = shipments.groupBy("load_day", "dropped_by", _LINE).agg(
+        F.sum("copies").alias("row_count"), F.count("*").alias("shipment_count")
+    )
     lines = attributes(sources, _LINE, with_line=F.lit("asset_and_order"))
     outcome = F.coalesce("dropped_by", "with_line", F.lit("asset_only"))
     return (
-        lookup(shipments, lines, _LINE)
+        lookup(per_line, lines, _LINE)
         .groupBy("load_day", outcome.alias("outcome"))
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("shipment_count"))
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "shipment_count")))
     )
 
 
@@ -136,8 +139,12 @@ def load_volume_anomalies(
     """
     day = to_day(LOAD_TIME)
     is_needed = day.between(day_literal(first - timedelta(days=7)), day_literal(last))
+    # Rows of other days only show that their source exists, and collapse before the shuffle.
     dated = project(
-        shipments, SHIPMENT_KEY, source_system=source_system(), day=F.when(is_needed, day)
+        shipments,
+        source_system=source_system(),
+        day=F.when(is_needed, day),
+        key=F.when(is_needed, F.col(SHIPMENT_KEY)),
     )
     per_day = dated.distinct().groupBy("source_system", "day").count()
     # One entry per day of the period at most, however many shipments a source has.

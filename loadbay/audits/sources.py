@@ -48,7 +48,9 @@ def version_flags(sources: Sources) -> DataFrame:
     """The records with no current version, which the load drops, or with several."""
 
     def records(name: str, flag: str, identity: dict[str, str]) -> DataFrame:
-        versions = project(sources[name].distinct(), **identity, is_current=flag_is(flag, 1))
+        # Sites have a unique key. The order system's tables hold exact copies.
+        rows = sources[name] if name == "customer_sites" else sources[name].distinct()
+        versions = project(rows, **identity, is_current=flag_is(flag, 1))
         counts = versions.dropna().groupBy(F.lit(name).alias("table_name"), *identity)
         return counts.agg(
             F.count("*").alias("version_count"), F.count_if("is_current").alias("current_count")

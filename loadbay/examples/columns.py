@@ -250,7 +250,7 @@ def comparison_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _derive(spark, data_dir, "customer_sites", name_key=FOLDED.key("dcb_customer_name"))
 
 
-def _derive(spark: SparkSession, data_dir: str, table: str, /, **columns: Column | str) -> DataFrame:
+def _derive(spark: SparkSession, data_dir: str, table: str, **derived: Column | str) -> DataFrame:
     """A table's first column, which identifies its rows, and the derived columns."""
     rows = Sources.from_folder(spark, data_dir)[table]
-    return project(rows, rows.columns[0], **columns)
+    return project(rows, rows.columns[0], **derived)

@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL writes it.
+
+    Operators that touch dozens of columns pass SQL text, which reaches the JVM in one call, where
+    the same ``Column`` objects would take hundreds.
+    """
+    return "`" + name.replace("`", "``") + "`"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loadbay.functions import ColumnOrName, as_column
+from loadbay.functions import ColumnOrName, as_column, quoted
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -32,11 +32,11 @@ class Comparison(Enum):
         """A value that is equal exactly for texts that compare as equal."""
         return as_column(text) if self is Comparison.EXACT else fold(text)
 
-    def column_key(self, rows: DataFrame, name: str) -> ColumnOrName:
-        """Like ``key``, for a column of any type."""
+    def key_sql(self, rows: DataFrame, name: str) -> str:
+        """Like ``key``, as SQL, for a column of any type."""
         if self is Comparison.FOLDED and isinstance(rows.schema[name].dataType, StringType):
-            return fold(name)
-        return name
+            return f"lower(rtrim({quoted(name)}))"
+        return quoted(name)
 
     def is_in(self, text: ColumnOrName, values: Iterable[str]) -> Column:
         """Whether the text equals one of ``values``; null for null."""

@@ -79,5 +79,8 @@ def similar_job_addresses(sources: Sources, threshold: float = 0.7) -> DataFrame
     text = F.lower(F.regexp_replace(written, "[^A-Za-z0-9]", ""))
     addresses = jobs.groupBy(text.alias("text")).agg(F.min(JOB).alias("id"))
     long_enough = addresses.where(F.length("text") >= _GRAM_LENGTH)
-    sets = project(long_enough, "id", tokens=character_grams("text", _GRAM_LENGTH))
+    # Letters and digits read as a number in base 36, so no two trigrams get the same token.
+    grams = character_grams("text", _GRAM_LENGTH)
+    tokens = F.transform(grams, lambda gram: F.conv(gram, 36, 10).cast("int"))
+    sets = project(long_enough, "id", tokens=tokens)
     return similar_pairs(sets, threshold).toDF("job_key_a", "job_key_b", "similarity")

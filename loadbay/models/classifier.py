@@ -15,8 +15,8 @@ _SMOOTHING = 0.05
 
 
 def normalised(text: ColumnOrName) -> Column:
-    """Text without outer spaces, in lower case; '' for null."""
-    return F.lower(F.trim(F.coalesce(text, F.lit(""))))
+    """Text without outer spaces or case, so that even 'ß' equals 'SS'; '' for null."""
+    return F.lower(F.upper(F.trim(F.coalesce(text, F.lit("")))))
 
 
 def words(text: ColumnOrName) -> Column:

@@ -20,8 +20,8 @@ def group_rows(
     """
     if compare is EXACT:
         return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
-    folded = {f"_folded_{name}": compare.column_key(rows, name) for name in keys}
-    spelled = rows.select(*folded.values(), "*").toDF(*folded, *rows.columns)
+    folded = {f"_folded_{name}": compare.key_sql(rows, name) for name in keys}
+    spelled = rows.selectExpr(*folded.values(), "*").toDF(*folded, *rows.columns)
     groups = spelled.groupBy(*folded).agg(F.min(F.struct(*keys)).alias("_keys"), *aggregates)
     return groups.select("_keys.*", *groups.columns[len(folded) + 1 :])
 

@@ -12,10 +12,10 @@ It does so only under two conditions, which these functions establish:
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions import ColumnOrName
+from loadbay.functions import quoted
 from loadbay.functions.comparison import EXACT, Comparison
 
 # Column names that both sides share, or a mapping from left to right column names.
@@ -42,15 +42,15 @@ def join_on(
     right = right.withColumnsRenamed(dict(zip(pairs.values(), aliases)))
     conditions = []
     for left_name, right_name in zip(pairs, aliases):
-        left_key = _with_own_shuffle(compare.column_key(left, left_name), how)
-        right_key = _with_own_shuffle(compare.column_key(right, right_name), how)
+        left_key = _with_own_shuffle(compare.key_sql(left, left_name), how)
+        right_key = _with_own_shuffle(compare.key_sql(right, right_name), how)
         if null_safe:
-            conditions.append(F.equal_null(left_key, right_key))
+            conditions.append(f"{left_key} <=> {right_key}")
             continue
-        conditions += [left_key == right_key, F.isnotnull(right_name)]
+        conditions += [f"{left_key} = {right_key}", f"{right_name} IS NOT NULL"]
         if how in ("inner", "left_semi"):
-            conditions.append(F.isnotnull(left_name))
-    return left.join(right, conditions, how).drop(*aliases)
+            conditions.append(f"{quoted(left_name)} IS NOT NULL")
+    return left.join(right, F.expr(" AND ".join(conditions)), how).drop(*aliases)
 
 
 def lookup(
@@ -120,8 +120,8 @@ def resolve_reference(
 
     Every child stays, once, however many parents share the key.
     """
-    matching = compare.column_key(parents, parent_key)
-    spellings = parents.select(matching, parent_key).toDF(column, "_parent")
+    matching = compare.key_sql(parents, parent_key)
+    spellings = parents.selectExpr(matching, quoted(parent_key)).toDF(column, "_parent")
     if compare is EXACT:
         known = spellings.distinct()
     else:
@@ -140,10 +140,10 @@ def _distinct_keys(right: DataFrame, on: Keys) -> DataFrame:
     return right.select(*_key_pairs(on).values()).distinct()
 
 
-def _with_own_shuffle(key: ColumnOrName, how: str) -> Column:
+def _with_own_shuffle(key: str, how: str) -> str:
     """The key's value, as an expression that only joins of this type are partitioned by.
 
     On the bare column Spark would share one shuffle between the join and a neighbouring step on the
     same key, and would then silently leave a hot key in a single task.
     """
-    return F.greatest(*[key] * (2 + _JOIN_TYPES.index(how)))
+    return f"greatest({', '.join([key] * (2 + _JOIN_TYPES.index(how)))})"

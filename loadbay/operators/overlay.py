@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.comparison import EXACT, Comparison
 from loadbay.operators.aggregates import collapse_max, group_rows
-from loadbay.operators.joins import join_on, left_join_many
-from loadbay.operators.tables import project
+from loadbay.operators.joins import join_on
+from loadbay.operators.tables import append_rows, project
 from loadbay.sources.scratch import materialize
 
 
@@ -31,27 +31,57 @@ def overlay(
     contributions to each such pattern of gaps. The work then follows the size of the result.
 
     Args:
-        keys: One column with the distinct keys wanted, null included. Both sides have a column
-            of that name.
+        keys: One column with the keys wanted, null included. Both sides have a column of its name.
     """
     (key,) = keys.columns
-    names = [*fields, *maxima]
+    names, per_pattern = [*fields, *maxima], [key, "_gaps"]
     gaps = F.concat(*(F.isnull(name).cast("int").cast("string") for name in names))
-    per_pattern = [key, "_gaps"]
+    primary = project(primary.dropna(subset=key), key, *names, _gaps=gaps)
+    fallback = fallback.dropna(subset=key).select(key, *names)
+    patterns = materialize(_gap_patterns(keys, primary, fallback, "1" * len(names), compare))
 
-    tops = left_join_many(keys, primary.select(key, *names), key, compare=compare)
-    tops = collapse_max(tops.withColumn("_gaps", gaps), [*per_pattern, *fields], maxima, compare)
-    tops = materialize(tops)
+    def reduced(versions: DataFrame, present: str) -> DataFrame:
+        complete = append_rows([versions, patterns.where(~F.col(present)).select(per_pattern)])
+        return collapse_max(complete, [*per_pattern, *fields], maxima, compare)
 
-    patterns = group_rows(tops, per_pattern, compare=compare)
-    fillers = left_join_many(patterns, fallback.select(key, *names), key, compare=compare)
     showing = {
         name: F.when(F.substring("_gaps", position, 1) == "1", F.col(name))
         for position, name in enumerate(names, start=1)
     }
-    fillers = collapse_max(fillers.withColumns(showing), [*per_pattern, *fields], maxima, compare)
+    fillers = join_on(fallback, patterns.select(per_pattern), key, compare=compare)
+    fillers = reduced(fillers.withColumns(showing), "in_fallback")
     fillers = project(fillers, *per_pattern, **{f"_filler_{name}": name for name in names})
+    tops = reduced(primary, "in_primary")
 
     layered = join_on(tops, fillers, per_pattern, compare=compare, null_safe=True)
     filled = layered.withColumns({name: F.coalesce(name, f"_filler_{name}") for name in names})
     return collapse_max(filled, [key, *fields], maxima, compare)
+
+
+def _gap_patterns(
+    keys: DataFrame, primary: DataFrame, fallback: DataFrame, all_gaps: str, compare: Comparison
+) -> DataFrame:
+    """Each wanted key once per pattern of gaps in its primary versions, and which sides have it."""
+    (key,) = keys.columns
+    mentions = append_rows(
+        [
+            project(keys, key, wanted=F.lit(True)),
+            primary.select(key, "_gaps"),
+            project(fallback, key, in_fallback=F.lit(True)),
+        ]
+    )
+    records = group_rows(
+        mentions,
+        [key],
+        F.bool_or("wanted").alias("wanted"),
+        (F.count("in_fallback") > 0).alias("in_fallback"),
+        F.collect_set("_gaps").alias("patterns"),
+        compare=compare,
+    )
+    return project(
+        records.where("wanted").withColumn("pattern", F.explode_outer("patterns")),
+        key,
+        "in_fallback",
+        in_primary=F.isnotnull("pattern"),
+        _gaps=F.coalesce("pattern", F.lit(all_gaps)),
+    )

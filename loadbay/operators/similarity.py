@@ -1,12 +1,14 @@
 """Finding similar sets without comparing all pairs.
 
 Candidates are sets that agree on a band of MinHash values, and each candidate is then checked
-exactly. Two measures keep skewed data in hand, and neither loses a pair:
+exactly. Three measures keep skewed data in hand, and none loses a pair:
 
 * Tokens that many sets share, such as those of one big city, crowd some buckets. A crowded bucket
   is divided further by its members' rarest tokens (prefix filtering, Chaudhuri et al., ICDE 2006).
 * A bucket that stays crowded, because its members really are alike, is compared in tiles that
   spread over many tasks.
+* A 64-bit fingerprint of each set rules out most false candidates on the spot, before they are
+  shuffled (bitmap filtering, Sandes et al., Information Systems 2020).
 """
 
 import math
@@ -29,7 +31,8 @@ def similar_pairs(
     """The pairs ``id_a < id_b`` whose exact Jaccard ``similarity`` is at least the threshold.
 
     Args:
-        sets: A unique ``id`` and ``tokens``, a non-empty array of distinct values.
+        sets: A unique ``id`` and ``tokens``, a non-empty array of distinct values. Integers are
+            much faster than texts.
         miss_rate: The chance of missing a pair right at the threshold. It falls fast above it.
         crowd: The size above which a bucket is divided. It affects the work and not the result.
     """
@@ -39,13 +42,13 @@ def similar_pairs(
     members = materialize(_band_buckets(sets, _bands_needed(threshold, miss_rate)))
     shared = materialize(_with_bucket_size(members))
 
-    candidates = _pairs_in_buckets(shared.where(F.col("size") <= crowd), crowd)
+    buckets = shared.where(F.col("size") <= crowd)
     crowded = shared.where(F.col("size") > crowd).drop("size")
     if not crowded.isEmpty():
         divided = materialize(_divide_by_rare_tokens(crowded, sets, threshold))
-        candidates = candidates.union(_pairs_in_buckets(_with_bucket_size(divided), crowd))
+        buckets = buckets.unionByName(_with_bucket_size(divided))
 
-    pairs = candidates.distinct()
+    pairs = _candidates(buckets, threshold, crowd).distinct()
     for side in ("a", "b"):
         pairs = join_on(pairs, sets.toDF(f"id_{side}", f"tokens_{side}"), f"id_{side}")
     scored = project(pairs, "id_a", "id_b", similarity=jaccard("tokens_a", "tokens_b"))
@@ -58,13 +61,19 @@ def _bands_needed(threshold: float, miss_rate: float) -> int:
 
 
 def _band_buckets(sets: DataFrame, bands: int) -> DataFrame:
-    """Each set's ``bucket`` in each band."""
+    """Each set, with its length and fingerprint, once for its ``bucket`` in each band."""
     # Hashing costs far more than the rows' bytes suggest, so it gets all of the session's tasks.
     spread = sets.repartition(shuffle_partitions(sets.sparkSession), "id")
-    banded = spread.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    tokens = banded.select("id", "band", F.explode("tokens").alias("token"))
-    minima = [F.min(F.xxhash64("token", "band", F.lit(n))) for n in range(_HASHES_PER_BAND)]
-    return tokens.groupBy("id", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    tokens = project(spread, "id", token=F.explode("tokens"))
+    hashed = project(tokens, "id", code=F.xxhash64("token"))
+    seeds = [range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND) for band in range(bands)]
+    minima = [", ".join(f"min(xxhash64(code ^ {seed}))" for seed in band) for band in seeds]
+    summaries = hashed.groupBy("id").agg(
+        F.count("*").alias("length"),
+        F.expr("bit_xor(shiftleft(1L, int(code & 63)))").alias("fingerprint"),
+        F.array(*(F.expr(f"xxhash64({band})") for band in minima)).alias("bucket"),
+    )
+    return summaries.withColumn("bucket", F.explode("bucket"))
 
 
 def _with_bucket_size(members: DataFrame) -> DataFrame:
@@ -86,16 +95,21 @@ def _divide_by_rare_tokens(members: DataFrame, sets: DataFrame, threshold: float
     least_shared = F.ceil(F.size("tokens") * threshold - 1e-9)
     leading = F.slice("tokens", 1, (F.size("tokens") - least_shared + 1).cast("int"))
     keyed = join_on(members, project(ranked, "id", token=F.explode(leading)), "id")
-    return project(keyed, "id", bucket=F.xxhash64("bucket", "token"))
+    return keyed.withColumn("bucket", F.xxhash64("bucket", "token")).drop("token")
 
 
-def _pairs_in_buckets(members: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs that share a bucket. No join key has much more than ``tile_size`` rows a side."""
+def _candidates(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The plausible pairs that share a bucket. A join key has about ``tile_size`` rows a side."""
     stripes = F.ceil(F.col("size") / tile_size)
     own = F.pmod(F.xxhash64("id"), stripes)
     every = F.explode(F.sequence(F.lit(0), stripes - 1))
-    left = project(members, "bucket", id_a="id", stripe_a=own, stripe_b=every)
-    right = project(members, "bucket", id_b="id", stripe_b=own, stripe_a=every)
+    member = F.struct("id", "length", "fingerprint")
+    left = project(members, "bucket", a=member, stripe_a=own, stripe_b=every)
+    right = project(members, "bucket", b=member, stripe_b=own, stripe_a=every)
     # Spark underestimates exploded rows and might broadcast them, so ask for a shuffle.
-    tiles = join_on(left, right.hint("shuffle_hash"), ["bucket", "stripe_a", "stripe_b"])
-    return tiles.where("id_a < id_b").select("id_a", "id_b")
+    tiles = join_on(left, right.hint("merge"), ["bucket", "stripe_a", "stripe_b"])
+    # Each token that only one of the sets has flips one bit at most.
+    fewest_unshared = F.expr("bit_count(a.fingerprint ^ b.fingerprint)")
+    most_unshared = F.expr("a.length + b.length") * ((1 - threshold) / (1 + threshold)) + 1e-9
+    plausible = tiles.where(F.expr("a.id < b.id") & (fewest_unshared <= most_unshared))
+    return project(plausible, id_a="a.id", id_b="b.id")

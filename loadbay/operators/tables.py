@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions import ColumnOrName, as_column
-from loadbay.functions.text import double_quotes, text_length, undouble_quotes
+from loadbay.functions import ColumnOrName, as_column, quoted
+from loadbay.functions.text import QUOTE, text_length
 from loadbay.sources.schemas import text_columns
 
 
@@ -47,14 +47,12 @@ def expand_rows(
 
 def escape_text(rows: DataFrame, except_for: Collection[str] = ()) -> DataFrame:
     """Double the double quotes in every text column but the named ones."""
-    names = [name for name in text_columns(rows.schema) if name not in except_for]
-    return rows.withColumns({name: double_quotes(name) for name in names})
+    return _replace_in_text(rows, QUOTE, QUOTE * 2, except_for)
 
 
 def unescape_text(rows: DataFrame, except_for: Collection[str] = ()) -> DataFrame:
     """The inverse of ``escape_text``."""
-    names = [name for name in text_columns(rows.schema) if name not in except_for]
-    return rows.withColumns({name: undouble_quotes(name) for name in names})
+    return _replace_in_text(rows, QUOTE * 2, QUOTE, except_for)
 
 
 def retype_columns(
@@ -84,3 +82,13 @@ def too_wide_values(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     )
     too_wide = values.where("value_length > max_length")
     return too_wide.groupBy(values.columns).agg(F.count("*").alias("row_count"))
+
+
+def _replace_in_text(rows: DataFrame, old: str, new: str, except_for: Collection[str]) -> DataFrame:
+    changed = {quoted(name) for name in text_columns(rows.schema) if name not in except_for}
+    return rows.selectExpr(
+        *(
+            f"replace({column}, '{old}', '{new}') AS {column}" if column in changed else column
+            for column in map(quoted, rows.columns)
+        )
+    )

@@ -11,7 +11,6 @@ from loadbay.functions.text import QUOTE, blank_sentinel, remove_token, to_text
 from loadbay.operators.joins import left_join_many, lookup, resolve_reference, star_join
 from loadbay.operators.tables import escape_text, project
 from loadbay.plans.addresses import JOB, job_addresses, job_key
-from loadbay.plans.orders import order_keys
 from loadbay.plans.shipments import (
     DIMENSION_OF,
     LOOKUP_KIND_OF,
@@ -74,21 +73,23 @@ def asset_rows(
     the wide rows are never multiplied and need no grouping.
 
     Args:
-        orders: The run's orders if they are stored already; otherwise their keys are derived.
-        addresses: Likewise the run's addresses.
+        orders: The run's stored orders. Without them the orders are those of the same shipments,
+            among which every order line finds its own.
+        addresses: The run's stored addresses. Without them they are derived.
     """
-    orders = order_keys(sources, config) if orders is None else orders
     addresses = job_addresses(sources, config) if addresses is None else addresses
     compare = config.comparison
     shipments = eligible_shipments(sources, config)
 
+    def resolve(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+        return resolve_reference(rows, column, parents, "warehouse_id", compare=compare)
+
     lines = materialize(order_lines(sources, shipments))
     lines = _as_staged(preferred_tags(lines, sources, config))
-    lines = resolve_reference(lines, "order_warehouse_id", orders, "warehouse_id", compare=compare)
+    if orders is not None:
+        lines = resolve(lines, "order_warehouse_id", orders)
     jobs = _jobs(dimension(sources, JOB, shipments), config)
-    jobs = resolve_reference(
-        jobs, "job_address_warehouse_id", addresses, "warehouse_id", compare=compare
-    )
+    jobs = resolve(jobs, "job_address_warehouse_id", addresses)
     assets = _described(lookup(_units(shipments), lines, _LINE), jobs, sources, config)
     scrubbed = {
         # The CRM's product links were made by removing the text, so key -12 is known there as '2'.

@@ -13,13 +13,13 @@ from loadbay.config import UNKNOWN, RunConfig
 from loadbay.functions.comparison import FOLDED, fold
 from loadbay.functions.keys import concat_key
 from loadbay.functions.text import blank_sentinel, to_text, undouble_quotes
-from loadbay.operators.aggregates import collapse_max, distinct_rows, group_rows
+from loadbay.operators.aggregates import collapse_max, distinct_rows
 from loadbay.operators.filters import current_rows
 from loadbay.operators.joins import join_on, left_join_many, resolve_reference, star_join
 from loadbay.operators.overlay import overlay
 from loadbay.operators.tables import add_null_columns, escape_text, project
-from loadbay.plans.accounts import BILLTO, account_rows, current_sites
-from loadbay.plans.addresses import JOB, address_rows, current_jobs, job_key
+from loadbay.plans.accounts import BILLTO, current_sites
+from loadbay.plans.addresses import JOB, current_jobs, job_addresses, job_key
 from loadbay.plans.headers import SHARED_FIELDS, history_headers, live_headers
 from loadbay.plans.shipments import (
     attributes,
@@ -29,7 +29,6 @@ from loadbay.plans.shipments import (
     source_system,
 )
 from loadbay.sources.catalog import Sources
-from loadbay.sources.scratch import materialize
 
 _POSTAL = ("address_line1", "address_line2", "city", "state_province_code", "postal_code")
 _PARTIES = (
@@ -128,24 +127,28 @@ def linked_lines(
 ) -> DataFrame:
     """The shipped order lines, with references only to accounts and addresses of this run.
 
-    References are checked once per site and job, not once per line.
+    References are resolved once per site and job, not once per line.
 
     Args:
-        accounts: The run's accounts if they are stored already; otherwise they are derived.
-        addresses: Likewise the run's addresses.
+        accounts: The run's stored accounts. Without them the accounts are those of the same
+            shipments, among which every current site finds its own.
+        addresses: Likewise the run's stored addresses. A job's key must be looked up even without
+            them, since the address table spells it with doubled quotes.
     """
-    accounts = account_rows(sources, config) if accounts is None else accounts
-    addresses = address_rows(sources, config) if addresses is None else addresses
-    if config.consistent_job_keys:
-        addresses = project(addresses, warehouse_id=undouble_quotes("warehouse_id"))
 
     def resolve(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
         return resolve_reference(rows, column, parents, "warehouse_id", compare=config.comparison)
 
     shipments = eligible_shipments(sources, config)
-    sites = _site_keys(current_sites(sources, shipments), BILLTO, "billto")
-    sites = resolve(sites, "billto_cust_warehouse_id", accounts)
-    sites = resolve(sites, "billto_addr_warehouse_id", addresses)
+    stored = {"billto_cust_warehouse_id": accounts, "billto_addr_warehouse_id": addresses}
+    stored = {column: parents for column, parents in stored.items() if parents is not None}
+    sites = _site_keys(current_sites(sources, shipments if stored else None), BILLTO, "billto")
+    for column, parents in stored.items():
+        sites = resolve(sites, column, parents)
+
+    addresses = job_addresses(sources, config) if addresses is None else addresses
+    if config.consistent_job_keys:
+        addresses = project(addresses, warehouse_id=undouble_quotes("warehouse_id"))
     jobs = _job_parties(current_jobs(sources, shipments))
     jobs = resolve(jobs, "job_addr_warehouse_id", addresses)
     return _blank_placeholders(_shipped_lines(sources, config, [sites, jobs]), config)
@@ -174,10 +177,10 @@ def order_rows(
     return _with_headers(lines, sources, config, SPLITTING_COLUMNS, COMPETING_COLUMNS)
 
 
-def order_keys(sources: Sources, config: RunConfig) -> DataFrame:
-    """The ``warehouse_id`` of every order that the run stages, for jobs that need nothing else."""
+def shipped_order_numbers(sources: Sources, config: RunConfig) -> DataFrame:
+    """The ``so_number`` of each order line that the run stages."""
     lines = dimension(sources, "fs_order_info_key", eligible_shipments(sources, config))
-    return escape_text(project(lines, warehouse_id="doi_sales_order_number"))
+    return project(lines, so_number="doi_sales_order_number")
 
 
 def collapse_folded(sources: Sources) -> DataFrame:
@@ -271,11 +274,11 @@ def _with_headers(
     def among(names: Collection[str]) -> tuple[list[str], list[str]]:
         return [n for n in splitting if n in names], [n for n in competing if n in names]
 
-    lines = materialize(collapse_max(lines, *among(lines.columns), compare))
+    lines = collapse_max(lines, *among(lines.columns), compare)
     old = history_headers(sources)
     only_old = {name: dict(old.dtypes)[name] for name in (*_HISTORY_IDS, "source_system")}
     live = add_null_columns(live_headers(sources), only_old)
-    numbers = group_rows(lines, ["so_number"], compare=compare)
+    numbers = shipped_order_numbers(sources, config)
     headers = overlay(numbers, live, old, *among(_HEADER_COLUMNS), compare)
 
     orders = join_on(lines, headers, "so_number", compare=compare, null_safe=True).withColumns(

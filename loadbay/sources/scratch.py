@@ -1,6 +1,9 @@
 """Working space in the cluster's shared folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from loadbay.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -35,11 +40,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and survives lost executors. Unlike ``checkpoint()`` it also gives the
     optimizer the rows' true size and lets readers skip columns. The folder is made here, for this
-    call alone, and is removed when the application ends.
+    call alone, and is removed when the application or the enclosing ``scratch_scope`` ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     file_system, location = locate(spark, folder)
     file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the folders that ``materialize`` made for this thread within the block."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.functions import quoted
 from loadbay.operators.joins import join_on, referenced_rows, unreferenced_rows
 from loadbay.sources.files import Journal, Record, list_names
 
@@ -21,8 +22,9 @@ Audit = Callable[[DataFrame], None]
 
 _WRITE = "table_write"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-# A table is rewritten as one folder when a reader would have to combine more upserts than this.
+# A table is rewritten as one folder when a reader would have to combine more folders than this.
 _MAX_UPSERTS = 16
+_MAX_APPENDS = 1000
 
 
 class StoredTable:
@@ -31,7 +33,9 @@ class StoredTable:
     Args:
         keys: The columns by which ``upsert``, ``merge`` and ``unseen`` match rows. Null is a key
             like any other.
-        day_column: A date column by which the files are partitioned.
+        day_column: A date column by which the rows are stored, so that readers can skip days.
+        folder_per_day: Partition the files by day. Otherwise they are only sorted by it, which
+            spares a small write that spans many days a tiny file for each.
     """
 
     def __init__(
@@ -40,11 +44,13 @@ class StoredTable:
         path: str,
         keys: Sequence[str] = (),
         day_column: str | None = None,
+        folder_per_day: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.day_column = day_column
+        self.folder_per_day = folder_per_day
         self._versions = Journal(spark, f"{self.path}/_versions")
 
     @property
@@ -99,19 +105,14 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: object) -> None:
         """Add rows and leave the stored ones untouched."""
-        version = self.version + 1
-        self._versions.add(self._write("append", version, rows, notes), version)
+        self._add("append", rows, notes, _MAX_APPENDS)
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """For each key in ``rows``, put its rows in place of the stored ones.
 
         Only ``rows`` are written, so the cost of a write follows the change and not the table.
         """
-        version = self.version + 1
-        record = self._write("upsert", version, rows, notes)
-        self._versions.add(record, version)
-        if len(record["writes"]) > _MAX_UPSERTS:
-            self.compact()
+        self._add("upsert", rows, notes, _MAX_UPSERTS)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: object
@@ -128,7 +129,7 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the table as one folder, with the same rows and notes."""
         record = self._versions.last()
-        same_layout = StoredTable(self.spark, self.path, record["keys"], record["day_column"])
+        same_layout = StoredTable(self.spark, self.path, **record["layout"])
         same_layout.replace(self._rows(record), **record["notes"])
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
@@ -142,6 +143,13 @@ class StoredTable:
             if write_id not in used and int(write_id.partition("-")[0]) <= newest
         ]
 
+    def _add(self, action: str, rows: DataFrame, notes: Record, most_folders: int) -> None:
+        version = self.version + 1
+        record = self._write(action, version, rows, notes)
+        self._versions.add(record, version)
+        if len(record["writes"]) > most_folders:
+            self.compact()
+
     def _write(self, action: str, version: int, rows: DataFrame, notes: Record) -> Record:
         """Write the rows' files and return the record that would make them part of the table."""
         earlier = []
@@ -152,38 +160,47 @@ class StoredTable:
             if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in schema}:
                 raise ValueError(f"the rows do not have the columns of the table in {self.path}")
             rows = rows.select(schema.names)
-        write = {"id": _new_write_id(version), "overrides": action == "upsert"}
-        folder = self._folder(write["id"])
-        if self.day_column:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            by_day = rows.hint("rebalance", self.day_column)
-            by_day.write.partitionBy(self.day_column).parquet(folder)
-            write["days"] = self._partition_values(folder, self.day_column)
-        else:
-            rows.write.parquet(folder)
+        write_id = _new_write_id(version)
+        days = self._write_files(rows, self._folder(write_id))
         return {
             "action": action,
             "notes": notes,
-            "keys": self.keys,
-            "day_column": self.day_column,
-            "writes": [*earlier, write],
+            "layout": {
+                "keys": self.keys,
+                "day_column": self.day_column,
+                "folder_per_day": self.folder_per_day,
+            },
+            "writes": [*earlier, {"id": write_id, "overrides": action == "upsert", "days": days}],
             "schema": rows.schema.jsonValue(),
         }
 
+    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write the rows and, in a table stored by day, return their days."""
+        if not self.day_column:
+            rows.write.parquet(folder)
+            return []
+        # Rebalancing gathers a small day in one task and spreads a large day over many.
+        by_day = rows.hint("rebalance", self.day_column)
+        if self.folder_per_day:
+            by_day.write.partitionBy(self.day_column).parquet(folder)
+            return self._partition_values(folder, self.day_column)
+        by_day.sortWithinPartitions(self.day_column).write.parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder)
+        return sorted(map(_day_name, distinct_days(written, self.day_column)))
+
     def _rows(self, record: Record, days: Collection[date | None] | None = None) -> DataFrame:
         schema, writes = StructType.fromJson(record["schema"]), record["writes"]
         if days is not None:
-            wanted = sorted(_NULL_DAY if day is None else day.isoformat() for day in days)
-            writes = [write for write in writes if set(write["days"]).intersection(wanted)]
+            wanted = set(map(_day_name, days))
+            writes = [write for write in writes if wanted.intersection(write["days"])]
         reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE, "string"))
         folders = [self._folder(write["id"]) for write in writes]
         rows = reader.option("basePath", self.path).parquet(*folders)
         if days is not None:
-            day = F.coalesce(F.col(record["day_column"]).cast("string"), F.lit(_NULL_DAY))
-            rows = rows.where(day.isin(wanted))
+            rows = rows.where(_is_one_of(record["layout"]["day_column"], days))
         if upserts := [write["id"] for write in writes[1:] if write["overrides"]]:
-            rows = _without_overridden(rows, record["keys"], upserts)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+            rows = _without_overridden(rows, record["layout"]["keys"], upserts)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def _folder(self, write_id: str) -> str:
         return f"{self.path}/{_WRITE}={write_id}"
@@ -221,6 +238,17 @@ def distinct_days(rows: DataFrame, day_column: str) -> list[date | None]:
     return [day for (day,) in rows.select(day_column).distinct().collect()]
 
 
+def _day_name(day: date | None) -> str:
+    return _NULL_DAY if day is None else day.isoformat()
+
+
+def _is_one_of(day_column: str, days: Collection[date | None]) -> str:
+    """A condition that Spark can apply to folder names and to Parquet's statistics alike."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days))) or "NULL"
+    condition = f"{quoted(day_column)} IN ({listed})"
+    return f"{condition} OR {quoted(day_column)} IS NULL" if None in days else condition
+
+
 def _new_write_id(version: int) -> str:
     """A folder name that sorts by version and differs from that of any abandoned attempt."""
     return f"{version:08d}-{uuid4().hex[:12]}"

@@ -12,6 +12,7 @@ from loadbay.functions.comparison import EXACT
 from loadbay.plans.shipments import SHIPMENT_KEY
 from loadbay.sources.catalog import Sources
 from loadbay.sources.schemas import SOURCE_SCHEMAS
+from loadbay.sources.scratch import scratch_scope
 from loadbay.sources.stored import StoredTable
 
 
@@ -48,10 +49,15 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Continue from the saved progress, until caught up or at an interval like '5 minutes'."""
+
+        def on_batch(batch: DataFrame, _: int) -> None:
+            with scratch_scope(self.sources.spark):
+                self.apply(batch)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.select(arrivals)
-            .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+            .writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.target}/progress")
             .trigger(**trigger)
             .start()
@@ -84,7 +90,11 @@ class LedgerJob(StreamJob):
     def __init__(self, sources: Sources, config: RunConfig, target: str) -> None:
         super().__init__(sources, config, target)
         self.ledger = StoredTable(
-            sources.spark, f"{target}/ledger", [self.arrival_key], self.arrival_day
+            sources.spark,
+            f"{target}/ledger",
+            keys=[self.arrival_key],
+            day_column=self.arrival_day,
+            folder_per_day=False,
         )
 
     def apply(self, batch: DataFrame) -> None:

@@ -7,7 +7,7 @@ from loadbay.functions.text import QUOTE, double_quotes
 from loadbay.operators.joins import join_on, referenced_rows, star_join
 from loadbay.operators.tables import append_rows, project
 from loadbay.plans.accounts import ACCOUNT_DETAILS, BILLTO, current_sites, site_accounts
-from loadbay.plans.addresses import JOB, billto_addresses, current_jobs, job_key
+from loadbay.plans.addresses import JOB, current_jobs, job_key
 from loadbay.plans.assets import extracted_assets
 from loadbay.plans.orders import order_rows
 from loadbay.plans.shipments import (
@@ -44,9 +44,8 @@ class AccountUpsert(_StagingJob):
             F.max("last_load_time").alias("last_load_time"),
             F.sum("shipment_count").alias("shipment_count"),
         )
-        shipments = project(
-            new, BILLTO, first_load_time=LOAD_TIME, last_load_time=LOAD_TIME, shipment_count=F.lit(1)
-        )
+        times = dict.fromkeys(["first_load_time", "last_load_time"], LOAD_TIME)
+        shipments = project(new, BILLTO, **times, shipment_count=F.lit(1))
         changes = materialize(join_on(shipments.groupBy(BILLTO).agg(*figures), sites, BILLTO))
         account = sites.drop(BILLTO).columns
         self.table.merge(changes, lambda rows: rows.groupBy(account).agg(*figures), **notes)
@@ -70,22 +69,22 @@ class OrderRefresh(_StagingJob):
 
     keys = ("warehouse_id",)
 
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        return super().select(arrivals).drop("fs_serial_number", "fs_model")
+
     def annotate(self, new: DataFrame) -> DataFrame:
-        job_keys = project(current_jobs(self.sources), JOB, job_key=job_key())
-        return star_join(new, [order_numbers(self.sources), job_keys])
+        jobs = project(current_jobs(self.sources), JOB, quoted_job_key=job_key())
+        quoted_jobs = jobs.where(F.col("quoted_job_key").contains(QUOTE))
+        return star_join(new, [order_numbers(self.sources), quoted_jobs])
 
     def absorb(self, new: DataFrame, **notes: object) -> None:
         seen = self.ledger.read()
-        waiting = seen.where(F.col("job_key").contains(QUOTE))
-        resolved = referenced_rows(waiting, _job_addresses(new), {"job_key": "warehouse_id"})
-        affected = append_rows([new, resolved])
-        shipments = materialize(referenced_rows(seen, affected, "so_number", null_safe=True))
-
-        sources = self.sources.with_tables(shipments=shipments)
-        addresses = append_rows([billto_addresses(sources, self.config), _job_addresses(seen)])
-        self.table.upsert(order_rows(sources, self.config, addresses=addresses), **notes)
-
-
-def _job_addresses(ledger_rows: DataFrame) -> DataFrame:
-    """The keys under which the address table holds these shipments' jobs."""
-    return project(ledger_rows, warehouse_id=double_quotes("job_key"))
+        quoted = seen.dropna(subset="quoted_job_key")
+        new_addresses = project(new, quoted_job_key=double_quotes("quoted_job_key"))
+        affected = append_rows([new, referenced_rows(quoted, new_addresses, "quoted_job_key")])
+        restaged = referenced_rows(seen, affected, "so_number", null_safe=True)
+        # Without their order line these shipments stage no order, only their job's address.
+        addresses_only = quoted.drop("fs_order_info_key")
+        shipments = materialize(append_rows([restaged, addresses_only]))
+        orders = order_rows(self.sources.with_tables(shipments=shipments), self.config)
+        self.table.upsert(orders, **notes)

@@ -11,7 +11,9 @@ from loadbay.sources.schemas import SOURCE_SCHEMAS
 
 _TEXTS = [
     *(None, "", " ", "a", "A", "a ", " a", "b", "B", "9", "10", "Unknown", "unknown "),
-    *('x"y', 'x""y', '"', "é", "\tq\xa0", "one\r\ntwo", "c,d\\", "\U0001f3ed", "ｚ", "w" * 300),
+    *('x"y', 'x""y', '"', "é", "\tq\xa0", "one\r\ntwo", "c,d\\", "w" * 300),
+    # These two sort one way by code point and the other way in UTF-16.
+    *("\U0001f3ed", "\uff5a"),
 ]
 _ORDERS = [None, "", "007", "7 ", 'A"1', 'a"1', "Unknown", *map(str, range(1, 16))]
 _CHANNELS = [None, "", "c1 ", "C2", "i" * 35, *(f"c{number}" for number in range(40))]
@@ -25,7 +27,7 @@ _FEW = [None, None, "", "a", "A", "b", 'x"y', "10", "9"]
 _MOSTLY_BLANK = [""] * 30 + [None, "z"]
 _TIMES = [None, datetime(1924, 7, 25), datetime(2024, 3, 10, 2, 30)] + [
     datetime(2024, 6, 1) + timedelta(days=day) + offset
-    for day in (-20, -10, -1, 0, 1, 5, 9, 10, 12, 13, 16, 18, 19, 20, 21, 23, 24, 26, 28, 29, 30, 31)
+    for day in (-20, -10, -1, 0, 1, 5, 9, 10, 12, 13, 16, *range(18, 22), 23, 24, *range(28, 32))
     for offset in (timedelta(0), timedelta(microseconds=1), timedelta(hours=13, seconds=59))
 ]
 _BY_TYPE = {

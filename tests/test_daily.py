@@ -192,7 +192,7 @@ def test_a_folded_run_treats_all_spellings_as_an_exact_run_treats_one(spark, fol
         }
 
     tables = messy_tables(seed=2)
-    tables["shipments"] = list({row["fs_shipments_key"]: row for row in tables["shipments"]}.values())
+    tables["shipments"] = {row["fs_shipments_key"]: row for row in tables["shipments"]}.values()
     uniform, varied = folder_with(**respelled(one_spelling)), folder_with(**respelled(any_spelling))
     with plans_that_scale(spark):
         queries.daily_run_folded(spark, varied, target=target)

@@ -25,7 +25,8 @@ def exact(folder, name):
 
 def test_window_reach(spark, folder):
     estimated = sorted(queries.approx_window_reach(spark, folder).collect())
-    for estimates, counts in zip(estimated, sorted(exact(folder, "exact_window_reach")), strict=True):
+    counted = sorted(exact(folder, "exact_window_reach"))
+    for estimates, counts in zip(estimated, counted, strict=True):
         assert estimates[:2] == counts[:2]
         for estimate, count in zip(estimates[2:], counts[2:], strict=True):
             assert abs(estimate - count) <= (max(2, 0.05 * count) if count else 0)

@@ -79,7 +79,7 @@ def test_bad_records_are_quarantined_with_their_original_fields(spark, tmp_path,
         shipment("five"),
     ]
     names = SOURCE_SCHEMAS["shipments"].names
-    fields = [["" if row.get(name) is None else str(row[name]) for name in names] for row in records]
+    fields = [["" if row.get(n) is None else str(row[n]) for n in names] for row in records]
     extract = tmp_path / "extract.csv"
     extract.write_text("".join(",".join(each) + "\n" for each in [names, *fields]))
 
@@ -107,7 +107,8 @@ def test_slices_lose_and_double_no_row(spark, database_with):
         read = read_query(spark, connection, "SELECT n FROM numbers", slicing)
         assert bag(read) == bag(rows)
         assert read.rdd.getNumPartitions() == (slicing.slices if slicing else 1)
-    assert read_query(spark, connection, "SELECT n FROM numbers WHERE n = 1", Slicing("n")).isEmpty()
+    nothing = "SELECT n FROM numbers WHERE n = 1"
+    assert read_query(spark, connection, nothing, Slicing("n")).isEmpty()
 
 
 def test_the_source_filters_and_joins_the_shipment_extract(spark, sources_with, database_with):

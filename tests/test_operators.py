@@ -98,13 +98,14 @@ def test_overlay_equals_pairing_all_versions(spark):
     schema = "key int, a string, b string, top string"
 
     def versions(keys):
-        return [(chance.choice(keys), *chance.choices([None, "", "x", "y"], k=3)) for _ in range(40)]
+        values = [None, "", "x", "y"]
+        return [(chance.choice(keys), *chance.choices(values, k=3)) for _ in range(40)]
 
     def of(key, rows):
         return [row[1:] for row in rows if key is not None and row[0] == key] or [(None,) * 3]
 
-    primary, fallback, keys = versions([None, 1, 2, 3]), versions([None, 2, 3, 4]), [None, *range(6)]
-    expected = {}
+    primary, fallback = versions([None, 1, 2, 3]), versions([None, 2, 3, 4])
+    keys, expected = [None, *range(6)], {}
     for key in keys:
         for over, under in product(of(key, primary), of(key, fallback)):
             a, b, top = (low if high is None else high for high, low in zip(over, under))
@@ -181,7 +182,7 @@ def test_roots_equal_walking_every_chain(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "parents",
-    [tangled_parents(2), {"a": "b", "b": "a", "c": "a"}, {str(n): str((n + 1) % 4) for n in range(4)}],
+    [tangled_parents(2), {"a": "b", "b": "a", "c": "a"}, dict(zip("abcd", "bcda"))],
     ids=["tangled", "two-loop", "four-loop"],
 )
 def test_subtree_sums_equal_walking_every_chain(spark, parents):

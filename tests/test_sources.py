@@ -3,6 +3,7 @@ import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from loadbay.sources.catalog import Sources, SourceSchemaError
 from loadbay.sources.delimited import read_csv, read_csv_leniently, write_csv
 from loadbay.sources.files import ConcurrentWriteError
-from loadbay.sources.scratch import materialize, shared_folder
+from loadbay.sources.scratch import materialize, scratch_scope, shared_folder
 from loadbay.sources.stored import StoredFiles, StoredTable
 from tests.support import bag, by_key, files_below
 
@@ -45,6 +46,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_within_it(spark):
+    def files(rows):
+        return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+
+    outside = files(materialize(spark.range(3)))
+    with scratch_scope(spark):
+        inside = files(materialize(spark.range(3)))
+    assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -58,7 +69,8 @@ def test_a_stopped_write_leaves_the_previous_table(spark, pairs, target):
     table.replace(pairs(("a", 1)), by="first")
     with pytest.raises(InterruptedError):
         table.replace(pairs(("b", 2)), audit=stop)
-    assert (bag(StoredTable(spark, target).read()), table.notes) == (bag([("a", 1)]), {"by": "first"})
+    assert bag(StoredTable(spark, target).read()) == bag([("a", 1)])
+    assert table.notes == {"by": "first"}
 
     table.replace(pairs(("c", 3)))
     assert (bag(table.read()), bag(table.read(version=1))) == (bag([("c", 3)]), bag([("a", 1)]))
@@ -98,18 +110,20 @@ def test_many_merges_are_compacted(spark, pairs, target, monkeypatch):
     assert table.notes == {"n": 2}
 
 
-def test_a_table_by_day_reads_only_the_days_asked_for(spark, target):
+@pytest.mark.parametrize("folder_per_day", [True, False])
+def test_a_table_by_day_reads_only_the_days_asked_for(spark, target, folder_per_day):
     def rows(*data):
         return spark.createDataFrame(list(data), "day date, key int")
 
     monday, tuesday = date(2024, 6, 3), date(2024, 6, 4)
-    table = StoredTable(spark, target, keys=["key"], day_column="day")
+    table = StoredTable(spark, target, ["key"], "day", folder_per_day)
     table.append(rows())
     assert table.read().dtypes == rows().dtypes and table.read().isEmpty()
     table.append(rows((monday, 1), (None, 2)))
     table.append(rows((tuesday, 3)))
     assert bag(table.read(days=[None])) == bag([(None, 2)])
-    assert all("2024-06-04" in path for path in table.read(days=[tuesday]).inputFiles())
+    assert bag(table.read(days=[monday])) == bag([(monday, 1)])
+    assert len(table.read(days=[tuesday]).inputFiles()) == 1
     assert table.read(days=[]).isEmpty()
     assert bag(table.unseen(rows((None, 2), (monday, 1), (monday, 4)))) == bag([(monday, 4)])
     table.compact()
@@ -129,7 +143,7 @@ def test_files_are_replaced_as_a_whole(spark, target):
 
 def test_csv_keeps_every_value_for_spark_and_for_a_standard_reader(spark, target):
     # Deliberately awkward text, made up for the test.
-    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "0", "#", "\0", "﻿", "é", "\x85"]
+    pieces = [*'"\\,\n\r \t0#\0\ufeffé\x85', "\r\n"]
     chance = random.Random(1)
 
     def text():

@@ -90,7 +90,7 @@ def test_channels_need_a_parent_for_an_account_and_types_differ_for_contacts(sou
 
     own = replace(DEFAULT_RUN, account_agent_types={"UPL": "Plant"}, account_record_type="R")
     accounts = channels.channel_accounts(sources, own)
-    assert bag(accounts, "dc_id_no", "dc_agent_type", "record_type_id") == bag([("D", "Plant", "R")])
+    assert bag(accounts, "dc_id_no", "dc_agent_type", "record_type_id") == {("D", "Plant", "R"): 1}
 
 
 def test_accounts_are_not_escaped_but_addresses_are_and_jobs_are_numbered_last(sources_with):
@@ -177,7 +177,9 @@ def test_an_orders_maxima_are_independent_and_compare_text(sources_with):
         shipments=[
             shipment(1, order_info_key=1, sales_channel_personnel_key=9),
             shipment(2, order_info_key=2, sales_channel_personnel_key=10),
-            shipment(3, order_info_key=2, sales_channel_personnel_key=0, sales_channel_office_key=1),
+            shipment(
+                3, order_info_key=2, sales_channel_personnel_key=0, sales_channel_office_key=1
+            ),
         ],
         order_info=[line(1, "7", job_name="A"), line(2, "7", job_name="B")],
         lookups=[
