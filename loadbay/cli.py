@@ -59,7 +59,8 @@ def _daily(arguments: argparse.Namespace) -> None:
 
 def _full_load(arguments: argparse.Namespace) -> None:
     """Stage the whole shipment history, to seed an empty CRM."""
-    _show(daily.load_history(_sources(arguments), _config(arguments), arguments.target))
+    sources, config = _sources(arguments), _config(arguments)
+    _show(daily.load_history(sources, config, arguments.target, resume=arguments.resume))
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
@@ -140,9 +141,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
-    option = add("daily", _daily, run)
-    option("--resume", action="store_true", help="keep the tables that the last attempt finished")
-    add("full-load", _full_load, run)
+    for option in (add("daily", _daily, run), add("full-load", _full_load, run)):
+        option("--resume", action="store_true", help="keep the tables that were finished before")
     option = add("backfill", _backfill, run)
     option("--since", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     option = add("export", _export, output)

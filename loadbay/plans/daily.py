@@ -3,7 +3,8 @@
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ _STAGES = (
     ("stage_orders",),
     ("stage_assets", "stage_products"),
 )
-_CHANNEL_SOURCES = ("channels", "channel_people")
+_SHIPMENT_SOURCES = [name for name in SOURCE_SCHEMAS if name not in ("channels", "channel_people")]
 _REPORT = "run_report"
 
 
@@ -92,31 +93,43 @@ def run_daily(
     config: RunConfig,
     target: str,
     *,
-    with_channels: bool = True,
     resume: bool = False,
     approve: Approval | None = None,
 ) -> StagedRun:
-    """Build the deliverables of one run date and publish them together.
+    """Build the eight deliverables of one run date and publish them together.
 
-    Nothing is written unless every source has its declared columns. Other run dates in ``target``
-    are not touched.
+    Nothing is written unless every source has its declared columns. The warehouse is then read
+    once, and all tables work on that extract. Other run dates in ``target`` are not touched.
 
     Args:
-        with_channels: Whether to stage the distributor directory as well as the shipments.
         resume: Keep the tables that the previous attempt completed with the same settings.
         approve: A check of each table; if it raises, the run stops with that table unfinished.
     """
-    _check_sources(sources, with_channels)
-    names = DELIVERABLES if with_channels else SHIPMENT_DELIVERABLES
-    return _run(sources, config, target, names, resume, approve)
+    sources.check()
+    extract, extracting = cache(partial(_warehouse_extract, sources, config)), Lock()
+
+    def sources_of(name: str) -> Sources:
+        if name not in SHIPMENT_DELIVERABLES:
+            return sources
+        with extracting:
+            return extract()
+
+    run = StagedRun(sources.spark, target, config.run_date)
+    return _run(run, sources_of, config, DELIVERABLES, resume, approve)
 
 
 def load_history(
-    sources: Sources, config: RunConfig, target: str, lookback_days: int = WHOLE_HISTORY_DAYS
+    sources: Sources,
+    config: RunConfig,
+    target: str,
+    lookback_days: int = WHOLE_HISTORY_DAYS,
+    resume: bool = False,
 ) -> StagedRun:
-    """Stage the whole shipment history, to seed an empty CRM."""
+    """Build the five shipment tables over the whole history, to seed an empty CRM."""
+    sources.check(_SHIPMENT_SOURCES)
     whole_history = replace(config, lookback_days=lookback_days)
-    return run_daily(sources, whole_history, target, with_channels=False)
+    run = StagedRun(sources.spark, target, config.run_date)
+    return _run(run, lambda _: sources, whole_history, SHIPMENT_DELIVERABLES, resume)
 
 
 def backfill(
@@ -126,20 +139,17 @@ def backfill(
 
     The warehouse is read once for the whole range; each date then works on that extract.
     """
-    _check_sources(sources, with_channels=False)
+    sources.check(_SHIPMENT_SOURCES)
     extract = _warehouse_extract(sources, config.covering(first, last))
 
     def run_on(run_date: date) -> StagedRun:
-        return _run(extract, config.as_it_ran_on(run_date), target, SHIPMENT_DELIVERABLES)
+        run = StagedRun(sources.spark, target, run_date)
+        return _run(run, lambda _: extract, config.as_it_ran_on(run_date), SHIPMENT_DELIVERABLES)
 
     run_dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     return run_together(sources.spark, run_on, run_dates, at_once)
 
 
-def _check_sources(sources: Sources, with_channels: bool) -> None:
-    sources.check(name for name in SOURCE_SCHEMAS if with_channels or name not in _CHANNEL_SOURCES)
-
-
 def _warehouse_extract(sources: Sources, config: RunConfig) -> Sources:
     """The sources with the fact cut to the lookback and its large dimensions to the rows used."""
     shipments = materialize(recent_shipments(sources, config))
@@ -156,31 +166,30 @@ def _warehouse_extract(sources: Sources, config: RunConfig) -> Sources:
 
 
 def _run(
-    sources: Sources,
+    run: StagedRun,
+    sources_of: Callable[[str], Sources],
     config: RunConfig,
-    target: str,
     names: Collection[str],
     resume: bool = False,
     approve: Approval | None = None,
 ) -> StagedRun:
-    run = StagedRun(sources.spark, target, config.run_date)
     attempt = _next_attempt(run, config, resume)
 
     def is_due(name: str) -> bool:
-        return name in names and run.stored(name).notes.get("attempt", 0) < attempt["keeps_from"]
+        return name in names and run.stored(name).notes().get("attempt", 0) < attempt["keeps_from"]
 
     def build(name: str) -> None:
         wanted = DELIVERABLES[name].parents
         parents = {argument: run.stored(parent).read() for argument, parent in wanted.items()}
         check = partial(approve, name) if approve else None
         store_deliverable(
-            name, sources, config, run.folder, parents, check, attempt=attempt["number"]
+            name, sources_of(name), config, run.folder, parents, check, attempt=attempt["number"]
         )
 
     run.attempts.add({**attempt, "status": "started"})
     try:
         for stage in _STAGES:
-            run_together(sources.spark, build, filter(is_due, stage))
+            run_together(run.spark, build, filter(is_due, stage))
         _publish(run, names)
     except Exception as error:
         run.attempts.add({**attempt, "status": "failed", "error": repr(error)})
@@ -199,16 +208,17 @@ def _next_attempt(run: StagedRun, config: RunConfig, resume: bool) -> Record:
 
 
 def _publish(run: StagedRun, names: Collection[str]) -> None:
-    tables = {name: run.stored(name) for name in names}
-    versions = {name: table.version for name, table in tables.items()}
-    if versions == (run.publications.last() or {}).get("tables"):
+    """Publish the newest version of the named tables. Other published tables stay as they are."""
+    published = (run.publications.last() or {}).get("tables", {})
+    versions = published | {name: run.stored(name).version for name in names}
+    if versions == published:
         return
-    attempts = [table.notes["attempt"] for table in tables.values()]
-    counts = count_rows_and_keys({name: table.read() for name, table in tables.items()})
+    tables = {name: run.stored(name).read(version) for name, version in versions.items()}
+    attempts = [run.stored(name).notes(version)["attempt"] for name, version in versions.items()]
     report = run.stored(_REPORT)
     report.replace(
         project(
-            counts,
+            count_rows_and_keys(tables),
             "table_name",
             run_date=day_literal(run.run_date),
             row_count="row_count",

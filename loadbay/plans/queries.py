@@ -15,7 +15,7 @@ from loadbay.functions.comparison import FOLDED
 from loadbay.operators.profile import profile_columns
 from loadbay.operators.tables import append_rows
 from loadbay.plans import addresses, assets, channels, daily, orders, tags
-from loadbay.plans.deliverables import store_deliverable
+from loadbay.plans.deliverables import SHIPMENT_DELIVERABLES, store_deliverable
 from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import new_folder
 from loadbay.sources.stored import StoredTable
@@ -200,7 +200,8 @@ def initial_full_load(
     """Stage the whole shipment history, and count the nulls and values of every stored column."""
     target = target or new_folder(spark, "staging")
     run = daily.load_history(Sources.from_folder(spark, data_dir), config, target, lookback_days)
-    return profile_columns(run.tables())
+    tables = run.tables()
+    return profile_columns({name: tables[name] for name in SHIPMENT_DELIVERABLES})
 
 
 def missed_runs_backfill(
@@ -215,7 +216,8 @@ def missed_runs_backfill(
     target = target or new_folder(spark, "staging")
     runs = daily.backfill(Sources.from_folder(spark, data_dir), config, target, first, last)
     reports = append_rows(run.report() for run in runs)
-    return reports.select("run_date", "table_name", "row_count", "key_count")
+    rebuilt = reports.where(reports["table_name"].isin(*SHIPMENT_DELIVERABLES))
+    return rebuilt.select("run_date", "table_name", "row_count", "key_count")
 
 
 def _stage(

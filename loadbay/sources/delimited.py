@@ -64,4 +64,6 @@ def read_csv_leniently(
 def _reading(line_end: str) -> dict[str, object]:
     # The reader turns an unquoted empty field into its null marker and the marker into null. Under
     # the default marker, '', a quoted empty field would become null too.
-    return {**_DIALECT, "multiLine": True, "lineSep": line_end, "nullValue": uuid4().hex}
+    null_marker = {"nullValue": uuid4().hex}
+    check_header = {"enforceSchema": False}
+    return {**_DIALECT, **null_marker, **check_header, "multiLine": True, "lineSep": line_end}

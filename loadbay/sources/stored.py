@@ -58,10 +58,10 @@ class StoredTable:
         """The number of completed writes; 0 if the table does not exist yet."""
         return self._versions.last_number()
 
-    @property
-    def notes(self) -> Record:
-        """What the last writer recorded together with its rows."""
-        return (self._versions.last() or {}).get("notes", {})
+    def notes(self, version: int | None = None) -> Record:
+        """What the writer of the current or an earlier version recorded together with its rows."""
+        version = version or self.version
+        return self._versions.read(version)["notes"] if version else {}
 
     def read(
         self, version: int | None = None, days: Collection[date | None] | None = None

@@ -116,4 +116,4 @@ class LedgerJob(StreamJob):
 
 def reflected_version(table: StoredTable) -> int:
     """The ledger version that a table reflects; 0 if none."""
-    return table.notes.get("ledger_version", 0)
+    return table.notes().get("ledger_version", 0)

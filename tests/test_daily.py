@@ -103,6 +103,14 @@ def test_empty_tables_are_written_with_their_schema(spark, empty_dir, target):
         assert_matches_sql(rows.drop("id"), empty_dir, sql_of(name))
 
 
+def test_a_backfill_keeps_the_distributor_tables_published(spark, empty_dir, target):
+    queries.daily_run(spark, empty_dir, target=target)
+    report = queries.missed_runs_backfill(spark, empty_dir, target=target, first=TODAY, last=TODAY)
+    assert {row.table_name for row in report.collect()} == set(SHIPMENT_DELIVERABLES)
+    attempts = by_key(StagedRun(spark, target, TODAY).report(), "table_name", "attempt")
+    assert attempts == {name: 1 + (name in SHIPMENT_DELIVERABLES) for name in DELIVERABLES}
+
+
 def test_wide_keys_are_reported_or_refused_but_never_cut(spark, folder_with, target, caplog):
     def folder(number):
         shipments = [shipment(1, customer_billto_key=1)]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,7 +71,7 @@ def test_a_stopped_write_leaves_the_previous_table(spark, pairs, target):
     with pytest.raises(InterruptedError):
         table.replace(pairs(("b", 2)), audit=stop)
     assert bag(StoredTable(spark, target).read()) == bag([("a", 1)])
-    assert table.notes == {"by": "first"}
+    assert table.notes() == {"by": "first"}
 
     table.replace(pairs(("c", 3)))
     assert (bag(table.read()), bag(table.read(version=1))) == (bag([("c", 3)]), bag([("a", 1)]))
@@ -107,7 +108,7 @@ def test_many_merges_are_compacted(spark, pairs, target, monkeypatch):
         table.merge(changes, lambda rows: rows.groupBy("key").sum().toDF(*rows.columns), n=number)
     assert by_key(table.read(), "key", "value") == {"all": 3, "k0": 1, "k1": 1, "k2": 1}
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
-    assert table.notes == {"n": 2}
+    assert table.notes() == {"n": 2}
 
 
 @pytest.mark.parametrize("folder_per_day", [True, False])
@@ -163,6 +164,14 @@ def test_csv_keeps_every_value_for_spark_and_for_a_standard_reader(spark, target
     assert bag(records) == bag((a or "", b or "", c or "") for a, _, b, c, _ in data)
 
 
+@pytest.mark.parametrize("read", [read_csv, read_csv_leniently])
+def test_a_file_with_other_columns_is_refused(spark, tmp_path, read):
+    (tmp_path / "part.csv").write_text("b,a\nx,y\n")
+    assert read(spark, str(tmp_path), StructType.fromDDL("b string, a string")).select("a").first()
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read(spark, str(tmp_path), StructType.fromDDL("a string, b string")).collect()
+
+
 def test_lenient_reading_keeps_malformed_records_with_their_text(spark, tmp_path):
     # Deliberately damaged records, made up for the test.
     (tmp_path / "part.csv").write_text('n,s\n1,""\nn/a,x\n3\n4,a,b\n,\n99999999999,y\n')
