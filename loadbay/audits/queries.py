@@ -72,6 +72,14 @@ def external_key_audit(
     return staged.faulty_external_keys(tables)
 
 
+def folded_key_collisions(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN
+) -> DataFrame:
+    """Find external keys that a CRM would merge if it ignores case and trailing spaces."""
+    tables = plan_deliverables(Sources.from_folder(spark, data_dir), config)
+    return staged.folded_key_collisions(tables)
+
+
 def unchecked_link_audit(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from loadbay.config import UNKNOWN
 from loadbay.functions.codes import first_match
+from loadbay.functions.comparison import fold
 from loadbay.functions.text import is_blank, text_length, to_text
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import join_on, lookup
 from loadbay.operators.tables import append_rows, expand_rows, project, too_wide_values
 from loadbay.plans.accounts import ACCOUNT_DETAILS
 from loadbay.plans.deliverables import DELIVERABLES, external_keys
@@ -59,6 +60,27 @@ def faulty_external_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def folded_key_collisions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The external keys that differ from another only in case or trailing spaces.
+
+    A CRM that matches keys without regard to these would write all of them into one record.
+    """
+    spellings = (
+        external_keys(tables)
+        .groupBy("table_name", "external_key")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded_key", fold("external_key"))
+    )
+    spellings = materialize(spellings)
+    groups = spellings.groupBy("table_name", "folded_key").agg(
+        F.min("external_key").alias("first_spelling"), F.count("*").alias("spelling_count")
+    )
+    colliding = join_on(spellings, groups.where("spelling_count > 1"), ["table_name", "folded_key"])
+    return colliding.select(
+        "table_name", "external_key", "first_spelling", "spelling_count", "row_count"
+    )
+
+
 def orphaned_links(
     tables: Mapping[str, DataFrame], links: Mapping[str, Link] = UNCHECKED_LINKS
 ) -> DataFrame:

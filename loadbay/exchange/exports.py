@@ -1,8 +1,9 @@
 """Files for the CRM's loader."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import lookup
 from loadbay.operators.tables import unescape_text
 from loadbay.plans.daily import StagedRun
 from loadbay.plans.orders import UNESCAPED_COLUMNS
@@ -11,6 +12,7 @@ from loadbay.sources.delimited import write_csv
 from loadbay.sources.stored import StoredFiles
 
 _ORDER = "order_warehouse_id"
+_BATCHES_PER_PILE = 32
 # The deliverables whose text is staged with doubled quotes, with the columns that are excepted.
 _ESCAPED = {"stage_addresses": (), "stage_orders": UNESCAPED_COLUMNS, "stage_assets": ()}
 
@@ -40,7 +42,7 @@ def order_documents(assets: DataFrame) -> DataFrame:
     """One row per order with the serial numbers and tags of all its staged assets.
 
     A document lists every serial number of its order, so the largest order must fit into one row.
-    Only these two short values are gathered, not the assets' wide rows.
+    Only these two short values are gathered; ``order_batches`` has no such limit.
     """
     return (
         assets.dropna(subset=_ORDER)
@@ -55,13 +57,35 @@ def order_documents(assets: DataFrame) -> DataFrame:
     )
 
 
-def export_documents(assets: DataFrame, target: str) -> DataFrame:
+def order_batches(assets: DataFrame, batch_size: int) -> DataFrame:
+    """Each order's whole asset rows, nested, in numbered batches of at most ``batch_size``.
+
+    An order that fits has one batch. A larger one is first dealt by hash into piles of a few dozen
+    batches, which are cut in parallel, so no task holds or sorts the whole order. Its batch numbers
+    can have gaps.
+    """
+    assets = assets.dropna(subset=_ORDER)
+    piles = F.ceil(F.count("*") / (batch_size * _BATCHES_PER_PILE)).alias("piles")
+    large = assets.groupBy(_ORDER).agg(piles).where("piles > 1")
+    dealt = lookup(assets, large, _ORDER).fillna({"piles": 1})
+    dealt = dealt.withColumn("pile", F.pmod(F.xxhash64("shipments_key"), "piles"))
+    position = F.row_number().over(Window.partitionBy(_ORDER, "pile").orderBy("shipments_key")) - 1
+    number = F.floor(position / batch_size) * F.col("piles") + F.col("pile") + 1
+    nested = F.sort_array(F.collect_list(F.struct(*assets.drop(_ORDER).columns)))
+    return (
+        dealt.withColumn("batch", number)
+        .groupBy(_ORDER, "pile", "batch")
+        .agg(F.count("*").alias("asset_count"), nested.alias("assets"))
+        .drop("pile")
+    )
+
+
+def export_documents(documents: DataFrame, assets: DataFrame, target: str) -> DataFrame:
     """Replace the JSON documents in ``<target>/orders`` and return them as read back.
 
     Assets that belong to no order go to ``<target>/assets_without_order``.
     """
-    spark, documents = assets.sparkSession, order_documents(assets)
-    without_order = assets.where(F.isnull(_ORDER))
+    spark, without_order = assets.sparkSession, assets.where(F.isnull(_ORDER))
     StoredFiles(spark, f"{target}/assets_without_order").replace(without_order.write.json)
     writer = documents.write.option("ignoreNullFields", False)
     folder = StoredFiles(spark, f"{target}/orders").replace(writer.json)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.config import DEFAULT_RUN, RunConfig
-from loadbay.exchange.exports import export_csv, export_documents
+from loadbay.exchange.exports import export_csv, export_documents, order_batches, order_documents
 from loadbay.plans.assets import asset_rows
 from loadbay.sources.catalog import Sources
 from loadbay.sources.delimited import read_csv
@@ -24,4 +24,18 @@ def order_asset_documents(
 ) -> DataFrame:
     """Export each order's staged assets as one JSON document."""
     assets = materialize(asset_rows(Sources.from_folder(spark, data_dir), config))
-    return export_documents(assets, target or new_folder(spark, "order-documents"))
+    target = target or new_folder(spark, "order-documents")
+    return export_documents(order_documents(assets), assets, target)
+
+
+def order_asset_batches(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULT_RUN,
+    target: str | None = None,
+    batch_size: int = 200,
+) -> DataFrame:
+    """Export each order's whole assets as JSON documents small enough for one CRM request."""
+    assets = materialize(asset_rows(Sources.from_folder(spark, data_dir), config))
+    target = target or new_folder(spark, "order-batches")
+    return export_documents(order_batches(assets, batch_size), assets, target)

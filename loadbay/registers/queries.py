@@ -11,11 +11,12 @@ from loadbay.config import DEFAULT_RUN, RunConfig
 from loadbay.functions.dates import midnight
 from loadbay.plans.accounts import account_rows
 from loadbay.plans.addresses import address_rows
+from loadbay.plans.daily import backfill
 from loadbay.plans.shipments import LOAD_TIME
 from loadbay.registers.accounts import AccountRegister, account_spans
 from loadbay.registers.addresses import AddressRegister
 from loadbay.registers.assets import AssetRegister
-from loadbay.registers.orders import store_order_changes
+from loadbay.registers.changes import store_order_changes, store_run_changes
 from loadbay.registers.ship_days import ShipDaySummary
 from loadbay.session import run_together
 from loadbay.sources.catalog import Sources
@@ -75,6 +76,15 @@ def order_changes(
     return store_order_changes(Sources.from_folder(spark, data_dir), config, target)
 
 
+def staging_changes(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, target: str | None = None
+) -> DataFrame:
+    """Stage the run date and the day before, and find what changed in each shipment table."""
+    sources, target = Sources.from_folder(spark, data_dir), target or new_folder(spark, "staging")
+    previous, current = backfill(sources, config, target, config.first_of(2), config.run_date)
+    return store_run_changes(previous, current)
+
+
 def account_load_archive(
     spark: SparkSession,
     data_dir: str,

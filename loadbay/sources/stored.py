@@ -256,7 +256,8 @@ def _new_write_id(version: int) -> str:
 
 def _without_overridden(rows: DataFrame, keys: list[str], upserts: list[str]) -> DataFrame:
     """Drop the rows that were written before the last upsert of their key."""
+    rows = rows.withColumn("_version", F.substring_index(_WRITE, "-", 1).cast("int"))
     upserted = rows.where(F.col(_WRITE).isin(upserts))
-    last_upsert = upserted.groupBy(keys).agg(F.max(_WRITE).alias("last_upsert"))
-    marked = join_on(rows, last_upsert, keys, "left", null_safe=True)
-    return marked.where(F.col(_WRITE) >= F.coalesce("last_upsert", _WRITE))
+    last_upsert = upserted.groupBy(keys).agg(F.max("_version").alias("_last_upsert"))
+    marked = join_on(rows.drop(_WRITE), last_upsert, keys, "left", null_safe=True)
+    return marked.where("_version >= coalesce(_last_upsert, 0)")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from loadbay.expected import expected_sql
 from loadbay.sources.schemas import SOURCE_SCHEMAS
 
 _SPARK_TYPE_OF = {
@@ -84,6 +85,12 @@ def run_sql(folder, sql):
         return types, result.fetchall()
 
 
+def deliverable_sql(name):
+    """The SQL for a deliverable's rows, without the ids, whose order is free."""
+    numbered = {"stage_accounts": "unnumbered_accounts", "stage_addresses": "unnumbered_addresses"}
+    return expected_sql(numbered.get(name, name))
+
+
 def with_shipments(sql, shipments):
     """A statement that sees a query over ``stored_shipments`` as its shipments."""
     return f"""

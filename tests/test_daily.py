@@ -10,7 +10,6 @@ import pytest
 from loadbay import cli
 from loadbay.audits.queries import column_width_check
 from loadbay.config import DEFAULT_RUN
-from loadbay.expected import expected_sql
 from loadbay.plans import queries
 from loadbay.plans.daily import StagedRun, run_daily
 from loadbay.plans.deliverables import DELIVERABLES, SHIPMENT_DELIVERABLES, ColumnWidthError
@@ -24,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     bag,
     by_key,
+    deliverable_sql,
     files_below,
     line,
     run_sql,
@@ -35,11 +35,6 @@ from tests.support import (
 TODAY = DEFAULT_RUN.run_date
 
 
-def sql_of(name):
-    numbered = {"stage_accounts": "unnumbered_accounts", "stage_addresses": "unnumbered_addresses"}
-    return expected_sql(numbered.get(name, name))
-
-
 def contents(run):
     return {name: bag(rows) for name, rows in run.tables().items()}
 
@@ -69,7 +64,7 @@ def test_a_run_is_resumed_published_together_and_repeatable(spark, messy_dir, ta
     assert run.status == "ok" and data_files(f"{run.folder}/stage_accounts") == finished
     assert list(run.tables()) == list(DELIVERABLES)
     for name, rows in run.tables().items():
-        assert_matches_sql(rows.drop("id"), messy_dir, sql_of(name))
+        assert_matches_sql(rows.drop("id"), messy_dir, deliverable_sql(name))
 
     published, files = contents(run), data_files(target)
     run_daily(sources, DEFAULT_RUN, target, resume=True)
@@ -100,7 +95,7 @@ def test_empty_tables_are_written_with_their_schema(spark, empty_dir, target):
     report = queries.daily_run(spark, empty_dir, target=target)
     assert bag(report) == bag((name, TODAY, 0, 0, "ok") for name in DELIVERABLES)
     for name, rows in StagedRun(spark, target, TODAY).tables().items():
-        assert_matches_sql(rows.drop("id"), empty_dir, sql_of(name))
+        assert_matches_sql(rows.drop("id"), empty_dir, deliverable_sql(name))
 
 
 def test_a_backfill_keeps_the_distributor_tables_published(spark, empty_dir, target):
@@ -138,7 +133,8 @@ def test_a_backfill_builds_each_date_as_it_was_and_only_those(spark, messy_dir,
     expected = []
     for run_date in (date(2024, 6, 11), date(2024, 6, 12), date(2024, 6, 13)):
         for name, rows in StagedRun(spark, target, run_date).tables().items():
-            assert_matches_sql(rows.drop("id"), messy_dir, as_it_ran_on(sql_of(name), run_date))
+            sql = as_it_ran_on(deliverable_sql(name), run_date)
+            assert_matches_sql(rows.drop("id"), messy_dir, sql)
             keys = [row[DELIVERABLES[name].key] for row in rows.collect()]
             expected.append((run_date, name, len(keys), len(set(keys) - {None})))
     assert bag(report) == bag(expected) and len(expected) == 15
@@ -159,7 +155,7 @@ def test_the_first_load_stages_and_measures_the_whole_history(spark, messy_dir):
     """
     expected = []
     for name, deliverable in SHIPMENT_DELIVERABLES.items():
-        columns, rows = run_sql(messy_dir, with_shipments(sql_of(name), all_recent))
+        columns, rows = run_sql(messy_dir, with_shipments(deliverable_sql(name), all_recent))
         for (column, _), values in zip(columns, zip(*rows)):
             expected.append((name, column, len(rows), values.count(None), len({*values} - {None})))
         if deliverable.finish:
@@ -205,7 +201,7 @@ def test_a_folded_run_treats_all_spellings_as_an_exact_run_treats_one(spark, fol
     with plans_that_scale(spark):
         queries.daily_run_folded(spark, varied, target=target)
     for name, rows in StagedRun(spark, target, TODAY).tables().items():
-        staged, (_, expected) = rows.drop("id").collect(), run_sql(uniform, sql_of(name))
+        staged, (_, expected) = rows.drop("id").collect(), run_sql(uniform, deliverable_sql(name))
         assert bag(map(fold, row) for row in staged) == bag(map(fold, row) for row in expected)
 
 

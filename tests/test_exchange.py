@@ -4,15 +4,20 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadbay.config import DEFAULT_RUN
 from loadbay.exchange import queries
+from loadbay.exchange.exports import order_batches
 from loadbay.exchange.imports import load_shipment_files
 from loadbay.exchange.remote import extract_shipments, remote_order_headers
 from loadbay.sources.jdbc import Connection, Slicing, read_query
 from loadbay.sources.schemas import SOURCE_SCHEMAS
 from loadbay.sources.stored import StoredFiles
-from tests.support import bag, line, lookup_row, shipment
+from tests.physical_plans import plans_that_scale
+from tests.support import bag, by_key, deliverable_sql, line, lookup_row, run_sql, shipment
+
+ORDER = "order_warehouse_id"
 
 
 @pytest.fixture
@@ -69,6 +74,24 @@ def test_documents_hold_every_asset_or_set_it_aside(spark, folder_with, target):
     assert aside["shipments_key"] == "5"
 
 
+def test_batches_hold_every_asset_of_an_order_exactly_once(spark, messy_dir):
+    with plans_that_scale(spark):
+        batches = queries.order_asset_batches(spark, messy_dir, batch_size=3).collect()
+    columns, assets = run_sql(messy_dir, deliverable_sql("stage_assets"))
+    nested = (row.asDict() | asset.asDict() for row in batches for asset in row.assets)
+    with_order = (row for row in assets if row[columns.index((ORDER, "string"))] is not None)
+    assert bag([row[name] for name, _ in columns] for row in nested) == bag(with_order)
+    assert max(len(row.assets) for row in batches) == 3
+
+
+def test_a_huge_order_is_cut_into_nearly_full_batches(spark):
+    order = f"if(id < 10, 'small', 'huge') AS {ORDER}"
+    assets = spark.range(20_010).selectExpr(order, "string(id) AS shipments_key")
+    sizes = by_key(order_batches(assets, 10), F.struct(ORDER, "batch"), "asset_count")
+    assert sizes["small", 1] == max(sizes.values()) == 10
+    assert sum(sizes.values()) == 20_010 and len(sizes) < 2100
+
+
 def test_bad_records_are_quarantined_with_their_original_fields(spark, tmp_path, target):
     # Deliberately damaged records, made up for the test.
     records = [

@@ -14,14 +14,16 @@ NUMBERED = {
     "stage_addresses": "unnumbered_addresses",
     "address_register_append": "unnumbered_address_register",
 }
-# These estimate, learn or span several runs, and have tests of their own.
+# These estimate, learn, deal rows out or span several runs, and have tests of their own.
 TESTED_ELSEWHERE = {
     *(name for name in QUERIES if name.startswith("approx_") or name.endswith("_model")),
     "daily_run_folded",
     "initial_full_load",
     "missed_runs_backfill",
+    "order_asset_batches",
     "order_changes",
     "similar_job_addresses",
+    "staging_changes",
 }
 EXACT_QUERIES = [name for name in QUERIES if name not in TESTED_ELSEWHERE]
 EXAMPLES = [

@@ -6,16 +6,25 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadbay.config import DEFAULT_RUN
-from loadbay.expected import expected_sql
 from loadbay.plans.daily import StagedRun
+from loadbay.plans.deliverables import DELIVERABLES, SHIPMENT_DELIVERABLES
 from loadbay.registers import queries
 from loadbay.registers.accounts import AccountRegister
 from loadbay.registers.addresses import AddressRegister
 from loadbay.registers.assets import AssetRegister
-from loadbay.registers.orders import compare_orders, orders_to_upload
+from loadbay.registers.changes import compare_rows, rows_to_upload
 from loadbay.registers.ship_days import ShipDaySummary
 from tests.physical_plans import plans_that_scale
-from tests.support import as_it_ran_on, bag, by_key, files_below, lookup_row, run_sql, shipment
+from tests.support import (
+    as_it_ran_on,
+    bag,
+    by_key,
+    deliverable_sql,
+    files_below,
+    lookup_row,
+    run_sql,
+    shipment,
+)
 
 MONDAY, TUESDAY = date(2024, 6, 3), date(2024, 6, 4)
 
@@ -100,25 +109,44 @@ def test_a_refresh_writes_only_the_touched_ship_days(spark, folder_with, target)
     assert ShipDaySummary(spark, target).table.read(days=[date(2024, 3, 2)]).count() == 1
 
 
-def test_order_changes_equal_a_comparison_of_both_runs(spark, messy_dir, target):
-    before, after = (
-        set(run_sql(messy_dir, as_it_ran_on(expected_sql("stage_orders"), day))[1])
+def changes_by_brute_force(folder, name):
+    """The comparison of two days' rows of a deliverable, and the rows to upload."""
+    (columns, before), (_, after) = (
+        run_sql(folder, as_it_ran_on(deliverable_sql(name), day))
         for day in ("2024-06-29", "2024-06-30")
     )
-    expected = {}
-    for key in {row[2] for row in before | after}:
-        was, now = ({row for row in rows if row[2] == key} for rows in (before, after))
+    position = [column for column, _ in columns].index(DELIVERABLES[name].key)
+    changes, upload = [], []
+    for key in {row[position] for row in before + after}:
+        was, now = ({row for row in rows if row[position] == key} for rows in (before, after))
         kinds = {"added": not was, "expired": not now, "unchanged": was == now, "changed": True}
         kind = next(kind for kind, applies in kinds.items() if applies)
-        expected[key] = (key, kind, len(was), len(now), len(now - was), len(was - now))
+        key_text = key if key is None else str(key)
+        changes.append((key_text, kind, len(was), len(now), len(now - was), len(was - now)))
+        upload += now if was != now else []
+    return bag(changes), bag(upload)
 
+
+def uploaded(spark, target, name):
+    run = StagedRun(spark, target, DEFAULT_RUN.run_date)
+    return bag(run.stored(f"upload/{name}").read().drop("id"))
+
+
+def test_staging_changes_equal_a_comparison_of_both_runs(spark, messy_dir, target):
+    changes = queries.staging_changes(spark, messy_dir, target=target).collect()
+    for name in SHIPMENT_DELIVERABLES:
+        found = bag(row[1:] for row in changes if row.table_name == name)
+        assert (found, uploaded(spark, target, name)) == changes_by_brute_force(messy_dir, name)
+
+
+def test_order_changes_reuse_the_stored_earlier_run(spark, messy_dir, target):
+    expected, upload = changes_by_brute_force(messy_dir, "stage_orders")
     with plans_that_scale(spark):
-        assert bag(queries.order_changes(spark, messy_dir, target=target)) == bag(expected.values())
-    upload = StagedRun(spark, target, DEFAULT_RUN.run_date).stored("order_upload").read()
-    assert bag(upload) == bag(row for row in after if expected[row[2]][1] in ("added", "changed"))
+        assert bag(queries.order_changes(spark, messy_dir, target=target)) == expected
+    assert uploaded(spark, target, "stage_orders") == upload
 
     earlier_run = files_below(f"{target}/run_date=2024-06-29")
-    assert bag(queries.order_changes(spark, messy_dir, target=target)) == bag(expected.values())
+    assert bag(queries.order_changes(spark, messy_dir, target=target)) == expected
     assert files_below(f"{target}/run_date=2024-06-29") == earlier_run
 
 
@@ -128,7 +156,7 @@ def test_every_kind_of_order_change(spark):
 
     before = orders(("gone", "x"), ("same", None), (None, None), (None, "kept"))
     after = orders(("new", "x"), ("same", None), (None, ""), (None, "kept"))
-    changes = compare_orders(before, after)
+    changes = compare_rows(before, after, "warehouse_id")
     assert bag(changes) == bag(
         [
             ("gone", "expired", 1, 0, 0, 1),
@@ -137,4 +165,5 @@ def test_every_kind_of_order_change(spark):
             (None, "changed", 2, 2, 1, 1),
         ]
     )
-    assert bag(orders_to_upload(after, changes)) == bag([("new", "x"), (None, ""), (None, "kept")])
+    upload = rows_to_upload(after, changes, "warehouse_id")
+    assert bag(upload) == bag([("new", "x"), (None, ""), (None, "kept")])
