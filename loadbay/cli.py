@@ -97,8 +97,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:27} {inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:27} {inspect.getdoc(query)}" for name, query in QUERIES.items()))
 
 
 def _sources(arguments: argparse.Namespace) -> Sources:

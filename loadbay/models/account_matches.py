@@ -11,7 +11,7 @@ from loadbay.matching.customers import contact_points, known_customers
 from loadbay.models.classifier import normalised, words
 from loadbay.models.splits import split_by, training_rows
 from loadbay.operators.filters import current_rows
-from loadbay.operators.joins import join_on
+from loadbay.operators.joins import join_on, referenced_rows
 from loadbay.operators.tables import project
 from loadbay.sources.scratch import materialize
 
@@ -28,8 +28,11 @@ def score_site_pairs(sites: DataFrame, most_holders: int = 25) -> DataFrame:
         most_holders: A point that more sites hold is an agent's or a placeholder, and pairs nobody.
     """
     sites = known_customers(current_rows(sites, "dcb_current_row"))
-    pairs = _sharing_a_point(sites, most_holders)
-    profiles = sites.select("dcb_site_key", "dcb_customer_number", _profile())
+    pairs = materialize(_sharing_a_point(sites, most_holders))
+    paired = project(pairs, dcb_site_key=F.explode(F.array(*_PAIR)))
+    sites = referenced_rows(sites, paired, "dcb_site_key")
+    # Profiles are far larger than the columns behind them. Once stored, Spark knows their size.
+    profiles = materialize(project(sites, "dcb_site_key", "dcb_customer_number", site=_profile()))
     for side in "ab":
         site = profiles.toDF(f"site_key_{side}", f"customer_{side}", side)
         pairs = join_on(pairs, site, f"site_key_{side}")
@@ -81,8 +84,9 @@ def _profile() -> Column:
         normalised("dcb_state_province_code"),
         normalised("dcb_source_orig"),
     )
-    grams = F.array(*(character_grams(F.array_join(text, " "), 3) for text in (name, street)))
-    return F.struct(values.alias("values"), grams.alias("grams"))
+    grams = (character_grams(F.array_join(text, " "), 3) for text in (name, street))
+    hashed = F.array(*(F.transform(each, lambda gram: F.xxhash64(gram)) for each in grams))
+    return F.struct(values.alias("values"), hashed.alias("grams"))
 
 
 def _evidence() -> Column:
@@ -91,7 +95,7 @@ def _evidence() -> Column:
     def agree(one: Column, other: Column) -> Column:
         return F.when((one == other) & (one != ""), 1.0).otherwise(0.0)
 
-    overlaps = F.zip_with("a.grams", "b.grams", lambda one, other: jaccard(one, other))
+    overlaps = F.zip_with("a.grams", "b.grams", jaccard)
     return F.concat(
         F.zip_with("a.values", "b.values", agree),
         overlaps,

@@ -53,16 +53,23 @@ def _order_traits(sources: Sources) -> DataFrame:
     )
     family = null_if_in("dep_equipment_product_family", ["", UNKNOWN])
     products = attributes(sources, "fs_product_key", family=family)
+    lots = (
+        star_join(shipments, [products, sales_offices(sources)])
+        .groupBy("so_number", "family", "sales_office_number", "fs_fact_source")
+        .agg(F.count("*").alias("shipments"), total_quantity().alias("quantity"))
+    )
 
     def trait(name: str, value: Column | str) -> Column:
         return F.concat_ws("=", F.lit(name), to_text(value))
 
+    def of_largest_lot(name: str) -> Column:
+        return F.max(F.when(F.isnotnull(name), F.struct("shipments", name)))[name]
+
     main = F.array(
-        trait("main family", F.mode("family", deterministic=True)),
-        trait("office", F.mode("sales_office_number", deterministic=True)),
-        trait("system", F.mode("fs_fact_source", deterministic=True)),
-        trait("size", F.floor(F.log2(total_quantity()))),
+        trait("main family", of_largest_lot("family")),
+        trait("office", of_largest_lot("sales_office_number")),
+        trait("system", of_largest_lot("fs_fact_source")),
+        trait("size", F.floor(F.log2(F.sum("quantity")))),
     )
     traits = F.concat(main, F.collect_set(trait("family", "family")))
-    described = star_join(shipments, [products, sales_offices(sources)])
-    return described.groupBy("so_number").agg(traits.alias("traits"))
+    return lots.groupBy("so_number").agg(traits.alias("traits"))

@@ -88,7 +88,9 @@ class StoredTable:
             return rows
         days = distinct_days(rows, self.day_column) if self.day_column else None
         stored_keys = self.read(days=days).select(self.keys)
-        return unreferenced_rows(rows, stored_keys, self.keys, null_safe=True)
+        # Asked this way around, a small batch is broadcast and the stored keys are only scanned.
+        repeated = referenced_rows(stored_keys, rows, self.keys, null_safe=True)
+        return unreferenced_rows(rows, repeated, self.keys, null_safe=True)
 
     def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.

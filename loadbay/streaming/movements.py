@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.config import UNKNOWN_KEY
 from loadbay.functions.codes import flag_is
 from loadbay.functions.dates import hour_start
-from loadbay.operators.joins import join_on
+from loadbay.operators.joins import join_on, referenced_rows
 from loadbay.operators.ordering import merge_spans
 from loadbay.operators.tables import append_rows, project
 from loadbay.plans.shipments import (
@@ -21,6 +21,7 @@ from loadbay.plans.shipments import (
     unit_movements,
     with_load_day,
 )
+from loadbay.sources.scratch import materialize
 from loadbay.sources.stored import distinct_days
 from loadbay.streaming.job import LedgerJob, StreamJob, reflected_version
 
@@ -116,6 +117,7 @@ class ReturnMatches(LedgerJob):
             offsets = [timedelta(days) for days in range(-self.within_days, self.within_days + 1)]
             near = {day + offset for day in distinct_days(new, "load_day") for offset in offsets}
             earlier = self.ledger.read(version, days=near)
+            earlier = materialize(referenced_rows(earlier, new, "fs_serial_number"))
             pairs = [self._pairs(new, earlier.unionByName(new)), self._pairs(earlier, new)]
         else:
             pairs = [self._pairs(new, new)]
@@ -140,7 +142,8 @@ class ReturnMatches(LedgerJob):
         )
         returned_at = F.col("return_load_time")
         earliest = returned_at - F.make_dt_interval(F.lit(self.within_days))
-        pairs = join_on(probes, sent, ["serial_number", "day"])
+        # Spark underestimates exploded rows and might broadcast them, so ask for a shuffle.
+        pairs = join_on(probes.hint("merge"), sent, ["serial_number", "day"])
         return pairs.where(F.col("shipment_load_time").between(earliest, returned_at)).select(
             "return_key", "shipment_key", "serial_number", "return_load_time", "shipment_load_time"
         )
