@@ -34,7 +34,8 @@ LOOKUP_KIND_OF = {
 def recent_shipments(sources: Sources, config: RunConfig) -> DataFrame:
     """The rows loaded within the run's lookback, spares and returns included."""
     last_day = config.run_date if config.closed_window else None
-    return lookback(sources["shipments"], LOAD_TIME, config.cutoff, last_day)
+    shipments = sources.shipments_of_days(config.cutoff, last_day)
+    return lookback(shipments, LOAD_TIME, config.cutoff, last_day)
 
 
 def equipment_sent(shipments: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The source tables of a run."""
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loadbay.functions.dates import day_literal
 from loadbay.session import run_together
 from loadbay.sources.schemas import SOURCE_SCHEMAS, schema_problems
 
@@ -21,7 +23,7 @@ class Sources:
     Args:
         open_table: Opens a table by name. It gets the declared schema, which spares a file
             source the inference, or ``None`` when the table's own schema is wanted.
-        tables: Tables to use as they are, instead of opening them.
+        tables: Tables to use instead of opening them.
     """
 
     def __init__(
@@ -51,18 +53,26 @@ class Sources:
         return cls(spark, lambda name, _: spark.table(f"{database}.{name}"))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
-        if name not in self._opened:
-            schema = SOURCE_SCHEMAS[name]
-            self._opened[name] = self._open_table(name, schema).selectExpr(*schema.names)
-        return self._opened[name]
+        return _declared_columns(name, self._table(name))
+
+    def shipments_of_days(self, first: date, last: date | None = None) -> DataFrame:
+        """The fact, with at least the rows loaded on those days.
+
+        If it is partitioned by ``load_day``, the folders of all other days are skipped unopened.
+        """
+        fact = self._table("shipments")
+        if "load_day" in fact.columns:
+            days = day_literal(first), day_literal(last or date.max)
+            fact = fact.where(fact["load_day"].between(*days))
+        return _declared_columns("shipments", fact)
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
         """These sources with some tables exchanged, say for a JDBC read or a stream's batch."""
         if unknown := tables.keys() - SOURCE_SCHEMAS.keys():
             raise KeyError(f"not source tables: {sorted(unknown)}")
-        return Sources(self.spark, self._open_table, {**self._given, **tables})
+        exchanged = Sources(self.spark, self._open_table, {**self._given, **tables})
+        exchanged._opened = self._opened
+        return exchanged
 
     def check(self, names: Iterable[str] = tuple(SOURCE_SCHEMAS)) -> None:
         """Raise ``SourceSchemaError`` unless the tables have their declared columns.
@@ -78,3 +88,15 @@ class Sources:
         per_table = run_together(self.spark, problems_of, names)
         if problems := [problem for found in per_table for problem in found]:
             raise SourceSchemaError("; ".join(problems))
+
+    def _table(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
+        if name not in self._opened:
+            self._opened[name] = self._open_table(name, SOURCE_SCHEMAS[name])
+        return self._opened[name]
+
+
+def _declared_columns(name: str, table: DataFrame) -> DataFrame:
+    declared = SOURCE_SCHEMAS[name].names
+    return table if table.columns == declared else table.selectExpr(*declared)

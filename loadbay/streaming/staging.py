@@ -69,9 +69,6 @@ class OrderRefresh(_StagingJob):
 
     keys = ("warehouse_id",)
 
-    def select(self, arrivals: DataFrame) -> DataFrame:
-        return super().select(arrivals).drop("fs_serial_number", "fs_model")
-
     def annotate(self, new: DataFrame) -> DataFrame:
         jobs = project(current_jobs(self.sources), JOB, quoted_job_key=job_key())
         quoted_jobs = jobs.where(F.col("quoted_job_key").contains(QUOTE))

@@ -13,7 +13,7 @@ from loadbay.plans.addresses import address_rows, finish_addresses
 from loadbay.plans.assets import asset_rows, extracted_assets
 from loadbay.plans.deliverables import SHIPMENT_DELIVERABLES, plan_deliverables
 from loadbay.plans.orders import order_rows
-from loadbay.plans.shipments import eligible_shipments
+from loadbay.plans.shipments import eligible_shipments, with_load_day
 from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import materialize
 from tests.physical_plans import plan_text
@@ -68,6 +68,17 @@ def test_filters_and_columns_reach_the_fact_scan(spark, small_dir):
     assert "EqualTo(fs_equipment,1)" in scan and "fs_serial_number" not in scan
 
 
+def test_a_fact_stored_by_load_day_is_pruned_to_the_lookback(spark, small_dir, tmp_path):
+    flat = Sources.from_folder(spark, small_dir)
+    by_day = with_load_day(flat["shipments"]).write.partitionBy("load_day")
+    by_day.parquet(str(tmp_path / "shipments.parquet"))
+    # Deliberately unreadable, made up for the test: the run fails if it opens this day.
+    (tmp_path / "shipments.parquet/load_day=2024-06-01/broken.parquet").write_text("not Parquet")
+    for config in (DEFAULT_RUN, DEFAULT_RUN.days_earlier(3)):
+        pruned = eligible_shipments(Sources.from_folder(spark, str(tmp_path)), config)
+        assert bag(pruned) == bag(eligible_shipments(flat, config))
+
+
 def test_channels_need_a_parent_for_an_account_and_types_differ_for_contacts(sources_with):
     sources = sources_with(
         channels=[
