@@ -10,11 +10,10 @@ from loadbay.functions.codes import first_match, flag_is
 from loadbay.functions.text import QUOTE
 from loadbay.operators.joins import join_on
 from loadbay.operators.profile import profile_columns, rows_where
-from loadbay.operators.tables import append_rows, project
+from loadbay.operators.tables import append_rows, project, text_columns
 from loadbay.plans.addresses import JOB_ADDRESS_PARTS, job_key
 from loadbay.plans.headers import SHARED_FIELDS, history_headers, live_headers
 from loadbay.sources.catalog import Sources
-from loadbay.sources.schemas import text_columns
 
 PROFILED_TABLES = ("shipments", "order_info", "customer_sites", "job_sites")
 
@@ -32,7 +31,7 @@ _VERSIONED_TABLES = {
 def text_column_profile(sources: Sources, names: Iterable[str] = PROFILED_TABLES) -> DataFrame:
     """Per text column: the nulls, blanks, placeholders, padding and quotes that it holds."""
     value = F.col("value")
-    tables = {name: sources[name].select(text_columns(sources[name].schema)) for name in names}
+    tables = {name: sources[name].select(text_columns(sources[name])) for name in names}
     profile = profile_columns(
         tables,
         blank_count=rows_where(F.trim(value) == ""),

@@ -1,7 +1,7 @@
 """Dates and times.
 
-Source timestamps carry no time zone. These functions never convert them to instants, so their
-results do not depend on the session's time zone or on daylight saving.
+Source timestamps carry no time zone. No function here uses the session's zone, so no result depends
+on it or on its daylight saving.
 """
 
 from datetime import date
@@ -15,6 +15,9 @@ from loadbay.functions import ColumnOrName, as_column
 SHORT_DATE_FORMAT = "M/d/yyyy"
 _SHORT_DATE_SHAPE = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 
+_EPOCH = date(1970, 1, 1)
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
+
 
 def day_literal(day: date) -> Column:
     """A constant day."""
@@ -55,7 +58,19 @@ def minutes_since(day: ColumnOrName, moment: ColumnOrName) -> Column:
 
 def last_cutoff_passed(moment: ColumnOrName) -> Column:
     """The latest day whose midnight lies strictly before a timestamp."""
-    return to_day(as_column(moment) - F.expr("INTERVAL 1 MICROSECOND"))
+    return to_day(as_column(moment) - F.expr(_MICROSECOND))
+
+
+def clock_time(moment: ColumnOrName, zone: str) -> Column:
+    """What the clocks of a zone show at an instant."""
+    in_utc = midnight(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(moment)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
+def instant(clock: ColumnOrName, zone: str) -> Column:
+    """The instant at which the clocks of a zone show a time."""
+    fields = (field(clock) for field in (F.year, F.month, F.day, F.hour, F.minute))
+    return F.make_timestamp_ltz(*fields, F.extract(F.lit("SECOND"), clock), F.lit(zone))
 
 
 def days_between(first: date, last: date) -> Column:

@@ -17,7 +17,7 @@ SHIP_TO_PREFIX = "D-"
 MAIL_TO_PREFIX = "DCW_M_"
 JOB_PREFIX = "J-"
 
-# The CRM keeps this many characters of a business id where it is part of a link.
+# A business id is cut to this many characters where it is part of a link.
 LINKED_ID_WIDTH = 30
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from loadbay.functions import ColumnOrName, as_column, quoted
 from loadbay.functions.text import QUOTE, text_length
-from loadbay.sources.schemas import text_columns
 
 
 def project(rows: DataFrame, /, *kept: str, **derived: ColumnOrName) -> DataFrame:
@@ -45,6 +44,11 @@ def expand_rows(
     return rows.select(*keep, F.inline(F.array(*structs)))
 
 
+def text_columns(rows: DataFrame) -> list[str]:
+    """The names of the string columns."""
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
 def escape_text(rows: DataFrame, except_for: Collection[str] = ()) -> DataFrame:
     """Double the double quotes in every text column but the named ones."""
     return _replace_in_text(rows, QUOTE, QUOTE * 2, except_for)
@@ -85,7 +89,7 @@ def too_wide_values(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 
 def _replace_in_text(rows: DataFrame, old: str, new: str, except_for: Collection[str]) -> DataFrame:
-    changed = {quoted(name) for name in text_columns(rows.schema) if name not in except_for}
+    changed = {quoted(name) for name in text_columns(rows) if name not in except_for}
     return rows.selectExpr(
         *(
             f"replace({column}, '{old}', '{new}') AS {column}" if column in changed else column

@@ -92,7 +92,7 @@ def asset_rows(
     jobs = resolve(jobs, "job_address_warehouse_id", addresses)
     assets = _described(lookup(_units(shipments), lines, _LINE), jobs, sources, config)
     scrubbed = {
-        # The CRM's product links were made by removing the text, so key -12 is known there as '2'.
+        # The text '-1' goes wherever it stands, so the second placeholder, -12, is staged as '2'.
         "equipment_key": remove_token("equipment_key", str(UNKNOWN_KEY)),
         "product_key": remove_token("product_key", str(UNKNOWN_KEY)),
         "source_system": source_system("source_system"),

@@ -201,11 +201,6 @@ SOURCE_SCHEMAS = {
 }
 
 
-def text_columns(schema: StructType) -> list[str]:
-    """The names of a schema's string columns."""
-    return [field.name for field in schema if isinstance(field.dataType, StringType)]
-
-
 def schema_problems(declared: StructType, found: StructType) -> list[str]:
     """The declared columns that are missing or have another type. Extra columns are harmless."""
     found_types = {field.name.lower(): field.dataType.simpleString() for field in found}

@@ -1,5 +1,6 @@
 import json
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
@@ -11,7 +12,7 @@ from loadbay.exchange import queries
 from loadbay.exchange.exports import order_batches
 from loadbay.exchange.imports import load_shipment_files
 from loadbay.exchange.remote import extract_shipments, remote_order_headers
-from loadbay.sources.jdbc import Connection, Slicing, read_query
+from loadbay.sources.jdbc import Connection, Slicing, append_to_table, read_query
 from loadbay.sources.schemas import SOURCE_SCHEMAS
 from loadbay.sources.stored import StoredFiles
 from tests.physical_plans import plans_that_scale
@@ -27,7 +28,7 @@ def database_with(spark):
     def fill(**tables):
         url = f"jdbc:derby:memory:test_{uuid4().hex};create=true"
         for name, rows in tables.items():
-            rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
+            append_to_table(rows.toDF(*map(str.upper, rows.columns)), Connection(url), name)
         return Connection(url)
 
     return fill
@@ -134,6 +135,16 @@ def test_slices_lose_and_double_no_row(spark, database_with):
     assert read_query(spark, connection, nothing, Slicing("n")).isEmpty()
 
 
+def test_the_database_shows_the_same_clock_time_in_any_jvm_zone(spark, database_with, request):
+    zones = spark._jvm.java.util.TimeZone
+    request.addfinalizer(partial(zones.setDefault, zones.getDefault()))
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    moment = datetime(2024, 6, 20, 0, 0, 59, 1)
+    connection = database_with(loads=spark.createDataFrame([(moment,), (None,)], "t timestamp_ntz"))
+    read = read_query(spark, connection, "SELECT t, CAST(t AS VARCHAR(30)) AS shown FROM loads")
+    assert bag(read) == bag([(moment, str(moment)), (None, None)])
+
+
 def test_the_source_filters_and_joins_the_shipment_extract(spark, sources_with, database_with):
     twice = shipment(2, "2024-06-20 00:00:00.000001", order_info_key=1, serial_number="")
     sources = sources_with(
