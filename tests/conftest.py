@@ -6,6 +6,7 @@ import pytest
 from loadbay.session import build_session
 from loadbay.sources.catalog import Sources
 from tests.messy import messy_tables
+from tests.physical_plans import watching_writes
 from tests.support import write_tables
 
 
@@ -26,7 +27,8 @@ def spark(tmp_path_factory):
             "spark.log.level": "OFF",
         },
     )
-    yield session
+    with watching_writes():
+        yield session
     session.stop()
 
 

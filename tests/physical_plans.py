@@ -10,20 +10,38 @@ from tests.support import settings
 # With these Spark plans as it would for tables too large to broadcast.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 _FORBIDDEN = ("Cartesian", "BroadcastNestedLoop", "BroadcastHashJoin", "Python", "Pandas", "Limit")
+_watched = {}
 
 
 @contextmanager
-def plans_that_scale(spark):
-    """Fail if any DataFrame that is written in the block, or added to the list, scales badly."""
-    frames, original = [], DataFrameWriter.__init__
+def watching_writes():
+    """Lets ``plans_that_scale`` see each DataFrame that is written."""
+    original = DataFrameWriter.__init__
 
     def record(writer, frame):
-        frames.append(frame)
+        # A stream's batches have a session of their own, and count for whoever is watching.
+        session = frame.sparkSession
+        is_batch = session.sparkContext.getLocalProperty("streaming.sql.batchId")
+        for watched, frames in list(_watched.items()):
+            if watched is session or is_batch:
+                frames.append(frame)
         original(writer, frame)
 
-    with settings(spark, LARGE_TABLES), patch.object(DataFrameWriter, "__init__", record):
-        yield frames
-        assert [fault for frame in frames for fault in _faults(plan_text(frame))] == []
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield
+
+
+@contextmanager
+def plans_that_scale(spark):
+    """Fail if any DataFrame that is written in the block, or added to the list, scales badly."""
+    frames = _watched[spark] = []
+    try:
+        with settings(spark, LARGE_TABLES):
+            yield frames
+            assert frames
+            assert [fault for frame in frames for fault in _faults(plan_text(frame))] == []
+    finally:
+        del _watched[spark]
 
 
 def plan_text(frame):

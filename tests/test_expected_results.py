@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadbay.cli import QUERIES
@@ -42,17 +44,32 @@ def check(name, result, folder):
     assert_matches_sql(result, folder, expected_sql(NUMBERED.get(name, name)))
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_on_sample_tables(spark, small_dir, name):
-    check(name, QUERIES[name](spark, small_dir), small_dir)
+@pytest.fixture(scope="module")
+def running_checks(request, spark, small_dir, messy_dir):
+    """Runs the selected checks side by side, since each alone would leave most cores idle."""
+
+    def on_sample_tables(name):
+        check(name, QUERIES[name](spark, small_dir), small_dir)
+
+    def on_messy_tables_planned_as_if_large(name):
+        session = spark.newSession()
+        with plans_that_scale(session) as frames:
+            result = QUERIES[name](session, messy_dir)
+            frames.append(result.select("*"))
+            check(name, result, messy_dir)
+
+    checks = {"sample": on_sample_tables, "messy": on_messy_tables_planned_as_if_large}
+    items = [item for item in request.session.items if item.function is test_query]
+    selected = [(item.callspec.params["data"], item.callspec.params["name"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {(data, name): pool.submit(checks[data], name) for data, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "messy"])
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_on_messy_tables_planned_as_if_large(spark, messy_dir, name):
-    with plans_that_scale(spark) as frames:
-        result = QUERIES[name](spark, messy_dir)
-        frames.append(result.select("*"))
-        check(name, result, messy_dir)
+def test_query(running_checks, name, data):
+    running_checks[data, name].result()
 
 
 @pytest.mark.parametrize(("example", "sql"), EXAMPLES)

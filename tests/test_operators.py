@@ -39,6 +39,20 @@ def count_passes(monkeypatch, module):
     return passes
 
 
+@pytest.mark.parametrize(
+    "careless",
+    [
+        lambda rows: rows.join(rows.groupBy("key").count(), "key"),
+        lambda rows: rows.selectExpr("row_number() OVER (ORDER BY payload)"),
+        lambda rows: rows.crossJoin(rows),
+    ],
+    ids=["shared shuffle", "global window", "cross join"],
+)
+def test_the_plan_check_notices_careless_plans(spark, hot_rows, careless):
+    with pytest.raises(AssertionError), plans_that_scale(spark) as frames:
+        frames.append(careless(hot_rows))
+
+
 def test_a_hot_key_is_split_even_between_groupings_on_that_key(spark, hot_rows):
     with settings(spark, SPLIT_SMALL_PARTITIONS):
         resolved = resolve_reference(hot_rows, "key", spark.range(500), "id")
