@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.config import RunConfig
 from loadbay.functions.dates import day_literal
-from loadbay.operators.joins import join_on, lookup, star_join
+from loadbay.operators.joins import join_on, join_one_to_one, star_join
 from loadbay.operators.tables import append_rows, project
 from loadbay.plans.headers import history_headers, live_headers
 from loadbay.plans.shipments import (
@@ -100,7 +100,7 @@ def order_lead_times(sources: Sources) -> DataFrame:
     )
     entry_date = F.coalesce(F.min("live"), F.min("old")).alias("entry_date")
     return project(
-        lookup(shipped, entries.groupBy("so_number").agg(entry_date), "so_number"),
+        join_one_to_one(shipped, entries.groupBy("so_number").agg(entry_date), "so_number", "left"),
         "so_number",
         "shipment_count",
         "entry_date",

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import join_on, lookup, resolve_reference
+from loadbay.operators.joins import join_on, join_one_to_one, lookup, resolve_reference
 from loadbay.operators.tables import project
 from loadbay.sources.scratch import materialize
 
@@ -92,10 +92,10 @@ def subtree_sums(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
         handed = project(jumped, *totals, node=F.explode("receivers")).dropna(subset="node")
         # The sums on a loop grow without end and are discarded, so they may overflow to null.
         sums = handed.groupBy("node").agg(*(F.try_sum(name).alias(name) for name in totals))
-        state = join_on(jumped.select("node", *weights, "up", "least"), sums, "node")
+        state = join_one_to_one(jumped.select("node", *weights, "up", "least"), sums, "node")
         settled = _only_loops_are_left(jumped)
 
-    summed = lookup(state, _loop_sums(jumped, weights), "node")
+    summed = join_one_to_one(state, _loop_sums(jumped, weights), "node", "left")
     final = {total: F.coalesce(f"loop_{name}", total) for total, name in zip(totals, weights)}
     return project(summed, "node", *weights, **final)
 
@@ -123,6 +123,6 @@ def _loop_sums(jumped: DataFrame, weights: Sequence[str]) -> DataFrame:
     """For each node on a loop, ``loop_<weight>``: the sum over all that end up on that loop."""
     pointing = jumped.dropna(subset="up").groupBy(F.col("up").alias("node"))
     landed = pointing.agg(*(F.sum(name).alias(name) for name in weights))
-    on_loops = join_on(landed, jumped.select("node", "least"), "node")
+    on_loops = join_one_to_one(landed, jumped.select("node", "least"), "node")
     loops = on_loops.groupBy("least").agg(*(F.sum(name).alias(f"loop_{name}") for name in weights))
     return join_on(on_loops.select("node", "least"), loops, "least").drop("least")

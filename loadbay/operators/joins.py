@@ -8,6 +8,8 @@ It does so only under two conditions, which these functions establish:
   not rely on that shuffle. ``join_on`` sees to this.
 * The hot side must not be the optional side of an outer join. ``lookup`` is for a right side with
   one row per key, and ``left_join_many`` for a right side that can be hot itself.
+
+Where neither side can be hot, ``join_one_to_one`` lets Spark reuse a partitioning instead.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -53,6 +55,18 @@ def join_on(
     return left.join(right, F.expr(" AND ".join(conditions)), how).drop(*aliases)
 
 
+def join_one_to_one(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Like ``join_on``, for sides that each hold at most one row per key.
+
+    A side that is already grouped or bucketed by the key is then not shuffled again.
+    """
+    pairs = _key_pairs(on)
+    aliases = [f"_sole_key_{position}" for position in range(len(pairs))]
+    right = right.withColumnsRenamed(dict(zip(pairs.values(), aliases)))
+    condition = " AND ".join(f"{quoted(name)} = {alias}" for name, alias in zip(pairs, aliases))
+    return left.join(right, F.expr(condition), how).drop(*aliases)
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: Keys, *, compare: Comparison = EXACT
 ) -> DataFrame:

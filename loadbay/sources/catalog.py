@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from loadbay.functions.dates import day_literal
 from loadbay.session import run_together
 from loadbay.sources.schemas import SOURCE_SCHEMAS, schema_problems
 
-TableOpener = Callable[[str, StructType | None], DataFrame]
+# A warehouse may keep its ship-to customers apart. Unless this table is given, ``customer_sites``,
+# whose columns it has, serves for both roles.
+SHIPTO_SITES = "shipto_sites"
+DECLARED = {**SOURCE_SCHEMAS, SHIPTO_SITES: SOURCE_SCHEMAS["customer_sites"]}
 
 
 class SourceSchemaError(ValueError):
@@ -20,16 +22,18 @@ class SourceSchemaError(ValueError):
 class Sources:
     """The source tables by name, each opened on first use and cut to its declared columns.
 
+    A table that lacks one of them raises ``SourceSchemaError`` when it is opened. Parquet would
+    answer with nulls, and a job would then replace a good table by a wrong one.
+
     Args:
-        open_table: Opens a table by name. It gets the declared schema, which spares a file
-            source the inference, or ``None`` when the table's own schema is wanted.
+        open_table: Opens a table by name.
         tables: Tables to use instead of opening them.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        open_table: TableOpener,
+        open_table: Callable[[str], DataFrame],
         tables: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
@@ -40,17 +44,12 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         """Sources stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-
-        def open_table(name: str, schema: StructType | None) -> DataFrame:
-            reader = spark.read if schema is None else spark.read.schema(schema)
-            return reader.parquet(f"{folder}/{name}.parquet")
-
-        return cls(spark, open_table)
+        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: str) -> "Sources":
         """Sources registered in Spark's catalog as ``<database>.<table>``."""
-        return cls(spark, lambda name, _: spark.table(f"{database}.{name}"))
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
 
     def __getitem__(self, name: str) -> DataFrame:
         return _declared_columns(name, self._table(name))
@@ -68,35 +67,34 @@ class Sources:
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
         """These sources with some tables exchanged, say for a JDBC read or a stream's batch."""
-        if unknown := tables.keys() - SOURCE_SCHEMAS.keys():
+        if unknown := tables.keys() - DECLARED.keys():
             raise KeyError(f"not source tables: {sorted(unknown)}")
-        exchanged = Sources(self.spark, self._open_table, {**self._given, **tables})
+        checked = {name: check_columns(name, table) for name, table in tables.items()}
+        exchanged = Sources(self.spark, self._open_table, {**self._given, **checked})
         exchanged._opened = self._opened
         return exchanged
 
     def check(self, names: Iterable[str] = tuple(SOURCE_SCHEMAS)) -> None:
-        """Raise ``SourceSchemaError`` unless the tables have their declared columns.
-
-        Parquet answers a request for a missing column with nulls, which a load would stage.
-        """
-
-        def problems_of(name: str) -> list[str]:
-            table = self._given[name] if name in self._given else self._open_table(name, None)
-            found = schema_problems(SOURCE_SCHEMAS[name], table.schema)
-            return [f"{name}.{problem}" for problem in found]
-
-        per_table = run_together(self.spark, problems_of, names)
-        if problems := [problem for found in per_table for problem in found]:
-            raise SourceSchemaError("; ".join(problems))
+        """Open the tables side by side, so that a job of many steps fails before its first."""
+        run_together(self.spark, self._table, names)
 
     def _table(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
+        if name == SHIPTO_SITES:
+            return self._table("customer_sites")
         if name not in self._opened:
-            self._opened[name] = self._open_table(name, SOURCE_SCHEMAS[name])
+            self._opened[name] = check_columns(name, self._open_table(name))
         return self._opened[name]
 
 
+def check_columns(name: str, table: DataFrame) -> DataFrame:
+    """The table, if it has the columns declared for that source; else ``SourceSchemaError``."""
+    if problems := schema_problems(DECLARED[name], table.schema):
+        raise SourceSchemaError("; ".join(f"{name}.{problem}" for problem in problems))
+    return table
+
+
 def _declared_columns(name: str, table: DataFrame) -> DataFrame:
-    declared = SOURCE_SCHEMAS[name].names
+    declared = DECLARED[name].names
     return table if table.columns == declared else table.selectExpr(*declared)

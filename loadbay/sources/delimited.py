@@ -1,15 +1,22 @@
 """Comma-separated files that keep every value exactly.
 
 The dialect is RFC 4180's, in UTF-8 with a header: a quote inside a quoted field is doubled and a
-backslash is an ordinary character. Null is an empty field and '' is an empty quoted field.
+backslash is an ordinary character. Null is an empty field and '' is an empty quoted field. Records
+may end with CRLF or LF, and line breaks inside quotes are kept as they are.
 """
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loadbay.session import run_together
+from loadbay.sources.files import first_bytes
+
 # Spark's defaults would escape with a backslash, trim values and cut times to milliseconds.
 _DIALECT = {
     "header": True,
@@ -25,6 +32,8 @@ _DIALECT = {
 # A file whose values may hold line breaks is read by a single task, so files are kept small.
 _ROWS_PER_FILE = 250_000
 _UNSPLIT = "unsplit_record"
+_HEADER_BYTES = 1 << 16
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _ROWS_PER_FILE) -> None:
@@ -32,17 +41,12 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _ROWS_PER_FILE)
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read files that must be sound: a wrong header or a malformed record fails the job."""
-    options = _reading(line_end) | {"mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(folder)
+    return _read(spark, folder, schema, mode="FAILFAST")
 
 
-def read_csv_leniently(
-    spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n"
-) -> DataFrame:
+def read_csv_leniently(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read files in which records may be malformed, keeping every record.
 
     Besides the declared columns, null where a field does not fit its type, the result has
@@ -50,8 +54,7 @@ def read_csv_leniently(
     many fields is also kept whole in ``original.unsplit_record``.
     """
     as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _UNSPLIT)])
-    options = _reading(line_end) | {"columnNameOfCorruptRecord": _UNSPLIT}
-    records = spark.read.schema(as_text).options(**options).csv(folder)
+    records = _read(spark, folder, as_text, columnNameOfCorruptRecord=_UNSPLIT)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     misfits = [F.isnotnull(name) & value.isNull() for name, value in typed.items()]
     return records.select(
@@ -61,9 +64,27 @@ def read_csv_leniently(
     )
 
 
-def _reading(line_end: str) -> dict[str, object]:
+def _read(spark: SparkSession, folder: str, schema: StructType, **options: object) -> DataFrame:
+    """Read each file with the line end of its header.
+
+    Left to find the line end itself, Spark's reader would rewrite the line breaks inside quotes.
+    """
     # The reader turns an unquoted empty field into its null marker and the marker into null. Under
     # the default marker, '', a quoted empty field would become null too.
-    null_marker = {"nullValue": uuid4().hex}
-    check_header = {"enforceSchema": False}
-    return {**_DIALECT, **null_marker, **check_header, "multiLine": True, "lineSep": line_end}
+    options |= {**_DIALECT, "nullValue": uuid4().hex, "enforceSchema": False, "multiLine": True}
+
+    def read(paths: list[str], line_end: str) -> DataFrame:
+        return spark.read.schema(schema).options(**options, lineSep=line_end).csv(paths)
+
+    def line_end_of(uri: str) -> str:
+        header, _, _ = first_bytes(spark, uri, _HEADER_BYTES).partition(b"\n")
+        return "\r\n" if header.endswith(b"\r") else "\n"
+
+    files = read([folder], "\n").inputFiles()
+    paths_by_end = defaultdict(list)
+    for uri, line_end in zip(files, run_together(spark, line_end_of, files)):
+        paths_by_end[line_end].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
+    if len(paths_by_end) < 2:
+        return read([folder], next(iter(paths_by_end), "\n"))
+    some, others = (read(paths, line_end) for line_end, paths in paths_by_end.items())
+    return some.union(others)

@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -24,6 +25,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The beginning of a file as Spark lists it, unpacked if its name says that it is packed."""
+    file_system, location = locate(spark, unquote(uri))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table or a run first."""
 

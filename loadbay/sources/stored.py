@@ -3,11 +3,13 @@
 Spark's overwrite mode removes the old files before the new ones exist, so a job that stops leaves
 no table. Here every write goes to a folder of its own, and a small record, added last, lists the
 folders that now make up the table. Folders that no record lists are never read, and nothing is
-ever removed: ``StoredTable.unused_folders`` tells a retention job what it may remove.
+ever removed: ``StoredTable.unused_folders`` tells a retention job what it may remove. No append or
+upsert rewrites stored rows; merging small folders is a call of its own, ``StoredTable.compact``.
 """
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions import quoted
-from loadbay.operators.joins import join_on, referenced_rows, unreferenced_rows
-from loadbay.sources.files import Journal, Record, list_names
+from loadbay.operators.joins import join_on, unreferenced_rows
+from loadbay.sources.files import Journal, Record, folder_bytes, list_names
+from loadbay.sources.scratch import materialize
 
 Audit = Callable[[DataFrame], None]
 
 _WRITE = "table_write"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-# A table is rewritten as one folder when a reader would have to combine more folders than this.
-_MAX_UPSERTS = 16
-_MAX_APPENDS = 1000
 
 
 class StoredTable:
@@ -32,7 +32,7 @@ class StoredTable:
 
     Args:
         keys: The columns by which ``upsert``, ``merge`` and ``unseen`` match rows. Null is a key
-            like any other.
+            like any other. Files are sorted by them, so that a search can skip most pages.
         day_column: A date column by which the rows are stored, so that readers can skip days.
         folder_per_day: Partition the files by day. Otherwise they are only sorted by it, which
             spares a small write that spans many days a tiny file for each.
@@ -52,6 +52,7 @@ class StoredTable:
         self.day_column = day_column
         self.folder_per_day = folder_per_day
         self._versions = Journal(spark, f"{self.path}/_versions")
+        self._pins = Journal(spark, f"{self.path}/_pins")
 
     @property
     def version(self) -> int:
@@ -87,10 +88,28 @@ class StoredTable:
         if not self.version:
             return rows
         days = distinct_days(rows, self.day_column) if self.day_column else None
-        stored_keys = self.read(days=days).select(self.keys)
-        # Asked this way around, a small batch is broadcast and the stored keys are only scanned.
-        repeated = referenced_rows(stored_keys, rows, self.keys, null_safe=True)
-        return unreferenced_rows(rows, repeated, self.keys, null_safe=True)
+        return unreferenced_rows(rows, self.matching(rows, days=days), self.keys, null_safe=True)
+
+    def matching(
+        self, rows: DataFrame, on: Sequence[str] = (), days: Collection[date | None] | None = None
+    ) -> DataFrame:
+        """The stored rows whose keys, or whose values of the keys named, occur in ``rows``.
+
+        The wanted keys are written first, so Spark knows their size and need not shuffle the table
+        for a few of them. Their range is passed to the files, which skip all outside it.
+        """
+        on = list(on) or self.keys
+        wanted = materialize(rows.select(on).distinct())
+        first = F.col(on[0])
+        in_range = F.lit(True)
+        if wanted.dtypes[0][1] in ("string", "int", "bigint"):
+            low, high, nulls = wanted.agg(F.min(first), F.max(first), F.max(first.isNull())).first()
+            in_range = first.between(low, high) | (first.isNull() & F.lit(bool(nulls)))
+
+        def keep(stored: DataFrame) -> DataFrame:
+            return join_on(stored.where(in_range), wanted, on, "left_semi", null_safe=True)
+
+        return self._rows(self._versions.last(), days, keep)
 
     def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: object) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
@@ -107,14 +126,14 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: object) -> None:
         """Add rows and leave the stored ones untouched."""
-        self._add("append", rows, notes, _MAX_APPENDS)
+        self._add("append", rows, notes)
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """For each key in ``rows``, put its rows in place of the stored ones.
 
         Only ``rows`` are written, so the cost of a write follows the change and not the table.
         """
-        self._add("upsert", rows, notes, _MAX_UPSERTS)
+        self._add("upsert", rows, notes)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: object
@@ -124,20 +143,45 @@ class StoredTable:
         Columns that only the changes have are null in the stored rows.
         """
         if self.version:
-            touched = referenced_rows(self.read(), changes, self.keys, null_safe=True)
-            changes = changes.unionByName(touched, allowMissingColumns=True)
+            changes = changes.unionByName(self.matching(changes), allowMissingColumns=True)
         self.upsert(combine(changes), **notes)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, with the same rows and notes."""
-        record = self._versions.last()
+    def compact(self, small_bytes: int = 128 << 20) -> int:
+        """Merge the newest folders into one, so that readers open fewer. Returns their number.
+
+        It goes back only as far as the folders are smaller than ``small_bytes`` and are all appends
+        or all upserts. Rows and notes stay the same, and all earlier folders stay in use.
+        """
+        version = self.version
+        if not version:
+            return 0
+        record = self._versions.read(version)
+        writes, overrides = record["writes"], record["writes"][-1]["overrides"]
+
+        def is_due(write: Record) -> bool:
+            size = folder_bytes(self.spark, self._folder(write["id"]))
+            return write["overrides"] == overrides and size < small_bytes
+
+        due = len(list(takewhile(is_due, reversed(writes))))
+        if due < 2:
+            return 0
+        rows = self._rows({**record, "writes": writes[-due:]}).hint("rebalance")
+        write_id = _new_write_id(version + 1)
         same_layout = StoredTable(self.spark, self.path, **record["layout"])
-        same_layout.replace(self._rows(record), **record["notes"])
+        days = same_layout._write_files(rows, self._folder(write_id))
+        writes = [*writes[:-due], {"id": write_id, "overrides": overrides, "days": days}]
+        self._versions.add({**record, "action": "compact", "writes": writes}, version + 1)
+        return due
+
+    def pin(self, versions: Collection[int]) -> None:
+        """Name the versions, in place of those named before, that readers ask for by number."""
+        self._pins.add({"versions": sorted(versions)})
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The superseded and abandoned folders that the newest versions do not need."""
+        """The superseded and abandoned folders that no recent or pinned version needs."""
         newest = self.version
-        kept = range(max(1, newest - keep_versions + 1), newest + 1)
+        pinned = (self._pins.last() or {}).get("versions", [])
+        kept = {*range(max(1, newest - keep_versions + 1), newest + 1), *pinned}
         used = {write["id"] for n in kept for write in self._versions.read(n)["writes"]}
         return [
             self._folder(write_id)
@@ -145,12 +189,9 @@ class StoredTable:
             if write_id not in used and int(write_id.partition("-")[0]) <= newest
         ]
 
-    def _add(self, action: str, rows: DataFrame, notes: Record, most_folders: int) -> None:
+    def _add(self, action: str, rows: DataFrame, notes: Record) -> None:
         version = self.version + 1
-        record = self._write(action, version, rows, notes)
-        self._versions.add(record, version)
-        if len(record["writes"]) > most_folders:
-            self.compact()
+        self._versions.add(self._write(action, version, rows, notes), version)
 
     def _write(self, action: str, version: int, rows: DataFrame, notes: Record) -> Record:
         """Write the rows' files and return the record that would make them part of the table."""
@@ -179,7 +220,7 @@ class StoredTable:
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         """Write the rows and, in a table stored by day, return their days."""
         if not self.day_column:
-            rows.write.parquet(folder)
+            (rows.sortWithinPartitions(self.keys[0]) if self.keys else rows).write.parquet(folder)
             return []
         # Rebalancing gathers a small day in one task and spreads a large day over many.
         by_day = rows.hint("rebalance", self.day_column)
@@ -190,7 +231,13 @@ class StoredTable:
         written = self.spark.read.schema(rows.schema).parquet(folder)
         return sorted(map(_day_name, distinct_days(written, self.day_column)))
 
-    def _rows(self, record: Record, days: Collection[date | None] | None = None) -> DataFrame:
+    def _rows(
+        self,
+        record: Record,
+        days: Collection[date | None] | None = None,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """A record's rows. ``keep`` picks whole keys before their writes are reconciled."""
         schema, writes = StructType.fromJson(record["schema"]), record["writes"]
         if days is not None:
             wanted = set(map(_day_name, days))
@@ -200,6 +247,8 @@ class StoredTable:
         rows = reader.option("basePath", self.path).parquet(*folders)
         if days is not None:
             rows = rows.where(_is_one_of(record["layout"]["day_column"], days))
+        if keep:
+            rows = keep(rows)
         if upserts := [write["id"] for write in writes[1:] if write["overrides"]]:
             rows = _without_overridden(rows, record["layout"]["keys"], upserts)
         return rows.selectExpr(*map(quoted, schema.names))

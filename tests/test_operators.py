@@ -9,7 +9,7 @@ from loadbay.functions.comparison import FOLDED
 from loadbay.operators import components, hierarchy
 from loadbay.operators.aggregates import attach_list, collapse_max, distinct_rows
 from loadbay.operators.identity import add_identity
-from loadbay.operators.joins import left_join_many, resolve_reference
+from loadbay.operators.joins import join_one_to_one, left_join_many, resolve_reference
 from loadbay.operators.ordering import merge_spans, with_previous
 from loadbay.operators.overlay import overlay
 from loadbay.operators.similarity import similar_pairs
@@ -68,6 +68,13 @@ def test_a_hot_key_on_the_optional_side_is_split(spark, hot_rows):
         assert "skew=true" in plan_text(joined)
 
 
+def test_a_one_to_one_join_reuses_the_partitioning_of_its_sides(spark, hot_rows):
+    by_key_of = hot_rows.groupBy("key")
+    with settings(spark, LARGE_TABLES):
+        joined = join_one_to_one(by_key_of.count(), by_key_of.agg(F.max("payload")), "key")
+        assert plan_text(joined).count("Exchange") == 2 and joined.count() == 1000
+
+
 def test_a_folded_reference_takes_the_parents_spelling_once(spark):
     children = spark.createDataFrame([(1, "ab "), (2, "x"), (3, None)], "id int, parent string")
     parents = spark.createDataFrame([("Ab",), ("AB",), (None,)], "key string")

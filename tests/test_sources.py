@@ -1,6 +1,8 @@
 import csv
+import gzip
 import random
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,6 +17,7 @@ from loadbay.sources.delimited import read_csv, read_csv_leniently, write_csv
 from loadbay.sources.files import ConcurrentWriteError
 from loadbay.sources.scratch import materialize, scratch_scope, shared_folder
 from loadbay.sources.stored import StoredFiles, StoredTable
+from tests.physical_plans import plan_text
 from tests.support import bag, by_key, files_below
 
 
@@ -100,16 +103,37 @@ def test_upsert_replaces_all_rows_of_a_key_and_rewrites_nothing(spark, pairs, ta
         table.append(spark.range(1))
 
 
-def test_many_merges_are_compacted(spark, pairs, target, monkeypatch):
-    monkeypatch.setattr("loadbay.sources.stored._MAX_UPSERTS", 2)
+def folders_read(table):
+    return {Path(path).parent for path in table.read().inputFiles()}
+
+
+def test_compaction_merges_only_the_newest_small_folders_of_one_kind(spark, pairs, target):
     table = StoredTable(spark, target, keys=["key"])
+    table.replace(pairs(("all", 1), ("old", 1), (None, 1)))
+    first = folders_read(table)
     for number in range(3):
-        changes = pairs(("all", 1), (f"k{number}", 1))
+        changes = pairs(("all", 1), (f"k{number}", 1), (None, 1))
         table.merge(changes, lambda rows: rows.groupBy("key").sum().toDF(*rows.columns), n=number)
-    assert by_key(table.read(), "key", "value") == {"all": 3, "k0": 1, "k1": 1, "k2": 1}
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+    expected = {"all": 4, None: 4, "old": 1, "k0": 1, "k1": 1, "k2": 1}
+    assert len(folders_read(table)) == 4 and table.compact(small_bytes=10) == 0
+    assert table.compact() == 3 and by_key(table.read(), "key", "value") == expected
+    assert len(folders_read(table) - first) == 1 and first < folders_read(table)
     assert table.notes() == {"n": 2}
 
+    table.append(pairs(("old", 2)))
+    table.append(pairs(("old", 3)))
+    assert table.compact() == 2
+    assert bag(table.read()) == bag([*expected.items(), ("old", 2), ("old", 3)])
+
+
+def test_a_search_by_key_passes_the_range_of_the_keys_to_the_files(spark, pairs, target):
+    table = StoredTable(spark, target, keys=["key"])
+    table.replace(pairs(("a", 1), ("b", 2), ("c", 3), ("d", 4), (None, 5)))
+    found = table.matching(pairs(("b", 0), ("d", 0)))
+    assert bag(found) == bag([("b", 2), ("d", 4)]) and table.matching(pairs()).isEmpty()
+    assert "GreaterThanOrEqual(key,b), LessThanOrEqual(key,d)" in plan_text(found)
+    assert bag(table.matching(pairs((None, 0)))) == bag([(None, 5)])
+
 
 @pytest.mark.parametrize("folder_per_day", [True, False])
 def test_a_table_by_day_reads_only_the_days_asked_for(spark, target, folder_per_day):
@@ -164,6 +188,21 @@ def test_csv_keeps_every_value_for_spark_and_for_a_standard_reader(spark, target
     assert bag(records) == bag((a or "", b or "", c or "") for a, _, b, c, _ in data)
 
 
+@pytest.mark.parametrize("other_end", ["\r\n", "\n"])
+def test_either_line_end_is_read_and_quoted_line_breaks_stay(spark, tmp_path, other_end):
+    def field(text):
+        return text or "" if text in (None, "plain") else '"' + text.replace('"', '""') + '"'
+
+    texts = [None, "", "plain", "a\r\nb", "a\nb", "\r", "ends\r\n", '"\r\n"']
+    data = list(product(texts, texts)) * 300
+    lines = ["a,b", *(",".join(map(field, row)) for row in data), ""]
+    (tmp_path / "part [1].csv").write_bytes(other_end.join(lines).encode())
+    (tmp_path / "part 2.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
+    schema = StructType.fromDDL("a string, b string")
+    assert bag(read_csv(spark, str(tmp_path), schema)) == bag(data * 2)
+    assert bag(read_csv_leniently(spark, str(tmp_path), schema), "a", "b") == bag(data * 2)
+
+
 @pytest.mark.parametrize("read", [read_csv, read_csv_leniently])
 def test_a_file_with_other_columns_is_refused(spark, tmp_path, read):
     (tmp_path / "part.csv").write_text("b,a\nx,y\n")
