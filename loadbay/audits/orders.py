@@ -15,6 +15,7 @@ from loadbay.plans.orders import (
     SPLITTING_COLUMNS,
     UNESCAPED_COLUMNS,
     linked_lines,
+    order_batch,
     shipped_order_numbers,
 )
 from loadbay.sources.catalog import Sources
@@ -29,6 +30,7 @@ def collapse_conflicts(sources: Sources, config: RunConfig) -> DataFrame:
     Values compare exactly. Each column is looked at on its own, so the variants themselves, whose
     number is the product of lines and headers, are never built.
     """
+    sources = order_batch(sources, config)
     lines = linked_lines(sources, config).dropna(subset="so_number")
     line_values = _cells(lines, [name for name in _COLUMNS if name in lines.columns])
     values = append_rows([line_values, _header_values(sources, config)]).distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.audits import orders, shipments, sources, staged
 from loadbay.config import DEFAULT_RUN, RunConfig
 from loadbay.plans.accounts import account_rows
-from loadbay.plans.deliverables import DELIVERABLES, ColumnWidthError, plan_deliverables
+from loadbay.plans.deliverables import DELIVERABLES, ColumnWidthError, plan_deliverables, plan_keys
 from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import new_folder
 
@@ -68,16 +68,14 @@ def external_key_audit(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """Find null, empty and repeated external keys in the eight deliverables."""
-    tables = plan_deliverables(Sources.from_folder(spark, data_dir), config)
-    return staged.faulty_external_keys(tables)
+    return staged.faulty_external_keys(plan_keys(Sources.from_folder(spark, data_dir), config))
 
 
 def folded_key_collisions(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """Find external keys that a CRM would merge if it ignores case and trailing spaces."""
-    tables = plan_deliverables(Sources.from_folder(spark, data_dir), config)
-    return staged.folded_key_collisions(tables)
+    return staged.folded_key_collisions(plan_keys(Sources.from_folder(spark, data_dir), config))
 
 
 def unchecked_link_audit(

@@ -11,9 +11,11 @@ from loadbay.functions.text import QUOTE, blank_sentinel, remove_token, to_text
 from loadbay.operators.joins import left_join_many, lookup, resolve_reference, star_join
 from loadbay.operators.tables import escape_text, project
 from loadbay.plans.addresses import JOB, job_addresses, job_key
+from loadbay.plans.batch import cut_to_batch
 from loadbay.plans.shipments import (
     DIMENSION_OF,
     LOOKUP_KIND_OF,
+    SHIPMENT_KEY,
     attributes,
     code_strings,
     dimension,
@@ -29,6 +31,7 @@ from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import materialize
 
 _LINE = {"fs_order_info_key": "order_info_key"}
+_EXTRACT_TABLES = ("customer_sites", "job_sites", "equipment", "lookups", "history_lines")
 _MEASURES = ("fs_serial_number", "fs_model", "fs_quantity", "fs_fact_source")
 _SITE_KEYS = ("customer_billto_key", "customer_shipto_key")
 _FACT_KEYS = (
@@ -55,10 +58,11 @@ _SHIPTO_FIELDS = {
 
 def extracted_assets(sources: Sources, config: RunConfig) -> DataFrame:
     """Each eligible shipment once per tag in the old system, before any reference is checked."""
+    sources = cut_to_batch(sources, config, _EXTRACT_TABLES)
     shipments = eligible_shipments(sources, config)
-    lines = _as_staged(history_tags(order_lines(sources, shipments), sources, config))
+    lines = _as_staged(history_tags(order_lines(sources), sources, config))
     units = left_join_many(_units(shipments), materialize(lines), _LINE)
-    return _described(units, _jobs(dimension(sources, JOB), config), sources, config)
+    return _described(units, _jobs(dimension(sources, JOB, shipments), config), sources, config)
 
 
 def asset_rows(
@@ -77,6 +81,7 @@ def asset_rows(
             among which every order line finds its own.
         addresses: The run's stored addresses. Without them they are derived.
     """
+    sources = cut_to_batch(sources, config, (*_EXTRACT_TABLES, "live_headers", "live_lines"))
     addresses = job_addresses(sources, config) if addresses is None else addresses
     compare = config.comparison
     shipments = eligible_shipments(sources, config)
@@ -84,8 +89,7 @@ def asset_rows(
     def resolve(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
         return resolve_reference(rows, column, parents, "warehouse_id", compare=compare)
 
-    lines = materialize(order_lines(sources, shipments))
-    lines = _as_staged(preferred_tags(lines, sources, config))
+    lines = _as_staged(preferred_tags(order_lines(sources), sources, config))
     if orders is not None:
         lines = resolve(lines, "order_warehouse_id", orders)
     jobs = _jobs(dimension(sources, JOB, shipments), config)
@@ -101,6 +105,12 @@ def asset_rows(
     return assets.withColumns(scrubbed).drop(*_SITE_KEYS)
 
 
+def asset_keys(sources: Sources, config: RunConfig) -> DataFrame:
+    """The ``shipments_key`` of each of ``asset_rows``, for which the fact alone is needed."""
+    shipments = each_once(eligible_shipments(sources, config))
+    return project(shipments, shipments_key=to_text(SHIPMENT_KEY))
+
+
 def _units(shipments: DataFrame) -> DataFrame:
     return escape_text(each_once(shipments, *DIMENSION_OF, *LOOKUP_KIND_OF, *_MEASURES))
 
@@ -125,22 +135,20 @@ def _jobs(job_sites: DataFrame, config: RunConfig) -> DataFrame:
 
 def _described(units: DataFrame, jobs: DataFrame, sources: Sources, config: RunConfig) -> DataFrame:
     """Shipments that have their order line already, with all other dimensions, as asset rows."""
+    shipments = eligible_shipments(sources, config)
     product = attributes(
         sources,
         "fs_product_key",
+        used_by=shipments,
         equipment_key=to_text("fs_product_key"),
         equipment_description="dep_equipment_description",
         equipment_product_line="dep_equipment_product_line",
         equipment_product_family="dep_equipment_product_family",
     )
-    shipto = attributes(sources, "fs_customer_shipto_key", **_SHIPTO_FIELDS)
+    shipto = attributes(sources, "fs_customer_shipto_key", used_by=shipments, **_SHIPTO_FIELDS)
     # The lookups come last: they need no shuffle, and a configuration code can be very long.
-    lookups = [
-        ship_dates(sources, config.comparison),
-        sales_reps(sources),
-        sales_offices(sources),
-        code_strings(sources),
-    ]
+    decoders = (ship_dates, sales_reps, sales_offices, code_strings)
+    lookups = [decoder(sources, config.comparison) for decoder in decoders]
     dimensions = [escape_text(product), jobs, *map(escape_text, [shipto, *lookups])]
     return star_join(units, dimensions).select(
         F.col("fs_serial_number").alias("serial_number"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.config import RunConfig
 from loadbay.functions.codes import decode, flag_label
+from loadbay.functions.comparison import EXACT, Comparison
 from loadbay.functions.keys import LINKED_ID_WIDTH, MAIL_TO_PREFIX, concat_key, ship_address_key
 from loadbay.functions.text import to_text
 from loadbay.operators.aggregates import attach_list, distinct_rows
@@ -51,15 +52,17 @@ def channels_of_type(sources: Sources, config: RunConfig, agent_types: Iterable[
     return sources["channels"].where(config.comparison.is_in("dc_agent_type", agent_types))
 
 
-def continents(sources: Sources) -> DataFrame:
+def continents(sources: Sources, compare: Comparison = EXACT) -> DataFrame:
     """``con_name`` by a channel's continent key."""
-    return project(lookup_rows(sources, "continent"), dc_con_key="lk_key", con_name="lk_value")
+    rows = lookup_rows(sources, "continent", compare)
+    return project(rows, dc_con_key="lk_key", con_name="lk_value")
 
 
 def channel_products(sources: Sources, config: RunConfig) -> DataFrame:
     """The catalog product of each distribution region of each channel, repeats included."""
     regions = project(sources["channels"], dr_dc_key="dc_key", code=F.explode("dc_region_products"))
-    catalog = project(lookup_rows(sources, "catalog"), code="lk_code", pro_desc="lk_value")
+    catalog = lookup_rows(sources, "catalog", config.comparison)
+    catalog = project(catalog, code="lk_code", pro_desc="lk_value")
     described = join_on(regions, catalog, "code", compare=config.comparison)
     return described.select("pro_desc", "dr_dc_key")
 
@@ -72,7 +75,7 @@ def channel_accounts(sources: Sources, config: RunConfig) -> DataFrame:
     products = project(products, dc_key="dr_dc_key", products="pro_desc")
 
     accounts = split_hierarchy(channels, "dc_id_no", "dc_parent_id_no", compare)
-    accounts = lookup(accounts, continents(sources), "dc_con_key")
+    accounts = lookup(accounts, continents(sources, compare), "dc_con_key")
     accounts = attach_list(accounts, products, "dc_key", "products", config.list_separator, compare)
     labels = {
         "dc_agent_type": decode("dc_agent_type", config.account_agent_types, compare=compare),

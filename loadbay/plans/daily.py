@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 
 from loadbay.config import RunConfig
 from loadbay.functions.dates import day_literal
-from loadbay.operators.joins import referenced_rows
 from loadbay.operators.tables import project
+from loadbay.plans.batch import extract_batch
 from loadbay.plans.deliverables import (
     DELIVERABLES,
     SHIPMENT_DELIVERABLES,
     count_rows_and_keys,
     store_deliverable,
 )
-from loadbay.plans.shipments import DIMENSION_OF, recent_shipments
 from loadbay.session import run_together
 from loadbay.sources.catalog import Sources
 from loadbay.sources.files import Journal, Record
 from loadbay.sources.schemas import SOURCE_SCHEMAS
-from loadbay.sources.scratch import materialize
 from loadbay.sources.stored import StoredTable
 
 # Called with each table's name and written rows before the table counts as complete.
@@ -81,6 +79,18 @@ class StagedRun:
         """A table of this run date, whether or not its newest version is published."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
+    def published_with(self, name: str, config: RunConfig) -> DataFrame | None:
+        """A deliverable, if it is published and was built with exactly these settings."""
+        table = self.stored(name)
+        version = (self.publications.last() or {}).get("tables", {}).get(name)
+        fits = version and table.notes(version).get("settings") == repr(config)
+        return table.read(version) if fits else None
+
+    def unused_folders(self) -> list[str]:
+        """The folders that neither the last two publications nor a resumed attempt can need."""
+        tables = map(self.stored, [*DELIVERABLES, _REPORT])
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def _publication(self) -> Record:
         publication = self.publications.last()
         if publication is None:
@@ -106,7 +116,7 @@ def run_daily(
         approve: A check of each table; if it raises, the run stops with that table unfinished.
     """
     sources.check()
-    extract, extracting = cache(partial(_warehouse_extract, sources, config)), Lock()
+    extract, extracting = cache(partial(extract_batch, sources, config)), Lock()
 
     def sources_of(name: str) -> Sources:
         if name not in SHIPMENT_DELIVERABLES:
@@ -140,7 +150,7 @@ def backfill(
     The warehouse is read once for the whole range; each date then works on that extract.
     """
     sources.check(_SHIPMENT_SOURCES)
-    extract = _warehouse_extract(sources, config.covering(first, last))
+    extract = extract_batch(sources, config.covering(first, last))
 
     def run_on(run_date: date) -> StagedRun:
         run = StagedRun(sources.spark, target, run_date)
@@ -150,21 +160,6 @@ def backfill(
     return run_together(sources.spark, run_on, run_dates, at_once)
 
 
-def _warehouse_extract(sources: Sources, config: RunConfig) -> Sources:
-    """The sources with the fact cut to the lookback and its large dimensions to the rows used."""
-    shipments = materialize(recent_shipments(sources, config))
-
-    def rows_used(name: str) -> DataFrame:
-        references = [column for column, (table, _) in DIMENSION_OF.items() if table == name]
-        keys = project(shipments, key=F.explode(F.array(*references)))
-        _, key = DIMENSION_OF[references[0]]
-        return materialize(referenced_rows(sources[name], keys, {key: "key"}))
-
-    names = ("order_info", "customer_sites", "job_sites")
-    dimensions = dict(zip(names, run_together(sources.spark, rows_used, names)))
-    return sources.with_tables(shipments=shipments, **dimensions)
-
-
 def _run(
     run: StagedRun,
     sources_of: Callable[[str], Sources],
@@ -190,7 +185,7 @@ def _run(
     try:
         for stage in _STAGES:
             run_together(run.spark, build, filter(is_due, stage))
-        _publish(run, names)
+        _publish(run, names, config)
     except Exception as error:
         run.attempts.add({**attempt, "status": "failed", "error": repr(error)})
         raise
@@ -207,9 +202,10 @@ def _next_attempt(run: StagedRun, config: RunConfig, resume: bool) -> Record:
     return {"number": number, "keeps_from": keeps_from, "settings": repr(config)}
 
 
-def _publish(run: StagedRun, names: Collection[str]) -> None:
+def _publish(run: StagedRun, names: Collection[str], config: RunConfig) -> None:
     """Publish the newest version of the named tables. Other published tables stay as they are."""
-    published = (run.publications.last() or {}).get("tables", {})
+    previous = run.publications.last() or {}
+    published = previous.get("tables", {})
     versions = published | {name: run.stored(name).version for name in names}
     if versions == published:
         return
@@ -218,7 +214,7 @@ def _publish(run: StagedRun, names: Collection[str]) -> None:
     report = run.stored(_REPORT)
     report.replace(
         project(
-            count_rows_and_keys(tables),
+            count_rows_and_keys(tables, config.comparison),
             "table_name",
             run_date=day_literal(run.run_date),
             row_count="row_count",
@@ -227,4 +223,8 @@ def _publish(run: StagedRun, names: Collection[str]) -> None:
             attempt=F.map_from_arrays(F.lit(list(tables)), F.lit(attempts))[F.col("table_name")],
         )
     )
+    # Pinned beforehand, both the old and the new, so that a stop at any point leaves them safe.
+    superseded = {**published, _REPORT: previous.get("report")}
+    for name, version in {**versions, _REPORT: report.version}.items():
+        run.stored(name).pin({version, superseded.get(name) or version})
     run.publications.add({"tables": versions, "report": report.version})

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.config import RunConfig
+from loadbay.functions.comparison import EXACT, Comparison
 from loadbay.functions.text import to_text
 from loadbay.operators.identity import add_identity
 from loadbay.operators.tables import append_rows, project, too_wide_values
 from loadbay.plans.accounts import account_rows
 from loadbay.plans.addresses import address_rows, finish_addresses
-from loadbay.plans.assets import asset_rows
+from loadbay.plans.assets import asset_keys, asset_rows
 from loadbay.plans.channels import channel_accounts, channel_addresses, channel_contacts
-from loadbay.plans.orders import order_rows
+from loadbay.plans.orders import order_keys, order_rows
 from loadbay.plans.products import product_rows
 from loadbay.session import run_together
 from loadbay.sources.catalog import Sources
@@ -38,6 +39,7 @@ class Deliverable:
         parents: The plan's arguments that take other deliverables, with the name of each.
         widths: The CRM's limits on columns that can exceed them.
         finish: Adds what only the stored table needs, such as row numbers.
+        key_plan: Builds just the key of every row, where that is much less work.
     """
 
     plan: Callable[..., DataFrame]
@@ -45,6 +47,7 @@ class Deliverable:
     parents: Mapping[str, str] = field(default_factory=dict)
     widths: Mapping[str, int] = field(default_factory=dict)
     finish: Callable[[DataFrame], DataFrame] | None = None
+    key_plan: Callable[[Sources, RunConfig], DataFrame] | None = None
 
 
 CHANNEL_DELIVERABLES = {
@@ -58,11 +61,16 @@ SHIPMENT_DELIVERABLES = {
         address_rows, widths={"address_key": 32, "warehouse_id": 255}, finish=finish_addresses
     ),
     "stage_orders": Deliverable(
-        order_rows, parents={"accounts": "stage_accounts", "addresses": "stage_addresses"}
+        order_rows,
+        parents={"accounts": "stage_accounts", "addresses": "stage_addresses"},
+        key_plan=order_keys,
     ),
     "stage_products": Deliverable(product_rows),
     "stage_assets": Deliverable(
-        asset_rows, "shipments_key", {"orders": "stage_orders", "addresses": "stage_addresses"}
+        asset_rows,
+        "shipments_key",
+        parents={"orders": "stage_orders", "addresses": "stage_addresses"},
+        key_plan=asset_keys,
     ),
 }
 DELIVERABLES = CHANNEL_DELIVERABLES | SHIPMENT_DELIVERABLES
@@ -77,6 +85,14 @@ def plan_deliverables(
     return dict(zip(names, rows))
 
 
+def plan_keys(sources: Sources, config: RunConfig) -> dict[str, DataFrame]:
+    """Like ``plan_deliverables``, for checks that look at nothing but the external keys."""
+    return {
+        name: (deliverable.key_plan or deliverable.plan)(sources, config).select(deliverable.key)
+        for name, deliverable in DELIVERABLES.items()
+    }
+
+
 def store_deliverable(
     name: str,
     sources: Sources,
@@ -86,7 +102,7 @@ def store_deliverable(
     approve: Audit | None = None,
     **notes: object,
 ) -> DataFrame:
-    """Replace the table ``<folder>/<name>`` and return its rows.
+    """Replace the table ``<folder>/<name>`` and return its rows. The settings are noted with them.
 
     Values that exceed their widths are logged and listed in ``<folder>/too_wide/<name>``. With
     ``strict_widths`` they raise ``ColumnWidthError`` instead of being stored. None is ever cut.
@@ -106,7 +122,8 @@ def store_deliverable(
         if approve:
             approve(written)
 
-    return StoredTable(sources.spark, f"{folder}/{name}").replace(rows, audit, **notes)
+    table = StoredTable(sources.spark, f"{folder}/{name}")
+    return table.replace(rows, audit, settings=repr(config), **notes)
 
 
 def external_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -117,16 +134,16 @@ def external_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def count_rows_and_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_rows_and_keys(tables: Mapping[str, DataFrame], compare: Comparison = EXACT) -> DataFrame:
     """``row_count`` and ``key_count`` per deliverable, empty ones included, in a single job."""
-    keys = external_keys(tables).withColumn("rows", F.lit(1))
+    keys = external_keys(tables).withColumns({"key": compare.key("external_key"), "rows": F.lit(1)})
     every_table = project(
         keys.sparkSession.range(1), table_name=F.explode(F.lit(list(tables))), rows=F.lit(0)
     )
     return (
         append_rows([keys, every_table])
         .groupBy("table_name")
-        .agg(F.sum("rows").alias("row_count"), F.countDistinct("external_key").alias("key_count"))
+        .agg(F.sum("rows").alias("row_count"), F.countDistinct("key").alias("key_count"))
     )
 
 

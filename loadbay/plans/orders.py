@@ -20,6 +20,7 @@ from loadbay.operators.overlay import overlay
 from loadbay.operators.tables import add_null_columns, escape_text, project
 from loadbay.plans.accounts import BILLTO, current_sites
 from loadbay.plans.addresses import JOB, current_jobs, job_addresses, job_key
+from loadbay.plans.batch import cut_to_batch
 from loadbay.plans.headers import SHARED_FIELDS, history_headers, live_headers
 from loadbay.plans.shipments import (
     attributes,
@@ -29,6 +30,7 @@ from loadbay.plans.shipments import (
     source_system,
 )
 from loadbay.sources.catalog import Sources
+from loadbay.sources.scratch import materialize
 
 _POSTAL = ("address_line1", "address_line2", "city", "state_province_code", "postal_code")
 _PARTIES = (
@@ -108,12 +110,13 @@ def extracted_orders(sources: Sources, config: RunConfig) -> DataFrame:
 
     A site or a job that is no longer current gives nulls.
     """
-    shipto = "fs_customer_shipto_key"
-    shipto_sites = current_rows(dimension(sources, shipto), "dcb_current_row")
+    shipto, shipments = "fs_customer_shipto_key", materialize(eligible_shipments(sources, config))
+    sources = sources.with_tables(shipments=shipments)
+    shipto_sites = current_rows(dimension(sources, shipto, shipments), "dcb_current_row")
     parties = [
-        _site_keys(current_sites(sources), BILLTO, "billto"),
+        _site_keys(current_sites(sources, shipments), BILLTO, "billto"),
         _site_keys(shipto_sites, shipto, "shipto"),
-        _job_parties(current_jobs(sources)),
+        _job_parties(current_jobs(sources, shipments)),
     ]
     lines = _shipped_lines(sources, config, parties).select(*_EXTRACT_COLUMNS)
     return _blank_placeholders(distinct_rows(lines, config.comparison), config)
@@ -142,7 +145,7 @@ def linked_lines(
     shipments = eligible_shipments(sources, config)
     stored = {"billto_cust_warehouse_id": accounts, "billto_addr_warehouse_id": addresses}
     stored = {column: parents for column, parents in stored.items() if parents is not None}
-    sites = _site_keys(current_sites(sources, shipments if stored else None), BILLTO, "billto")
+    sites = _site_keys(current_sites(sources, shipments), BILLTO, "billto")
     for column, parents in stored.items():
         sites = resolve(sites, column, parents)
 
@@ -161,6 +164,7 @@ def enriched_orders(
     addresses: DataFrame | None = None,
 ) -> DataFrame:
     """Every variant of each order: each distinct line with each combination of its headers."""
+    sources = order_batch(sources, config)
     lines = linked_lines(sources, config, accounts, addresses)
     orders = _with_headers(lines, sources, config, _ENRICHED_COLUMNS, ())
     return orders.withColumns({name: to_text(name) for name in _HISTORY_IDS})
@@ -173,10 +177,26 @@ def order_rows(
     addresses: DataFrame | None = None,
 ) -> DataFrame:
     """The staged orders: the variants of ``enriched_orders``, collapsed without building them."""
+    sources = order_batch(sources, config)
     lines = linked_lines(sources, config, accounts, addresses)
     return _with_headers(lines, sources, config, SPLITTING_COLUMNS, COMPETING_COLUMNS)
 
 
+def order_keys(sources: Sources, config: RunConfig) -> DataFrame:
+    """The ``warehouse_id`` of each of ``order_rows``, for which no reference need be resolved."""
+    sources = order_batch(sources, config)
+    jobs = _job_parties(current_jobs(sources, eligible_shipments(sources, config)))
+    lines = _blank_placeholders(_shipped_lines(sources, config, [jobs]), config)
+    orders = _with_headers(lines, sources, config, SPLITTING_COLUMNS, ["source_system"])
+    return orders.select("warehouse_id")
+
+
+def order_batch(sources: Sources, config: RunConfig) -> Sources:
+    """The sources of the staged orders, cut down to the run's."""
+    tables = ("customer_sites", "job_sites", "lookups", "live_headers", "history_headers")
+    return cut_to_batch(sources, config, tables)
+
+
 def shipped_order_numbers(sources: Sources, config: RunConfig) -> DataFrame:
     """The ``so_number`` of each order line that the run stages."""
     lines = dimension(sources, "fs_order_info_key", eligible_shipments(sources, config))
@@ -240,10 +260,11 @@ def _shipped_lines(sources: Sources, config: RunConfig, parties: list[DataFrame]
     rep = attributes(
         sources,
         "fs_sales_channel_personnel_key",
+        compare=config.comparison,
         sales_rep_key=concat_key("lk_person_id", "lk_value", separator="-"),
         sales_rep_number=to_text("lk_person_id"),
     )
-    optional = [sales_offices(sources), rep, *parties]
+    optional = [sales_offices(sources, config.comparison), rep, *parties]
     references = [table.columns[0] for table in (line, *optional)]
     # The units of a line mostly share their references, so far fewer rows than shipments go on.
     combinations = eligible_shipments(sources, config).select(references).distinct()

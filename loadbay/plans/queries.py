@@ -14,7 +14,7 @@ from loadbay.config import DEFAULT_RUN, RunConfig
 from loadbay.functions.comparison import FOLDED
 from loadbay.operators.profile import profile_columns
 from loadbay.operators.tables import append_rows
-from loadbay.plans import addresses, assets, channels, daily, orders, tags
+from loadbay.plans import addresses, assets, channels, daily, orders, parties, tags
 from loadbay.plans.deliverables import SHIPMENT_DELIVERABLES, store_deliverable
 from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import new_folder
@@ -97,6 +97,14 @@ def stage_addresses(
     return _stage("stage_addresses", spark, data_dir, config, target)
 
 
+def job_party_accounts(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, target: str | None = None
+) -> DataFrame:
+    """Stage the owners and contractors of recent jobs as accounts, linked to their addresses."""
+    target = target or new_folder(spark, "staging")
+    return parties.stage_job_parties(Sources.from_folder(spark, data_dir), config, target)
+
+
 def order_extract(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Extract the order lines of recent equipment shipments with their parties."""
     return orders.extracted_orders(Sources.from_folder(spark, data_dir), config)

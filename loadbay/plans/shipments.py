@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from loadbay.config import LIVE_SYSTEM, UNKNOWN, RunConfig
 from loadbay.functions.comparison import EXACT, Comparison
 from loadbay.functions.dates import parse_short_date, to_day
+from loadbay.operators.aggregates import distinct_rows
 from loadbay.operators.filters import filter_flags, lookback
-from loadbay.operators.joins import referenced_rows
+from loadbay.operators.joins import join_one_to_one
 from loadbay.operators.tables import project
-from loadbay.sources.catalog import Sources
+from loadbay.sources.catalog import SHIPTO_SITES, Sources
 
 SHIPMENT_KEY = "fs_shipments_key"
 LOAD_TIME = "fs_etl_load_date"
@@ -18,7 +19,7 @@ LOAD_TIME = "fs_etl_load_date"
 DIMENSION_OF = {
     "fs_order_info_key": ("order_info", "doi_order_info_key"),
     "fs_customer_billto_key": ("customer_sites", "dcb_site_key"),
-    "fs_customer_shipto_key": ("customer_sites", "dcb_site_key"),
+    "fs_customer_shipto_key": (SHIPTO_SITES, "dcb_site_key"),
     "fs_job_key": ("job_sites", "dj_job_key"),
     "fs_product_key": ("equipment", "dep_equipment_product_key"),
 }
@@ -79,51 +80,66 @@ def total_quantity() -> Column:
     return F.coalesce(F.sum("fs_quantity"), F.lit(0))
 
 
-def dimension(sources: Sources, reference: str, used_by: DataFrame | None = None) -> DataFrame:
+def dimension(
+    sources: Sources, reference: str, used_by: DataFrame | None = None, compare: Comparison = EXACT
+) -> DataFrame:
     """The table that a fact column points at, with its key first and under the fact's name.
 
     Args:
         used_by: Keep only the rows that these shipments point at.
     """
     if reference in LOOKUP_KIND_OF:
-        table, key = lookup_rows(sources, LOOKUP_KIND_OF[reference]), "lk_key"
+        table, key = lookup_rows(sources, LOOKUP_KIND_OF[reference], compare), "lk_key"
     else:
         table, key = sources[DIMENSION_OF[reference][0]], DIMENSION_OF[reference][1]
     table = table.withColumnRenamed(key, reference)
-    return table if used_by is None else referenced_rows(table, used_by, reference)
+    if used_by is None:
+        return table
+    return join_one_to_one(table, used_by.select(reference).distinct(), reference, "left_semi")
 
 
-def attributes(sources: Sources, reference: str, *kept: str, **derived: Column | str) -> DataFrame:
-    """Some columns of a dimension, ready for ``star_join``."""
-    return project(dimension(sources, reference), reference, *kept, **derived)
+def attributes(
+    sources: Sources,
+    reference: str,
+    *kept: str,
+    used_by: DataFrame | None = None,
+    compare: Comparison = EXACT,
+    **derived: Column | str,
+) -> DataFrame:
+    """Some columns of a ``dimension``, ready for ``star_join``."""
+    return project(dimension(sources, reference, used_by, compare), reference, *kept, **derived)
 
 
-def lookup_rows(sources: Sources, kind: str) -> DataFrame:
+def lookup_rows(sources: Sources, kind: str, compare: Comparison = EXACT) -> DataFrame:
     """One of the small dimensions that share the lookups table."""
-    return sources["lookups"].where(F.col("lk_kind") == kind)
+    rows = sources["lookups"].where(compare.is_in("lk_kind", [kind]))
+    return rows if compare is EXACT else distinct_rows(rows, compare)
 
 
 def ship_dates(sources: Sources, compare: Comparison = EXACT) -> DataFrame:
     """``ship_date`` by date key; null where the dimension's text is not a date."""
     ship_date = parse_short_date(compare.key("lk_value"))
-    return attributes(sources, "fs_shipdate_key", ship_date=ship_date)
+    return attributes(sources, "fs_shipdate_key", compare=compare, ship_date=ship_date)
 
 
-def code_strings(sources: Sources) -> DataFrame:
+def code_strings(sources: Sources, compare: Comparison = EXACT) -> DataFrame:
     """``code_string``, a unit's configuration code, by its key."""
-    return attributes(sources, "fs_code_string_key", code_string="lk_value")
+    return attributes(sources, "fs_code_string_key", compare=compare, code_string="lk_value")
 
 
-def sales_offices(sources: Sources) -> DataFrame:
+def sales_offices(sources: Sources, compare: Comparison = EXACT) -> DataFrame:
     """``sales_office_number`` by office key."""
-    return attributes(sources, "fs_sales_channel_office_key", sales_office_number="lk_value")
+    reference = "fs_sales_channel_office_key"
+    return attributes(sources, reference, compare=compare, sales_office_number="lk_value")
 
 
-def sales_reps(sources: Sources) -> DataFrame:
+def sales_reps(sources: Sources, compare: Comparison = EXACT) -> DataFrame:
     """``sales_rep_number`` by personnel key."""
-    return attributes(sources, "fs_sales_channel_personnel_key", sales_rep_number="lk_person_id")
+    reference = "fs_sales_channel_personnel_key"
+    return attributes(sources, reference, compare=compare, sales_rep_number="lk_person_id")
 
 
-def order_numbers(sources: Sources) -> DataFrame:
+def order_numbers(sources: Sources, used_by: DataFrame | None = None) -> DataFrame:
     """``so_number``, the sales order number, by order line key."""
-    return attributes(sources, "fs_order_info_key", so_number="doi_sales_order_number")
+    number = "doi_sales_order_number"
+    return attributes(sources, "fs_order_info_key", used_by=used_by, so_number=number)

@@ -15,6 +15,7 @@ from loadbay.operators.tables import append_rows, project
 from loadbay.plans.headers import live_headers
 from loadbay.plans.shipments import dimension
 from loadbay.sources.catalog import Sources
+from loadbay.sources.scratch import materialize
 
 # The unit of measure of lines that are sold by the piece; only these carry tags.
 EACH = "EA"
@@ -25,10 +26,10 @@ _ANY_LINE = "(any)"
 _LINE = ("order_info_key", "so_number", "so_line_number")
 
 
-def order_lines(sources: Sources, shipped_by: DataFrame | None = None) -> DataFrame:
-    """The warehouse's order lines, or those of some shipments."""
+def order_lines(sources: Sources) -> DataFrame:
+    """The warehouse's order lines."""
     return project(
-        dimension(sources, "fs_order_info_key", shipped_by),
+        dimension(sources, "fs_order_info_key"),
         order_info_key="fs_order_info_key",
         so_number="doi_sales_order_number",
         so_line_number="doi_sales_order_line_number",
@@ -60,10 +61,10 @@ def live_tags(lines: DataFrame, sources: Sources, config: RunConfig) -> DataFram
     """
     compare = config.comparison
     headers = live_headers(sources).select("so_number", "header_id").distinct()
-    tags = _live_lines(sources, config).dropna(subset="tag").distinct()
+    tags = live_lines(sources, config).dropna(subset="tag").distinct()
     tags = distinct_rows(join_on(tags, headers, "header_id").drop("header_id"), compare)
     tagged = join_on(lines, tags, ["so_number", "so_line_number"], compare=compare)
-    summarised = _with_live_summary(lines, headers, sources, config)
+    summarised = _with_live_summary(lines, headers, live_lines(sources, config), config)
     return append_rows([tagged, summarised.where("has_live_gap").select(lines.columns)])
 
 
@@ -74,12 +75,11 @@ def preferred_tags(lines: DataFrame, sources: Sources, config: RunConfig) -> Dat
     systems are reduced to one row per line first, so no join here multiplies rows.
     """
     compare = config.comparison
-    headers = live_headers(sources).select("so_number", "header_id")
-    headers = referenced_rows(headers, lines, "so_number", compare=compare).distinct()
-    releases = referenced_rows(_old_releases(sources, config), lines, "so_number", compare=compare)
-    best = collapse_max(releases, ["so_number", "line"], ["tag"], compare)
+    headers = materialize(live_headers(sources).select("so_number", "header_id").distinct())
+    own_lines = referenced_rows(live_lines(sources, config), headers, "header_id")
+    best = collapse_max(_old_releases(sources, config), ["so_number", "line"], ["tag"], compare)
 
-    tagged = _with_live_summary(lines, headers, sources, config)
+    tagged = _with_live_summary(lines, headers, own_lines, config)
     for name, line in (("line_tag", _padded_line()), ("order_tag", F.lit(_ANY_LINE))):
         candidates = best.withColumnRenamed("tag", name)
         probes = tagged.withColumn("line", line)
@@ -109,7 +109,7 @@ def _old_releases(sources: Sources, config: RunConfig) -> DataFrame:
     )
 
 
-def _live_lines(sources: Sources, config: RunConfig) -> DataFrame:
+def live_lines(sources: Sources, config: RunConfig) -> DataFrame:
     """The live system's active lines sold by the piece. As text, line '01' is not line 1."""
     by_the_piece = config.comparison.is_in("sol_order_quantity_uom", [EACH])
     return project(
@@ -121,7 +121,7 @@ def _live_lines(sources: Sources, config: RunConfig) -> DataFrame:
 
 
 def _with_live_summary(
-    lines: DataFrame, headers: DataFrame, sources: Sources, config: RunConfig
+    lines: DataFrame, headers: DataFrame, live: DataFrame, config: RunConfig
 ) -> DataFrame:
     """Add each line's greatest ``live_tag``, and ``has_live_gap`` if null is among its tags.
 
@@ -129,10 +129,8 @@ def _with_live_summary(
     headers need not be paired to find it.
     """
     compare = config.comparison
-    per_header = (
-        _live_lines(sources, config)
-        .groupBy("header_id", "so_line_number")
-        .agg(compare.max("tag").alias("tag"), F.bool_and(F.isnotnull("tag")).alias("complete"))
+    per_header = live.groupBy("header_id", "so_line_number").agg(
+        compare.max("tag").alias("tag"), F.bool_and(F.isnotnull("tag")).alias("complete")
     )
     per_line = (
         join_on(per_header, headers, "header_id")

@@ -19,6 +19,7 @@ _ORDERS = [None, "", "007", "7 ", 'A"1', 'a"1', "Unknown", *map(str, range(1, 16
 _CHANNELS = [None, "", "c1 ", "C2", "i" * 35, *(f"c{number}" for number in range(40))]
 _PHONES = [None, "", "000-000-0000", "12345", *(f"(555) 010-{n:04d}" for n in range(60))]
 _MAILS = [None, "none", " A@X.EXAMPLE ", "a@x.example", *(f"m{n}@x.example" for n in range(40))]
+_STREETS = [None, 'x"y', 'x""y', "xy", "XY", "AB", "A", " AB ", "ß Unknown", "TBD" + "w" * 300]
 _CODES = [None, "", "p1", "P1", "p2", "p3", "p3 ", "zz"]
 _DAYS = [None, "Unknown", "2/30/2024", "6/9/24", "06/09/2024", "6/9/2024", "5/1/2024", "12/31/2023"]
 _SYSTEMS = [None, "Oracle107", "OracleR12", "OracleR12", "oracler12 ", "Manual"]
@@ -58,7 +59,7 @@ _BY_COLUMN = {
     "dcb_email": _MAILS,
     "dcb_source_orig": _SYSTEMS,
     "dj_source": _SYSTEMS,
-    "dj_job_address_line1": [None, 'x"y', 'x""y', "xy", "XY", "AB", "A", " AB ", "ß", "w" * 300],
+    "dj_job_address_line1": _STREETS,
     "dj_job_address_line2": ["", "", "", "", " ", "C", "BC"],
     "dj_job_city": _MOSTLY_BLANK,
     "dj_job_county": _MOSTLY_BLANK,

@@ -3,8 +3,10 @@ import random
 import re
 from dataclasses import replace
 from datetime import date
+from inspect import signature
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadbay import cli
@@ -75,6 +77,9 @@ def test_a_run_is_resumed_published_together_and_repeatable(spark, messy_dir, ta
         run_daily(sources, shorter, target, resume=True, approve=stop_during("stage_addresses"))
     assert bag(run.stored("stage_accounts").read()) != published["stage_accounts"]
     assert contents(run) == published
+    unused, in_use = run.unused_folders(), [run.report(), *run.tables().values()]
+    read = [path for rows in in_use for path in rows.inputFiles()]
+    assert unused and not [path for path in read for folder in unused if folder in path]
 
     run_daily(sources, DEFAULT_RUN, target)
     assert contents(run) == published
@@ -91,6 +96,26 @@ def test_nothing_is_written_if_a_source_column_is_missing(spark, folder_with, ta
     assert not Path(target).exists()
 
 
+@pytest.fixture(scope="module")
+def renamed_dir(tmp_path_factory, empty_dir):
+    """Source tables whose last columns have other names."""
+    folder = tmp_path_factory.mktemp("renamed")
+    for path in Path(empty_dir).iterdir():
+        table = pq.read_table(path)
+        names = [*table.column_names[:-1], "other"]
+        pq.write_table(table.rename_columns(names), folder / path.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, query in cli.QUERIES.items() if "target" in signature(query).parameters]
+)
+def test_no_query_stores_anything_if_a_column_was_renamed(spark, renamed_dir, target, name):
+    with pytest.raises(SourceSchemaError, match="is missing"):
+        cli.QUERIES[name](spark, renamed_dir, target=target)
+    assert not Path(target).exists()
+
+
 def test_empty_tables_are_written_with_their_schema(spark, empty_dir, target):
     report = queries.daily_run(spark, empty_dir, target=target)
     assert bag(report) == bag((name, TODAY, 0, 0, "ok") for name in DELIVERABLES)
@@ -185,7 +210,7 @@ def test_a_folded_run_treats_all_spellings_as_an_exact_run_treats_one(spark, fol
         def value_of(row, column, value):
             if isinstance(value, list):
                 return [value_of(row, column, each) for each in value]
-            if not isinstance(value, str) or column == "lk_kind" or "ß" in value:
+            if not isinstance(value, str) or "ß" in value:
                 return value
             is_listed = (row.get("lk_kind"), column) == ("catalog", "lk_value")
             return (one_spelling if is_listed else spelling)(column, value)
@@ -199,10 +224,13 @@ def test_a_folded_run_treats_all_spellings_as_an_exact_run_treats_one(spark, fol
     tables["shipments"] = {row["fs_shipments_key"]: row for row in tables["shipments"]}.values()
     uniform, varied = folder_with(**respelled(one_spelling)), folder_with(**respelled(any_spelling))
     with plans_that_scale(spark):
-        queries.daily_run_folded(spark, varied, target=target)
+        report = queries.daily_run_folded(spark, varied, target=target)
+    key_counts = by_key(report, "table_name", "key_count")
     for name, rows in StagedRun(spark, target, TODAY).tables().items():
         staged, (_, expected) = rows.drop("id").collect(), run_sql(uniform, deliverable_sql(name))
         assert bag(map(fold, row) for row in staged) == bag(map(fold, row) for row in expected)
+        keys = {fold(row[DELIVERABLES[name].key]) for row in staged}
+        assert key_counts[name] == len(keys - {None})
 
 
 def test_the_command_line_stages_exports_and_queries(spark, folder_with, tmp_path, capsys):
