@@ -67,17 +67,22 @@ def store_run_changes(previous: StagedRun, current: StagedRun) -> DataFrame:
 def store_order_changes(sources: Sources, config: RunConfig, target: str) -> DataFrame:
     """Stage the run's orders alone and compare them with the previous day's stored ones.
 
-    The previous day's orders are staged first if ``target`` lacks them. The outputs are those of
-    ``store_run_changes``.
+    These are its published orders or the copy that this job kept, but only if they were staged with
+    the same settings from what had been loaded by the end of that day. Otherwise they are staged
+    anew. The outputs are those of ``store_run_changes``, and no table of a daily run is touched.
     """
     spark, name = sources.spark, "stage_orders"
     previous, current = config.days_earlier(1), config.days_earlier(0)
 
     def orders_of(run_config: RunConfig) -> DataFrame:
         run = StagedRun(spark, target, run_config.run_date)
-        if run_config is previous and run.stored(name).version:
-            return run.stored(name).read()
-        return store_deliverable(name, sources, run_config, run.folder)
+        if run_config is previous:
+            own_copy = run.stored(f"compared/{name}")
+            if own_copy.notes().get("settings") == repr(run_config):
+                return own_copy.read()
+            if (published := run.published_with(name, run_config)) is not None:
+                return published
+        return store_deliverable(name, sources, run_config, f"{run.folder}/compared")
 
     before, after = run_together(spark, orders_of, [previous, current])
     return _store_changes(name, before, after, StagedRun(spark, target, config.run_date))

@@ -1,10 +1,13 @@
 """A summary by ship day that stays right although rows are loaded months after they ship."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.config import RunConfig
-from loadbay.operators.joins import referenced_rows, star_join
+from loadbay.operators.joins import star_join
 from loadbay.plans.shipments import (
     LOAD_TIME,
     each_once,
@@ -14,7 +17,7 @@ from loadbay.plans.shipments import (
     total_quantity,
 )
 from loadbay.sources.catalog import Sources
-from loadbay.sources.stored import StoredTable
+from loadbay.sources.stored import StoredTable, distinct_days
 
 
 class ShipDaySummary:
@@ -33,16 +36,26 @@ class ShipDaySummary:
         These days are counted again in full. Adding only the lookback's rows would count twice
         those that an earlier run saw too.
         """
-        touched = _dated(eligible_shipments(sources, config), sources)
-        history = _dated(sources["shipments"], sources)
-        due = referenced_rows(history, touched, "ship_date", null_safe=True)
-        self.table.upsert(_summarise(due))
+        touched = distinct_days(_dated(eligible_shipments(sources, config), sources), "ship_date")
+        due = sources["shipments"].where(_shipped_on(set(touched), sources))
+        self.table.upsert(_summarise(_dated(due, sources)))
 
     def read(self) -> DataFrame:
         """The summary. Shipments without a valid ship date stand under null."""
         return self.table.read()
 
 
+def _shipped_on(days: Collection[date | None], sources: Sources) -> Column:
+    """A test of the fact's bare date key, which the files can apply. The calendar bounds the keys.
+
+    The null day has every key that is null, leads nowhere or stands for no valid date.
+    """
+    key, calendar = F.col("fs_shipdate_key"), ship_dates(sources).collect()
+    if None in days:
+        return key.isNull() | ~key.isin([number for number, day in calendar if day not in days])
+    return key.isin([number for number, day in calendar if day in days])
+
+
 def _dated(shipments: DataFrame, sources: Sources) -> DataFrame:
     return star_join(equipment_sent(shipments).dropna(subset=LOAD_TIME), [ship_dates(sources)])
 

@@ -35,6 +35,9 @@ class HeaderUpsert(LedgerJob):
         super().__init__(sources, config, target)
         self.quarantine = StoredTable(sources.spark, f"{target}/without_order_number")
 
+    def stored_tables(self) -> list[StoredTable]:
+        return [*super().stored_tables(), self.quarantine]
+
     def select(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select(_NUMBER, *_VERSION)
 

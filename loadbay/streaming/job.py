@@ -47,12 +47,22 @@ class StreamJob(ABC):
         self.target = target
         self.table = StoredTable(sources.spark, f"{target}/table", self.keys, self.day_column)
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Continue from the saved progress, until caught up or at an interval like '5 minutes'."""
+    def start(
+        self, arrivals: DataFrame, every: str | None = None, compact_every: int | None = None
+    ) -> StreamingQuery:
+        """Continue from the saved progress, until caught up or at an interval like '5 minutes'.
 
-        def on_batch(batch: DataFrame, _: int) -> None:
+        Args:
+            compact_every: After so many batches, merge the small folders that they wrote. A running
+                stream has to do this itself, since each table takes one writer at a time.
+        """
+
+        def on_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.sources.spark):
                 self.apply(batch)
+            if compact_every and (number + 1) % compact_every == 0:
+                for table in self.stored_tables():
+                    table.compact()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -67,6 +77,10 @@ class StreamJob(ABC):
         """The table as of the last completed batch."""
         return self.table.read()
 
+    def stored_tables(self) -> list[StoredTable]:
+        """All tables that the job writes, for compaction and retention."""
+        return [self.table]
+
     @abstractmethod
     def select(self, arrivals: DataFrame) -> DataFrame:
         """The rows and columns that the job needs. Spark pushes this down to the files."""
@@ -98,16 +112,15 @@ class LedgerJob(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self.ledger.append(self.annotate(self.ledger.unseen(batch).distinct()))
+        self.ledger.append(self.ledger.unseen(batch).distinct())
         self.absorb(self.new_to(self.table), ledger_version=self.ledger.version)
 
     def new_to(self, table: StoredTable) -> DataFrame:
         """The ledger's rows that a table does not reflect yet."""
         return self.ledger.appended_after(reflected_version(table))
 
-    def annotate(self, new: DataFrame) -> DataFrame:
-        """Add what the ledger should remember about a row besides its selected columns."""
-        return new
+    def stored_tables(self) -> list[StoredTable]:
+        return [*super().stored_tables(), self.ledger]
 
     @abstractmethod
     def absorb(self, new: DataFrame, **notes: object) -> None:

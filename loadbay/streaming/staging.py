@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.config import RunConfig
 from loadbay.functions.text import QUOTE, double_quotes
-from loadbay.operators.joins import join_on, referenced_rows, star_join
+from loadbay.operators.joins import join_on, star_join
 from loadbay.operators.tables import append_rows, project
 from loadbay.plans.accounts import ACCOUNT_DETAILS, BILLTO, current_sites, site_accounts
 from loadbay.plans.addresses import JOB, current_jobs, job_key
@@ -17,9 +18,23 @@ from loadbay.plans.shipments import (
     order_numbers,
     with_load_day,
 )
+from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import materialize
+from loadbay.sources.stored import StoredTable
 from loadbay.streaming.job import LedgerJob
 
+_QUOTED_KEY = "quoted_job_key"
+_QUOTED_JOB = (_QUOTED_KEY, "address", JOB, "so_number")
+# Shipments that agree in these add the same to the staged orders.
+_VARIANT = (
+    "so_number",
+    "fs_order_info_key",
+    "fs_sales_channel_office_key",
+    "fs_sales_channel_personnel_key",
+    BILLTO,
+    JOB,
+)
+
 
 class _StagingJob(LedgerJob):
     """Takes the shipments that a daily run with the same settings would take."""
@@ -65,23 +80,34 @@ class OrderRefresh(_StagingJob):
     These are the batch's own orders, and earlier ones whose job reference it resolves. A key
     without quotes is resolved by the order's own job at once, so only quoted keys can be waiting:
     they match a different job whose key reads the same once it is escaped.
+
+    The ledger is not read for this. ``variants`` keeps one shipment for each combination of
+    references that an order has had, and ``quoted_jobs`` one per order and job with a quoted key.
     """
 
     keys = ("warehouse_id",)
 
-    def annotate(self, new: DataFrame) -> DataFrame:
-        jobs = project(current_jobs(self.sources), JOB, quoted_job_key=job_key())
-        quoted_jobs = jobs.where(F.col("quoted_job_key").contains(QUOTE))
-        return star_join(new, [order_numbers(self.sources), quoted_jobs])
+    def __init__(self, sources: Sources, config: RunConfig, target: str) -> None:
+        super().__init__(sources, config, target)
+        self.variants = StoredTable(sources.spark, f"{target}/variants", _VARIANT)
+        self.quoted_jobs = StoredTable(sources.spark, f"{target}/quoted_jobs", _QUOTED_JOB)
+
+    def stored_tables(self) -> list[StoredTable]:
+        return [*super().stored_tables(), self.variants, self.quoted_jobs]
 
     def absorb(self, new: DataFrame, **notes: object) -> None:
-        seen = self.ledger.read()
-        quoted = seen.dropna(subset="quoted_job_key")
-        new_addresses = project(new, quoted_job_key=double_quotes("quoted_job_key"))
-        affected = append_rows([new, referenced_rows(quoted, new_addresses, "quoted_job_key")])
-        restaged = referenced_rows(seen, affected, "so_number", null_safe=True)
+        jobs = project(current_jobs(self.sources, new), JOB, **{_QUOTED_KEY: job_key()})
+        quoted_jobs = jobs.where(F.col(_QUOTED_KEY).contains(QUOTE))
+        new = materialize(star_join(new, [order_numbers(self.sources, new), quoted_jobs]))
+        quoted = new.dropna(subset=_QUOTED_KEY).withColumn("address", double_quotes(_QUOTED_KEY))
+        for table, rows in ((self.variants, new), (self.quoted_jobs, quoted)):
+            table.append(table.unseen(rows).dropDuplicates(table.keys))
+
+        resolved = project(quoted, **{_QUOTED_KEY: "address"})
+        affected = append_rows([new, self.quoted_jobs.matching(resolved, [_QUOTED_KEY])])
+        restaged = materialize(self.variants.matching(affected, ["so_number"]))
         # Without their order line these shipments stage no order, only their job's address.
-        addresses_only = quoted.drop("fs_order_info_key")
-        shipments = materialize(append_rows([restaged, addresses_only]))
+        addresses = self.quoted_jobs.matching(project(restaged, address=_QUOTED_KEY), ["address"])
+        shipments = append_rows([restaged, addresses.drop("fs_order_info_key")])
         orders = order_rows(self.sources.with_tables(shipments=shipments), self.config)
         self.table.upsert(orders, **notes)

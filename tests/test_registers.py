@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadbay.config import DEFAULT_RUN
-from loadbay.plans.daily import StagedRun
+from loadbay.plans.daily import StagedRun, run_daily
 from loadbay.plans.deliverables import DELIVERABLES, SHIPMENT_DELIVERABLES
 from loadbay.registers import queries
 from loadbay.registers.accounts import AccountRegister
@@ -14,15 +15,18 @@ from loadbay.registers.addresses import AddressRegister
 from loadbay.registers.assets import AssetRegister
 from loadbay.registers.changes import compare_rows, rows_to_upload
 from loadbay.registers.ship_days import ShipDaySummary
-from tests.physical_plans import plans_that_scale
+from loadbay.sources.catalog import Sources
+from tests.physical_plans import plan_text, plans_that_scale
 from tests.support import (
     as_it_ran_on,
     bag,
     by_key,
     deliverable_sql,
     files_below,
+    line,
     lookup_row,
     run_sql,
+    settings,
     shipment,
 )
 
@@ -109,6 +113,24 @@ def test_a_refresh_writes_only_the_touched_ship_days(spark, folder_with, target)
     assert ShipDaySummary(spark, target).table.read(days=[date(2024, 3, 2)]).count() == 1
 
 
+def test_forty_refreshes_scan_and_rewrite_no_other_ship_day(spark, sources_with, target):
+    sources = sources_with(
+        lookups=[lookup_row("date", 1, "3/1/2024"), lookup_row("date", 2, "3/2/2024")],
+        shipments=[shipment(1, "2024-03-03", shipdate_key=1), shipment(2, shipdate_key=2)],
+    )
+    summary, untouched = ShipDaySummary(spark, target), [date(2024, 3, 1)]
+    summary.rebuild(sources)
+    rows, first_files = bag(summary.read()), summary.table.read(days=untouched).inputFiles()
+    with plans_that_scale(spark) as written:
+        summary.refresh(sources, DEFAULT_RUN)
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            assert "EqualTo(fs_shipdate_key,2)" in plan_text(written[-1])
+    for _ in range(39):
+        summary.refresh(sources, DEFAULT_RUN)
+    assert summary.table.read(days=untouched).inputFiles() == first_files
+    assert bag(summary.read()) == rows
+
+
 def changes_by_brute_force(folder, name):
     """The comparison of two days' rows of a deliverable, and the rows to upload."""
     (columns, before), (_, after) = (
@@ -150,6 +172,26 @@ def test_order_changes_reuse_the_stored_earlier_run(spark, messy_dir, target):
     assert files_below(f"{target}/run_date=2024-06-29") == earlier_run
 
 
+def test_order_changes_ignore_failed_and_differently_configured_runs(spark, folder_with, target):
+    folder = folder_with(
+        shipments=[shipment(1, "2024-06-30", order_info_key=1), shipment(2, order_info_key=2)],
+        order_info=[line(1, "new"), line(2, "old")],
+    )
+    sources, yesterday = Sources.from_folder(spark, folder), date(2024, 6, 29)
+
+    def fail_at_the_end(name, _):
+        if name == "stage_assets":
+            raise InterruptedError
+
+    run_daily(sources, replace(DEFAULT_RUN, run_date=yesterday), target)
+    without_lines = sources.with_tables(order_info=sources["order_info"].where("false"))
+    with pytest.raises(InterruptedError):
+        run_daily(without_lines, DEFAULT_RUN.days_earlier(1), target, approve=fail_at_the_end)
+    queries.order_changes(spark, folder, replace(DEFAULT_RUN, lookback_days=1), target)
+    changes = queries.order_changes(spark, folder, target=target)
+    assert by_key(changes, "warehouse_id", "change_type") == {"new": "added", "old": "unchanged"}
+
+
 def test_every_kind_of_order_change(spark):
     def orders(*rows):
         return spark.createDataFrame(rows, "warehouse_id string, customer_po string")
