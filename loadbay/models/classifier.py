@@ -1,7 +1,7 @@
-"""A naive Bayes classifier of token lists. It trains in one pass and has a fixed size per class."""
+"""Classifiers of token lists. Tokens are hashed, so a model has a fixed size per class."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from loadbay.operators.tables import add_null_columns, project
 
 _HASHED_TOKENS = 2**15
 _SMOOTHING = 0.05
+# A model, and each step of fitting it, holds 256 KB per class in one process.
+_MOST_CLASSES = 256
 
 
 def normalised(text: ColumnOrName) -> Column:
@@ -24,18 +26,31 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
+def train(examples: DataFrame, overlapping: bool = False) -> PipelineModel | None:
     """Learn ``label`` from ``tokens``, each row standing for ``weight`` examples.
 
-    Returns ``None`` if there are no examples.
+    Returns ``None`` if there are no examples. Raises ``ValueError``, and drops no label, if there
+    are more of them than a model can hold.
+
+    Args:
+        overlapping: The tokens repeat each other's evidence, as n-grams do. Naive Bayes, which
+            needs a single pass, would count it again each time, so a logistic regression is fitted.
     """
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
     classes = indexer.fit(examples)
     if not classes.labels:
         return None
+    if len(classes.labels) > _MOST_CLASSES:
+        raise ValueError(f"{len(classes.labels)} labels are more than a model's {_MOST_CLASSES}")
+    if overlapping:
+        learner = LogisticRegression(
+            family="multinomial", regParam=0.01, standardization=False, maxIter=40
+        )
+    else:
+        learner = NaiveBayes(smoothing=_SMOOTHING)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_TOKENS),
-        NaiveBayes(labelCol="class", weightCol="weight", smoothing=_SMOOTHING),
+        learner.setLabelCol("class").setWeightCol("weight"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(examples))

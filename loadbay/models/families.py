@@ -7,7 +7,7 @@ from loadbay.config import UNKNOWN
 from loadbay.functions.text import null_if_in
 from loadbay.models.classifier import classify, normalised, train
 from loadbay.models.splits import split_by, training_rows
-from loadbay.operators.joins import star_join
+from loadbay.operators.joins import join_on, star_join
 from loadbay.operators.tables import project
 from loadbay.plans.shipments import SHIPMENT_KEY, attributes, each_once
 from loadbay.sources.catalog import Sources
@@ -22,33 +22,40 @@ def predict_families(sources: Sources) -> DataFrame:
     The split follows the product, so the test rows show how the model does on unseen products.
     """
     family = null_if_in("dep_equipment_product_family", ["", UNKNOWN])
-    shipments = star_join(
+    labelled = star_join(
         each_once(sources["shipments"], _PRODUCT, _CODE, "fs_model"),
-        [
-            attributes(sources, _PRODUCT, known_family=family),
-            attributes(sources, _CODE, code_tokens=_series("lk_value", "code")),
-        ],
+        [attributes(sources, _PRODUCT, known_family=family)],
     )
-    shipments = materialize(
-        project(
-            shipments,
-            SHIPMENT_KEY,
-            "known_family",
-            split=split_by(_PRODUCT, "known_family"),
-            tokens=F.concat(_series("fs_model", "model"), F.coalesce("code_tokens", F.array())),
-        )
-    )
-    alike = training_rows(shipments).groupBy("tokens", F.col("known_family").alias("label"))
-    model = train(materialize(alike.agg(F.count("*").alias("weight"))))
-    predicted = classify(model, shipments).drop("confidence")
-    return predicted.withColumnRenamed("predicted", "predicted_family")
+    derived = {"split": split_by(_PRODUCT, "known_family"), "model": normalised("fs_model")}
+    shipments = materialize(project(labelled, SHIPMENT_KEY, "known_family", _CODE, **derived))
+
+    # Many shipments share their codes, which are tokenised and classified only once.
+    inputs = ["model", _CODE]
+    codes = materialize(attributes(sources, _CODE, grams=_grams(normalised("lk_value"), "code")))
+
+    def with_tokens(rows: DataFrame) -> DataFrame:
+        of_code = F.coalesce("grams", _grams(F.lit(""), "code"))
+        tokens = F.concat(_grams(F.col("model"), "model"), of_code)
+        return star_join(rows, [codes]).withColumn("tokens", tokens).drop("grams")
 
+    alike = training_rows(shipments).groupBy(*inputs, F.col("known_family").alias("label"))
+    examples = materialize(alike.agg(F.count("*").alias("weight")))
+    model = train(with_tokens(examples), overlapping=True)
+    predicted = classify(model, with_tokens(shipments.select(inputs).distinct()))
+    shipments = join_on(shipments, predicted, inputs, null_safe=True)
+    return project(shipments, SHIPMENT_KEY, "known_family", "split", predicted_family="predicted")
 
-def _series(code: str, origin: str) -> Column:
-    """The runs of two or more letters anywhere in a code, marked with their origin.
 
-    These name a product series. The digits and single letters around them give sizes and options,
-    which all families share, and there are so many that they would drown the series.
+def _grams(code: Column, origin: str) -> Column:
+    """Every run of three characters in a code, with and without its punctuation.
+
+    Marks for the start and the end count as characters. Which runs name a product series, and which
+    only give sizes and options, is for the model to find out.
     """
-    runs = F.array_distinct(F.regexp_extract_all(normalised(code), F.lit(r"\p{L}{2,}"), 0))
-    return F.transform(runs, lambda run: F.concat(F.lit(f"{origin}:"), run))
+    bare = F.regexp_replace(code, r"[^\p{L}\p{N}]+", "")
+    runs = (
+        F.regexp_extract_all(F.concat(F.lit("^^"), spelling, F.lit("$$")), F.lit("(?s)(?=(...))"))
+        for spelling in (code, bare)
+    )
+    distinct = F.array_distinct(F.concat(*runs))
+    return F.transform(distinct, lambda run: F.concat(F.lit(f"{origin}:"), run))

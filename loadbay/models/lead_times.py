@@ -1,7 +1,7 @@
 """The days from an order's entry to its first shipment, from what was ordered."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,8 @@ from loadbay.plans.shipments import attributes, order_numbers, sales_offices, to
 from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import materialize
 
-# The regression is solved exactly, in one pass, from a square matrix of at most this side.
-_MOST_TRAITS = 2048
-# Training labels are drawn in to these quantiles, so that a mistyped year cannot tilt the fit.
-_LABEL_RANGE = [0.01, 0.99]
+# Traits are hashed, so none is dropped however many there are.
+_HASHED_TRAITS = 2**15
 
 
 def predict_lead_times(sources: Sources) -> DataFrame:
@@ -29,25 +27,26 @@ def predict_lead_times(sources: Sources) -> DataFrame:
     first_lines = order_numbers(sources).groupBy("so_number").agg(first_line)
     described = materialize(join_on(_order_traits(sources), first_lines, "so_number"))
     orders = join_on(actual, described, "so_number")
-    orders = materialize(orders.withColumn("split", split_by("first_line", "actual_days")))
+    orders = orders.withColumn("split", split_by("first_line", "actual_days"))
+    # In a fixed order, so that the solver adds up the same numbers in the same way each time.
+    orders = materialize(orders.sortWithinPartitions("so_number"))
 
     result = ("so_number", "actual_days", "split")
     training = training_rows(orders)
-    label_range = training.approxQuantile("actual_days", _LABEL_RANGE, relativeError=0.0001)
-    if not label_range:
-        return project(orders, *result, predicted_days=F.lit(None).cast("double"))
-    shortest, longest = map(F.lit, label_range)
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_TRAITS),
-        LinearRegression(solver="normal", regParam=0.1),
-    ]
-    label = F.least(F.greatest("actual_days", shortest), longest)
-    model = Pipeline(stages=stages).fit(training.withColumn("label", label))
+    shortest, longest = training.agg(F.min("actual_days"), F.max("actual_days")).first()
+    if shortest == longest:
+        return project(orders, *result, predicted_days=F.lit(shortest).cast("double"))
+    # Under Huber's loss a mistyped year cannot tilt the fit, so every label is used as it is.
+    regression = LinearRegression(
+        labelCol="actual_days", loss="huber", regParam=1e-4, standardization=False, maxIter=60
+    )
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_TRAITS)
+    model = Pipeline(stages=[hashing, regression]).fit(training)
     return project(model.transform(orders), *result, predicted_days="prediction")
 
 
 def _order_traits(sources: Sources) -> DataFrame:
-    """Per order: its product families, the main one, its office, its system and its size."""
+    """Per order: its size, all its product families, offices and systems, and the main of each."""
     shipments = shipments_with_orders(
         sources, "fs_product_key", "fs_sales_channel_office_key", "fs_fact_source", "fs_quantity"
     )
@@ -71,5 +70,6 @@ def _order_traits(sources: Sources) -> DataFrame:
         trait("system", of_largest_lot("fs_fact_source")),
         trait("size", F.floor(F.log2(F.sum("quantity")))),
     )
-    traits = F.concat(main, F.collect_set(trait("family", "family")))
+    columns = ("family", "sales_office_number", "fs_fact_source")
+    traits = F.concat(main, *(F.collect_set(trait(name, name)) for name in columns))
     return lots.groupBy("so_number").agg(traits.alias("traits"))

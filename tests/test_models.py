@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from loadbay.expected import expected_sql
-from loadbay.models import queries
+from loadbay.models import classifier, queries
 from loadbay.models.families import predict_families
 from loadbay.models.lead_times import predict_lead_times
 from loadbay.models.markets import predict_markets
@@ -98,6 +98,30 @@ def test_families_are_learnt_for_unseen_products_in_any_spelling(spark, medium_d
     assert bag(again) == bag(result)
 
 
+def in_single_letters(code):
+    return F.regexp_replace(code, "([A-Z])", "$1.")
+
+
+def in_digits(code):
+    return F.array_join(F.transform(F.split(code, ""), lambda c: F.ascii(c).cast("string")), "")
+
+
+@pytest.mark.parametrize("respell", [in_single_letters, in_digits])
+def test_families_are_learnt_from_any_part_of_a_code(spark, medium_dir, respell):
+    sources, no_code = Sources.from_folder(spark, medium_dir), F.lit(None).cast("long")
+    shipments = sources["shipments"].withColumns(
+        {"fs_model": respell(F.upper(F.trim("fs_model"))), "fs_code_string_key": no_code}
+    )
+    result = predict_families(sources.with_tables(shipments=shipments))
+    assert gain_over_the_commonest(result, "known_family", "predicted_family") >= 0.4
+
+
+def test_too_many_labels_are_refused_and_not_dropped(spark):
+    examples = spark.range(300).selectExpr("array('a') tokens", "string(id) label", "1 weight")
+    with pytest.raises(ValueError, match="300 labels"):
+        classifier.train(examples)
+
+
 def test_scores_rank_matching_sites_above_others(spark, medium_dir):
     _, test = splits(queries.account_match_model(spark, medium_dir), "same_customer", "score")
     others = sorted(score for same, score in test if not same)
