@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.analytics import channels, customers, shipments, sizing
+from loadbay.analytics import channels, customers, fulfilment, shipments, sizing
 from loadbay.config import DEFAULT_RUN, RunConfig
 from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import new_folder
@@ -54,6 +54,13 @@ def order_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments.order_lead_times(Sources.from_folder(spark, data_dir))
 
 
+def order_line_fulfilment(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN
+) -> DataFrame:
+    """Reconcile every live order line with the warehouse's shipments, to show the backlog."""
+    return fulfilment.line_fulfilment(Sources.from_folder(spark, data_dir), config)
+
+
 def lookback_sizing(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, longest: int = 40
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,8 @@ from loadbay.audits import queries as audits
 from loadbay.config import RunConfig
 from loadbay.exchange import queries as exchange
 from loadbay.exchange.exports import export_run
+from loadbay.exchange.remote import RemoteTable, with_remote_tables
+from loadbay.exchange.waves import store_upload
 from loadbay.functions.comparison import Comparison
 from loadbay.matching import queries as matching
 from loadbay.models import queries as models
@@ -24,6 +27,7 @@ from loadbay.plans import queries as plans
 from loadbay.registers import queries as registers
 from loadbay.session import build_session
 from loadbay.sources.catalog import Sources
+from loadbay.sources.jdbc import Connection, Slicing
 from loadbay.sources.stored import StoredTable
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -53,19 +57,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily(arguments: argparse.Namespace) -> None:
     """Stage and publish the eight tables of a run date."""
-    sources, config = _sources(arguments), _config(arguments)
+    config = _config(arguments)
+    sources = _sources(arguments, config)
     _show(daily.run_daily(sources, config, arguments.target, resume=arguments.resume))
 
 
 def _full_load(arguments: argparse.Namespace) -> None:
     """Stage the whole shipment history, to seed an empty CRM."""
-    sources, config = _sources(arguments), _config(arguments)
+    config = _config(arguments)
+    sources = _sources(arguments, replace(config, lookback_days=daily.WHOLE_HISTORY_DAYS))
     _show(daily.load_history(sources, config, arguments.target, resume=arguments.resume))
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
     """Stage every run date from --since to --run-date as it would have been on its day."""
-    sources, config = _sources(arguments), _config(arguments)
+    config = _config(arguments)
+    sources = _sources(arguments, config.covering(arguments.since, config.run_date))
     for run in daily.backfill(sources, config, arguments.target, arguments.since, config.run_date):
         _show(run)
 
@@ -77,13 +84,28 @@ def _export(arguments: argparse.Namespace) -> None:
         print(name, folder)
 
 
+def _waves(arguments: argparse.Namespace) -> None:
+    """Arrange the rows of a published run into upload waves, parents first, and a quarantine."""
+    run = daily.StagedRun(build_session(), arguments.staged, arguments.run_date)
+    counts = store_upload(run.tables(), arguments.target).groupBy("table_name", "status").count()
+    counts.orderBy("table_name", "status").show(100)
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    """List the folders of a run date that a retention job may remove."""
+    run = daily.StagedRun(build_session(), arguments.target, arguments.run_date)
+    for folder in run.unused_folders():
+        print(folder)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
-    job = STREAMS[arguments.job](_sources(arguments), _config(arguments), arguments.target)
+    config = _config(arguments)
+    job = STREAMS[arguments.job](_sources(arguments, config), config, arguments.target)
     arrivals = streaming.read_arrivals(
         job.sources.spark, arguments.inbox, job.arriving_table, arguments.files_per_batch
     )
-    job.start(arrivals, arguments.every).awaitTermination()
+    job.start(arrivals, arguments.every, arguments.compact_every).awaitTermination()
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -100,8 +122,24 @@ def _list(_: argparse.Namespace) -> None:
     print("\n".join(f"{name:27} {inspect.getdoc(query)}" for name, query in QUERIES.items()))
 
 
-def _sources(arguments: argparse.Namespace) -> Sources:
-    return Sources.from_folder(build_session(), arguments.source)
+def _sources(arguments: argparse.Namespace, config: RunConfig) -> Sources:
+    if arguments.database:
+        sources = Sources.from_database(build_session(), arguments.database)
+    else:
+        sources = Sources.from_folder(build_session(), arguments.source)
+    if not arguments.remote:
+        return sources
+    described = json.loads(arguments.remote.read_text("utf-8"))
+    tables = {
+        name: RemoteTable(
+            Connection(fields["url"], fields.get("options", {})),
+            fields.get("table", name),
+            Slicing(**fields["slicing"]) if "slicing" in fields else None,
+            fields.get("prefixes", {}),
+        )
+        for name, fields in described.items()
+    }
+    return with_remote_tables(sources, tables, config)
 
 
 def _config(arguments: argparse.Namespace) -> RunConfig:
@@ -122,13 +160,19 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--target", required=True, help="folder to write to")
     output.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
-    run = argparse.ArgumentParser(add_help=False, parents=[output])
-    run.add_argument("--source", required=True, help="folder with <table>.parquet for each source")
-    run.add_argument("--settings", type=Path, help="JSON file with fields of RunConfig")
-    run.add_argument("--lookback-days", type=int)
-    run.add_argument("--comparison", choices=[each.value for each in Comparison])
-    run.add_argument("--consistent-job-keys", action="store_true", default=None)
-    run.add_argument("--strict-widths", action="store_true", default=None)
+    settings = argparse.ArgumentParser(add_help=False, parents=[output])
+    settings.add_argument("--settings", type=Path, help="JSON file with fields of RunConfig")
+    settings.add_argument("--lookback-days", type=int)
+    settings.add_argument("--comparison", choices=[each.value for each in Comparison])
+    settings.add_argument("--consistent-job-keys", action="store_true", default=None)
+    settings.add_argument("--strict-widths", action="store_true", default=None)
+
+    folder_help = "folder with <table>.parquet for each source"
+    run = argparse.ArgumentParser(add_help=False, parents=[settings])
+    place = run.add_mutually_exclusive_group(required=True)
+    place.add_argument("--source", help=folder_help)
+    place.add_argument("--database", help="database in Spark's catalog that holds the sources")
+    run.add_argument("--remote", type=Path, help="JSON file with the sources to fetch over JDBC")
 
     parser = argparse.ArgumentParser("loadbay", description="Stage warehouse data for a CRM.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -144,14 +188,17 @@ def _parser() -> argparse.ArgumentParser:
         option("--resume", action="store_true", help="keep the tables that were finished before")
     option = add("backfill", _backfill, run)
     option("--since", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    option = add("export", _export, output)
-    option("--staged", required=True, help="the target folder of the daily run")
+    for option in (add("export", _export, output), add("waves", _waves, output)):
+        option("--staged", required=True, help="the target folder of the daily run")
+    add("unused", _unused, output)
     option = add("stream", _stream, run)
     option("job", choices=STREAMS)
     option("--inbox", required=True, help="folder in which the files arrive")
     option("--every", help="an interval such as '5 minutes'; by default, catch up and stop")
     option("--files-per-batch", type=int)
-    option = add("query", _query, run)
+    option("--compact-every", type=int, metavar="BATCHES", help="merge small folders this often")
+    option = add("query", _query, settings)
+    option("--source", required=True, help=folder_help)
     option("name", choices=QUERIES, metavar="name")
     add("list", _list)
     return parser

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.config import DEFAULT_RUN, RunConfig
 from loadbay.exchange.exports import export_csv, export_documents, order_batches, order_documents
+from loadbay.exchange.waves import store_upload
 from loadbay.plans.assets import asset_rows
+from loadbay.plans.daily import run_daily
 from loadbay.sources.catalog import Sources
 from loadbay.sources.delimited import read_csv
 from loadbay.sources.scratch import materialize, new_folder
@@ -39,3 +41,12 @@ def order_asset_batches(
     assets = materialize(asset_rows(Sources.from_folder(spark, data_dir), config))
     target = target or new_folder(spark, "order-batches")
     return export_documents(order_batches(assets, batch_size), assets, target)
+
+
+def crm_upload_plan(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, target: str | None = None
+) -> DataFrame:
+    """Stage the run, and arrange its records into upload waves or hold them back."""
+    target = target or new_folder(spark, "staging")
+    run = run_daily(Sources.from_folder(spark, data_dir), config, target)
+    return store_upload(run.tables(), f"{run.folder}/waves")

@@ -7,16 +7,33 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay import cli
 from loadbay.config import DEFAULT_RUN
 from loadbay.exchange import queries
 from loadbay.exchange.exports import order_batches
 from loadbay.exchange.imports import load_shipment_files
-from loadbay.exchange.remote import extract_shipments, remote_order_headers
+from loadbay.exchange.remote import (
+    RemoteTable,
+    extract_shipments,
+    remote_order_headers,
+    with_remote_tables,
+)
+from loadbay.plans.daily import StagedRun
+from loadbay.sources.catalog import Sources, SourceSchemaError
 from loadbay.sources.jdbc import Connection, Slicing, append_to_table, read_query
 from loadbay.sources.schemas import SOURCE_SCHEMAS
 from loadbay.sources.stored import StoredFiles
 from tests.physical_plans import plans_that_scale
-from tests.support import bag, by_key, deliverable_sql, line, lookup_row, run_sql, shipment
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    by_key,
+    deliverable_sql,
+    line,
+    lookup_row,
+    run_sql,
+    shipment,
+)
 
 ORDER = "order_warehouse_id"
 
@@ -93,7 +110,8 @@ def test_a_huge_order_is_cut_into_nearly_full_batches(spark):
     assert sum(sizes.values()) == 20_010 and len(sizes) < 2100
 
 
-def test_bad_records_are_quarantined_with_their_original_fields(spark, tmp_path, target):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_bad_records_are_quarantined_with_their_original_fields(spark, tmp_path, target, line_end):
     # Deliberately damaged records, made up for the test.
     records = [
         shipment(1, "2024-03-10 02:30:00.000001", serial_number='" a""\nb"', model='""'),
@@ -105,7 +123,7 @@ def test_bad_records_are_quarantined_with_their_original_fields(spark, tmp_path,
     names = SOURCE_SCHEMAS["shipments"].names
     fields = [["" if row.get(n) is None else str(row[n]) for n in names] for row in records]
     extract = tmp_path / "extract.csv"
-    extract.write_text("".join(",".join(each) + "\n" for each in [names, *fields]))
+    extract.write_bytes("".join(",".join(each) + line_end for each in [names, *fields]).encode())
 
     load = load_shipment_files(spark, str(extract), target)
     assert load.loaded.schema == SOURCE_SCHEMAS["shipments"]
@@ -165,3 +183,51 @@ def test_local_orders_join_remote_headers_exactly(sources_with, database_with):
     assert bag(joined, "so_number", "header_key", "customer_po", "source_system") == bag(
         [("7", 1, "", "1"), ("7", 2, None, "1"), ("a", None, None, "2")]
     )
+
+
+def test_only_the_lookback_leaves_the_source(sources_with, database_with):
+    times = [None, "2024-06-20", "2024-06-20 00:00:00.000001", "2024-06-30 23:59", "2024-07-01"]
+    fact = sources_with(shipments=[shipment(*row) for row in enumerate(times)])["shipments"]
+    remote = {"shipments": RemoteTable(database_with(dw_fact=fact), "dw_fact")}
+    for config, keys in ((DEFAULT_RUN, [2, 3, 4]), (DEFAULT_RUN.days_earlier(0), [2, 3])):
+        fetched = with_remote_tables(sources_with(), remote, config)["shipments"]
+        assert bag(fetched, "fs_shipments_key") == bag(zip(keys))
+
+
+def test_a_remote_table_must_have_its_columns(sources_with, database_with):
+    sources = sources_with()
+    connection = database_with(products=sources["equipment"].drop("dep_active_date"))
+    with pytest.raises(SourceSchemaError, match="products.dep_active_date is missing"):
+        with_remote_tables(sources, {"equipment": RemoteTable(connection, "products")})
+
+
+def test_a_daily_run_from_a_database_and_the_catalog_equals_one_from_files(
+    spark, messy_dir, database_with, tmp_path, target
+):
+    files = Sources.from_folder(spark, messy_dir)
+    billto, shipto = (
+        files["customer_sites"].join(files["shipments"], F.expr(f"dcb_site_key = {key}"), "semi")
+        for key in ("fs_customer_billto_key", "fs_customer_shipto_key")
+    )
+    # Values that only the other role's table must supply.
+    shipto = shipto.withColumn("dcb_phone", F.lit("not a bill-to phone"))
+    tables = {name: files[name] for name in SOURCE_SCHEMAS} | {
+        "customer_sites": billto,
+        "shipto_sites": shipto.toDF(*(name.replace("dcb_", "dcs_") for name in shipto.columns)),
+        "channels": files["channels"].drop("dc_region_products"),
+        "channel_regions": files["channels"].selectExpr(
+            "dc_key AS dr_dc_key", "explode(dc_region_products) AS dr_product_code"
+        ),
+    }
+    for name in ("live_headers", "live_lines"):
+        tables.pop(name).createOrReplaceGlobalTempView(name)
+    url = database_with(**tables).url
+    remote = {name: {"url": url} for name in tables}
+    remote["shipto_sites"]["prefixes"] = {"dcb_": "dcs_"}
+    remote["shipments"]["slicing"] = {"column": "fs_shipments_key", "slices": 2}
+    (tmp_path / "remote.json").write_text(json.dumps(remote))
+
+    places = ["--database", "global_temp", "--remote", str(tmp_path / "remote.json")]
+    cli.main(["daily", *places, "--target", target, "--run-date", "2024-06-30"])
+    for name, rows in StagedRun(spark, target, DEFAULT_RUN.run_date).tables().items():
+        assert_matches_sql(rows.drop("id"), messy_dir, deliverable_sql(name))

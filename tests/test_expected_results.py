@@ -8,7 +8,7 @@ from loadbay.cli import QUERIES
 from loadbay.examples import columns, filters, joins, tables
 from loadbay.expected import expected_sql
 from tests.physical_plans import plans_that_scale
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 # The SQL for these leaves out the id, whose order is free.
 NUMBERED = {
@@ -19,6 +19,7 @@ NUMBERED = {
 # These estimate, learn, deal rows out or span several runs, and have tests of their own.
 TESTED_ELSEWHERE = {
     *(name for name in QUERIES if name.startswith("approx_") or name.endswith("_model")),
+    "crm_upload_plan",
     "daily_run_folded",
     "initial_full_load",
     "missed_runs_backfill",
@@ -75,3 +76,11 @@ def test_query(running_checks, name, data):
 @pytest.mark.parametrize(("example", "sql"), EXAMPLES)
 def test_example(spark, messy_dir, example, sql):
     assert_matches_sql(example(spark, messy_dir), messy_dir, sql)
+    assert run_sql(messy_dir, sql)[1]
+
+
+def test_the_identity_example(spark, messy_dir):
+    numbered = tables.add_identity(spark, messy_dir)
+    assert_matches_sql(numbered.drop("id"), messy_dir, "SELECT DISTINCT * FROM history_lines")
+    ids = sorted(row.id for row in numbered.collect())
+    assert ids and ids == list(range(1, len(ids) + 1))
