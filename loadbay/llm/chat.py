@@ -49,7 +49,9 @@ def content_part(kind: str, **fields: ColumnOrName) -> Column:
     return F.struct(*(as_column(given[f]).cast(t).alias(f) for f, t in PART_FIELDS.items()))
 
 
-def _piece(kind: str, text: Column | None, tokens: Column | int, uri: Column | None = None) -> Column:
+def _piece(
+    kind: str, text: Column | None, tokens: Column | int, uri: Column | None = None
+) -> Column:
     """A stretch of the output. An attachment has no text until its placeholder is numbered."""
     return F.struct(
         F.lit(kind).alias("kind"),
@@ -90,7 +92,8 @@ class PartVisitor:
 
     def visit_image(self, part: Column) -> Column:
         """One token for each square patch that the image touches."""
-        across, down = (_at_least_one(part[side] / self.patch_pixels) for side in ("width", "height"))
+        across = _at_least_one(part["width"] / self.patch_pixels)
+        down = _at_least_one(part["height"] / self.patch_pixels)
         return _piece("image", None, across * down, part["uri"])
 
     def visit_audio(self, part: Column) -> Column:

@@ -8,7 +8,6 @@ patterns that end with it, and a word-by-word comparison confirms them.
 The patterns travel to the documents, so the corpus is read once and never shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,7 +21,6 @@ from loadbay.llm.words import (
     LOWER_CASE,
     Words,
     as_lists,
-    group_sums,
     of_texts,
     owners,
     pair_hashes,

@@ -1,7 +1,7 @@
 """Identifying languages, also several within one text.
 
 A word's script narrows the candidates to the languages that were seen to use it. Each candidate
-scores the word by its letter n-grams. The Viterbi algorithm then finds the best labelling of all the
+scores the word by its letter n-grams. The Viterbi algorithm then finds the best labelling of all
 words, at a penalty for every change of language, so a single odd word does not start a span.
 """
 
@@ -184,7 +184,8 @@ def best_spans(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
     unfinished = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
     # How far the best path that gives a word some language lies behind the best path to that word.
     behind = np.empty_like(scores)
-    previous, at = np.zeros((len(lengths), scores.shape[1]), scores.dtype), starts[longest_first] - 1
+    previous = np.zeros((len(lengths), scores.shape[1]), scores.dtype)
+    at = starts[longest_first] - 1
     for texts in unfinished.tolist():
         at = at[:texts] + 1
         previous = np.maximum(previous[:texts], -penalty) + scores.take(at, axis=0)

@@ -5,7 +5,7 @@
 Tokens are the words of a text, with A-Z lower-cased, and then one end mark, which is also the
 context of the first word. Both factors are smoothed by adding one to every count.
 
-Every word of the training texts is counted exactly. What is broadcast has a fixed size all the same:
+Every word of the training texts is counted exactly. Yet what is broadcast has a fixed size:
 
 * Classes are assigned to units. A frequent word is a unit of its own. The other words have too few
   neighbours to be placed singly, so those with the same ending move together, and an unknown word
@@ -98,7 +98,8 @@ class ClassModel:
         )
         fields = "n_tokens long, n_known long, log_counts double, log_steps double"
         common = settle(docs.mapInArrow(score, f"doc_id long, {fields}, rare array<string>"))
-        rare = join_on(common.select("doc_id", F.explode("rare").alias("word")), self.rare_words, "word")
+        listed = common.select("doc_id", F.explode("rare").alias("word"))
+        rare = join_on(listed, self.rare_words, "word")
         # Summed as integers, so that the score does not depend on the order of the rows.
         logs = F.sum((F.log10(F.col("n") + 1) * 1e10 + 0.5).cast("long").cast("decimal(18)"))
         rare = rare.groupBy("doc_id").agg(
@@ -155,8 +156,8 @@ def train_class_model(
     lexicon = Lexicon(common["word"].combine_chunks(), common["n"].to_numpy(), clustered_words)
     shared = Shared(docs.sparkSession, lexicon)
 
-    bigrams = texts.mapInArrow(partial(_count_steps, lexicon=shared), "first int, second int, n long")
-    bigrams = bigrams.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    steps = texts.mapInArrow(partial(_count_steps, lexicon=shared), "first int, second int, n long")
+    bigrams = steps.groupBy("first", "second").agg(F.sum("n").alias("n"))
     classes, pairs = exchange_clustering(bigrams, lexicon.n_units, n_classes, passes)
 
     # Each ending has room for one unknown word, and the end mark is counted like a word.
@@ -219,13 +220,14 @@ def _score_common_words(
         n_rare = group_sums(is_rare, words.counts)
         log_counts = group_sums(np.log10(counts + 1)[ids], words.counts) + np.log10(n_ends + 1)
         first, second = lexicon.get().steps(words, units[ids])
+        own_steps = log_steps[classes[first], classes[second]]
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_tokens": words.counts + 1,
                 "n_known": words.counts - n_rare + (n_ends > 0),
                 "log_counts": log_counts,
-                "log_steps": group_sums(log_steps[classes[first], classes[second]], words.counts + 1),
+                "log_steps": group_sums(own_steps, words.counts + 1),
                 "rare": as_lists(words.all.filter(is_rare), n_rare),
             }
         )

@@ -139,7 +139,7 @@ SSN = Recognizer(
 LOCAL_PHONE = Recognizer(
     "local_phone",
     hint="[-.][0-9]{4}",
-    pattern=r"(?<![0-9+])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9])",
+    pattern=r"(?<![\d+])(?<!\d[ .-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?!\d)",
     confirm=lambda match: _digits(match).rlike("^[2-9]..[2-9]"),
     score=0.3,
     supporting=PHONE.supporting,

@@ -52,7 +52,7 @@ class SegmentScheme:
         return self._below * shared >= self._above * united
 
     def exact_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' sets end to end, as numbers that only equal shingles share, and their sizes."""
+        """The sets end to end, as numbers that only equal shingles share, and their sizes."""
         words = Words(texts, LOWER_CASE)
         return self._sets(words, words.encode()[1] + 1, pair_ids)
 
@@ -104,7 +104,7 @@ class SegmentScheme:
         }
 
     def _bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bands that can hold a set's smaller partners: the set, how far down, and their top."""
+        """For each band that can hold a set's smaller partners: the set, how far down, its top."""
         own = np.searchsorted(_BAND_TOPS, sizes)
         lowest = np.searchsorted(_BAND_TOPS, -(-sizes * self._above // self._below))
         searched = np.where(sizes > 0, own - lowest + 1, 0)

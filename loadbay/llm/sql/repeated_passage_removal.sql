@@ -9,7 +9,8 @@ WITH words AS (
            ) AS passage
     FROM words
 ), counted AS (
-    SELECT doc_id, place, word, place + 34 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS again
+    SELECT doc_id, place, word,
+           place + 34 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS again
     FROM windows
 ), marked AS (
     SELECT doc_id, place, word,
@@ -19,7 +20,8 @@ WITH words AS (
     FROM counted
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents
 LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id

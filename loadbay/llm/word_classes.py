@@ -8,6 +8,7 @@ counts only if the likelihood does rise, and otherwise the next one moves fewer
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +46,14 @@ def exchange_clustering(
             F.first(F.when(~F.col("follows"), F.col("pairs")), True).alias("before"),
         )
     )
-    columns = [f"{side}.{f} AS {side}_{f}" for side in ("after", "before") for f in ("neighbour", "n")]
+    fields = product(("after", "before"), ("neighbour", "n"))
+    columns = [f"{side}.{field} AS {side}_{field}" for side, field in fields]
     contexts = settle(lists.selectExpr("word", *columns)).coalesce(n_words // _WORDS_PER_TASK + 1)
 
     def class_pairs(classes: np.ndarray) -> np.ndarray:
         count = partial(_count_class_pairs, classes=classes, n_classes=n_classes)
         successors = contexts.select("word", "after_neighbour", "after_n")
-        tables = [row.pairs for row in successors.mapInArrow(count, "pairs array<double>").collect()]
+        tables = successors.mapInArrow(count, "pairs array<double>").collect()
         return np.array(tables).reshape(-1, n_classes, n_classes).sum(axis=0)
 
     classes = np.arange(n_words) % n_classes

@@ -12,7 +12,15 @@ from loadbay.expected import expected_sql
 from tests.support import bag
 
 # Texts that are easy to get wrong: nothing, blanks, odd spaces, characters beyond 16 bits.
-ODD_TEXTS = [None, "", " \t\r\n ", "one", "É é\u00a0è\u2003x \x1c y", "😀 𝒜\x00b\x0b\x0cz", "a " * 90]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n ",
+    "one",
+    "É é\u00a0è\u2003x \x1c y",
+    "😀 𝒜\x00b\x0b\x0cz",
+    "a " * 90,
+]
 
 
 def table(spark, schema, rows, partitions=2):

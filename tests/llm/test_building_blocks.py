@@ -90,5 +90,5 @@ def test_repeats_are_found_within_and_across_loads_and_tasks(spark, monkeypatch)
         expected=840,
     )
     counts = Counter(word for text in texts for word in text.split())
-    expected = [(n, word) for n, text in enumerate(texts) for word in text.split() if counts[word] > 1]
+    expected = [(n, w) for n, text in enumerate(texts) for w in text.split() if counts[w] > 1]
     assert bag(found.select("doc_id", F.explode("word"))) == bag(expected)

@@ -78,7 +78,7 @@ def test_two_parts_cannot_form_a_control_string(spark):
 
 
 def test_ties_nulls_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, None, "a", "last"), (None, 1, "b", "x"), (None, 1, "a", "z"), (None, 1, "a", "z")]
+    rows = [(None, None, "a", "last"), (None, 1, "b", "x"), *[(None, 1, "a", "z")] * 2]
     turns = text_turns(spark, rows).withColumns({"section": F.lit("x"), "turns": F.lit(1)})
     (row,) = read_back(format_conversations(turns, turns_per_row=None)).collect()
     assert row.conv_id is None and [turn.content for turn in row.turns] == ["z", "z", "x", "last"]

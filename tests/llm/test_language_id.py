@@ -38,7 +38,8 @@ def identified(spark, profiles, texts):
 @pytest.mark.parametrize("penalty", [0.0, 1.5, 50.0])
 def test_viterbi_finds_the_best_of_all_paths(penalty):
     def worth(scores, path):
-        return scores[range(len(path)), path].sum() - penalty * sum(a != b for a, b in pairwise(path))
+        switches = sum(a != b for a, b in pairwise(path))
+        return scores[range(len(path)), path].sum() - penalty * switches
 
     lengths = np.array([5, 0, 1, 7, 3, 7, 0])
     scores = -3 * np.random.default_rng(1).random((lengths.sum(), 3))
@@ -72,8 +73,8 @@ def test_odd_and_long_texts(spark, profiles):
 
 
 def test_only_the_text_counts_and_every_row_stays(spark, profiles):
-    rows = [(None, speech("south", 9), "north", "own", "own")] * 2
-    docs = table(spark, "doc_id long, text string, lang string, labelled string, score string", rows)
+    rows = [(speech("south", 9), "north", "own", "own")] * 2
+    docs = table(spark, "text string, lang string, labelled string, score string", rows)
     assert bag(profiles.identify(docs), "lang_pred", "labelled") == bag([("south", "own")] * 2)
 
 

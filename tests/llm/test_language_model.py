@@ -15,7 +15,7 @@ from loadbay.llm.word_classes import _best_class, log_likelihood
 from tests.llm.support import ODD_TEXTS, by_id, documents, lower, prose, split, table
 
 END = " "
-PARTS_OF_SPEECH = ["the a some no".split(), "cat dog fox hen owl".split(), "ran sat ate hid".split()]
+PARTS_OF_SPEECH = list(map(str.split, ["the a some no", "cat dog fox hen owl", "ran sat ate hid"]))
 
 
 def tokens(text):
@@ -32,7 +32,8 @@ def units_of(model, words):
 
 
 def unigram_score(counts, text):
-    return sum(log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in tokens(text))
+    total = counts.total() + len(counts) + 1
+    return sum(log10((counts[token] + 1) / total) for token in tokens(text))
 
 
 TRAINING = [sentences(seed, 30) for seed in range(30)] + [prose(1, 200, 150)] * 2 + ODD_TEXTS[:-1]
@@ -94,7 +95,8 @@ def test_scores_agree_with_the_formula_for_broadcast_joined_and_unknown_words(sp
         row = scored[doc_id]
         assert row.n_tokens == len(tokens(text))
         assert row.n_known == sum(token in counts for token in tokens(text))
-        assert (row.score, row.unigram_score) == pytest.approx((expected, unigram_score(counts, text)))
+        assert row.score == pytest.approx(expected)
+        assert row.unigram_score == pytest.approx(unigram_score(counts, text))
         assert row.perplexity == pytest.approx(10 ** (-expected / row.n_tokens))
     assert scored[len(ODD_TEXTS)].score > scored[len(ODD_TEXTS) + 1].score + 3
 
@@ -113,10 +115,10 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(
     held_out = {d["doc_id"]: zlib.crc32(b"%d" % d["doc_id"]) % 7 == 2 for d in sample_documents}
     training = [d["text"] for d in sample_documents if not held_out[d["doc_id"]]]
     counts = Counter(token for text in training for token in tokens(text))
-    total = counts.total() + len(counts) + 1
     scored = by_id(class_model_scores(spark, small_dir))
     for doc in sample_documents:
         row, own = scored[doc["doc_id"]], tokens(doc["text"])
-        assert row[1:5] == (held_out[row.doc_id], len(own), sum(t in counts for t in own), counts.total())
-        assert row.base_score == pytest.approx(sum(log10((counts[t] + 1) / total) for t in own), 1e-9)
+        assert (row.held_out, row.train_tokens) == (held_out[row.doc_id], counts.total())
+        assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
+        assert row.base_score == pytest.approx(unigram_score(counts, doc["text"]), rel=1e-9)
     assert sum(row.score - row.base_score for row in scored.values() if row.held_out) > 0

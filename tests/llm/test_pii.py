@@ -51,7 +51,8 @@ def test_spans_agree_with_plain_patterns_on_tangled_texts(spark):
     texts = ["".join(chance.choices(pieces, k=12)) for _ in range(1500)] + ODD_TEXTS
     kinds = set()
     for text, spans in zip(texts, spans_by_text(spark, texts)):
-        assert [(s.kind, s.start, s.end) for s in spans if s.kind in PLAIN_RULES] == plain_spans(text)
+        places = [(span.kind, span.start, span.end) for span in spans if span.kind in PLAIN_RULES]
+        assert places == plain_spans(text)
         for span in spans:
             in_bytes = text.encode()[span.byte_start : span.byte_end]
             assert in_bytes.decode() == text[span.start : span.end]
@@ -82,7 +83,8 @@ def test_checksums_confirm_and_context_adjusts(spark):
 
 def test_long_runs_and_many_matches(spark):
     texts = ["1" * 300_000, "1 " * 200_000, "a" * 300_000 + " @", "+1" + " " * 300_000]
-    texts += ["a@b" + ".c" * 200_000, "0" * 500 + ".0.0.0 " + "9" * 500 + ".1.1.1", "é a@b.c " * 30_000]
+    texts += ["a@b" + ".c" * 200_000, "0" * 500 + ".0.0.0 " + "9" * 500 + ".1.1.1"]
+    texts += ["é a@b.c " * 30_000]
     found = spans_by_text(spark, texts)
     assert list(map(len, found)) == [0, 0, 0, 0, 1, 1, 30_000]
     assert (found[-1][-1].start, found[-1][-1].end) == (239_994, 239_999)

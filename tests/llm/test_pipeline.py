@@ -6,7 +6,7 @@ from loadbay.llm.queries import read_table
 from tests.llm.support import by_id, edited, prose, table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, position string"
-FOOTER = "All rights reserved"
+FOOTER, MAILBOX = "All rights reserved", "someone@example.org"
 # A made-up corpus in which each stage has something to do.
 TEXTS = {
     **{n: f"{prose(n, 60 + n)} {'x' * n}\n{FOOTER}" for n in range(1, 16)},
@@ -17,7 +17,7 @@ TEXTS = {
     31: prose(30, 300),
     32: edited(prose(30, 300), 1, 2),
     40: f"{prose(40, 70)} {prose(99, 12)}",
-    50: f"{prose(50, 80)} write to someone@example.org",
+    50: f"{prose(50, 80)} write to {MAILBOX}",
     60: prose(60, 100_000),
 }
 
@@ -51,7 +51,7 @@ def test_each_filter_drops_just_its_own_cases(stages):
 
 def test_texts_lose_boilerplate_and_personal_data_and_nothing_else(stages):
     for doc_id, row in by_id(stages["pii"]).items():
-        expected = TEXTS[doc_id].replace(f"\n{FOOTER}", "").replace("someone@example.org", "[EMAIL]")
+        expected = TEXTS[doc_id].replace(f"\n{FOOTER}", "").replace(MAILBOX, "[EMAIL]")
         assert (row.text, row.n_chars, row.position) == (expected, len(expected), "own")
 
 

@@ -13,7 +13,7 @@ HOSTS = st.lists(st.sampled_from(["a", "b", "ab", ""]), min_size=1, max_size=3).
 PATHS = st.text("/a.", max_size=4)
 LONG_PATH = "/en/" + "x/" * 100_000
 CASES = [
-    ("https://Shop.Example.NET/en/a?q=/de/#x", "shop.example.net", "/en/a", "example.net/en/", "allow"),
+    ("https://M.Example.NET/en/a?q=/de/#x", "m.example.net", "/en/a", "example.net/en/", "allow"),
     ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
     ("http://example.net/en", "example.net", "/en", "net/", "block"),
     ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
@@ -54,11 +54,13 @@ def test_ties_null_rules_and_the_default(spark):
     rules = table(spark, RULE_SCHEMA, [*rules, (None, "/", "allow")])
     pages = table(spark, "url string", zip(["x://a.org", "x://b.org/", "x:///"]))
     judged = judge_urls(pages, rules, default="block")
-    assert bag(judged, "rule", "verdict") == bag([("a.org", "allow"), ("b.org/", "block"), (None, "block")])
+    expected = [("a.org", "allow"), ("b.org/", "block"), (None, "block")]
+    assert bag(judged, "rule", "verdict") == bag(expected)
 
 
 def test_empty_tables(spark):
-    pages, rules = table(spark, "url string", [("x://a.net/",)]), table(spark, RULE_SCHEMA, URL_RULES)
+    pages = table(spark, "url string", [("x://a.net/",)])
+    rules = table(spark, RULE_SCHEMA, URL_RULES)
     assert judge_urls(pages.where("false"), rules).collect() == []
     assert bag(judge_urls(pages, rules.where("false")), "verdict") == bag([("allow",)])
 
