@@ -28,6 +28,15 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents with findings about them, of which no document has many.
+
+    Findings grow with the corpus, yet their files are so compact that Spark takes them for a tenth
+    of their size and would broadcast them. So this asks for a shuffle at every size.
+    """
+    return docs.join(findings.hint("merge"), "doc_id", how)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the table's own columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions import quoted
-from loadbay.llm.corpus import settle, unique_documents
+from loadbay.llm.corpus import join_by_id, settle, unique_documents
 from loadbay.llm.repeats import repeated_entries
 from loadbay.llm.segments import SegmentScheme
 from loadbay.llm.verification import components_of_candidates
@@ -48,7 +48,7 @@ def drop_near_duplicates(
     docs = unique_documents(docs)
     groups = _components(docs, SegmentScheme(shingle_words, threshold), tile_shingles)
     firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(*map(quoted, docs.columns))
+    return join_by_id(docs, firsts, "left_semi").select(*map(quoted, docs.columns))
 
 
 def _components(docs: DataFrame, scheme: SegmentScheme, tile_shingles: int) -> DataFrame:
@@ -89,9 +89,9 @@ def candidate_cells(docs: DataFrame, sets: DataFrame, scheme: SegmentScheme) ->
     roles = probes.withColumns({"probes": bit, "listed": F.lit(0)}).unionByName(
         found.withColumns({"probes": F.lit(0), "listed": bit})
     )
-    sized = roles.join(originals.select("doc_id", "n_shingles"), "doc_id")
     masks = (F.bit_or(name).alias(name) for name in ("probes", "listed"))
-    return sized.groupBy("cell", "doc_id", "n_shingles").agg(*masks)
+    members = roles.groupBy("cell", "doc_id").agg(*masks)
+    return settle(join_by_id(members, originals.select("doc_id", "n_shingles")))
 
 
 def _shared_postings(docs: DataFrame, originals: DataFrame, scheme: SegmentScheme) -> DataFrame:
@@ -101,7 +101,7 @@ def _shared_postings(docs: DataFrame, originals: DataFrame, scheme: SegmentSchem
     """
     columns = {"signature": "long", "bands_down": "byte", "segment": "int", "deletion": "boolean"}
     shared = repeated_entries(
-        docs.join(originals, "doc_id", "left_semi"),
+        join_by_id(docs, originals, "left_semi"),
         scheme.signatures,
         columns=columns,
         keys=["signature"],
@@ -143,8 +143,8 @@ def _cheapest_probes(postings: DataFrame, originals: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*search, "segment").orderBy("probe")
     dearest_first = Window.partitionBy(*search).orderBy(F.desc("cost"), F.desc("probe"), "segment")
     return (
-        postings.select(*search, "segment", "signature", "cell", F.inline(lookups))
-        .join(originals, "doc_id")
+        join_by_id(postings, originals)
+        .select(*search, "segment", "signature", "cell", *originals.columns[2:], F.inline(lookups))
         .where((F.col("probe") == 1) | (F.col("segment") < in_band("second_probes")))
         .withColumn("spare", in_band("spare_probes"))
         .withColumn("cost", F.sum("others").over(so_far))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.corpus import settle
+from loadbay.llm.corpus import join_by_id, settle
 from loadbay.llm.segments import SegmentScheme
 from loadbay.llm.words import group_sums, ranges, starts_of
 from loadbay.operators.components import connected_components
@@ -43,7 +43,8 @@ def components_of_candidates(
     n_tiles = F.least(F.ceil(F.sum(load) / tile_shingles), F.count("*"))
     cells = members.groupBy("cell").agg(n_tiles.alias("tiles"))
     members = settle(join_on(members, cells, "cell"))
-    candidates = members.select("doc_id").distinct()
+    texts = settle(join_by_id(docs, members, "left_semi"))
+    candidates = texts.select("doc_id")
 
     def links_within(tiled: DataFrame, total_load: int) -> DataFrame:
         bundles = max(4 * shuffle_partitions(docs.sparkSession), total_load // tile_shingles)
@@ -52,7 +53,7 @@ def components_of_candidates(
         return bundled.groupBy("bundle").applyInArrow(lambda rows: find(rows), "a long, b long")
 
     two_tiles = F.array_distinct(F.array(_tile("tiles", 0), _tile("tiles", 1)))
-    tiled = members.join(docs, "doc_id").withColumn("tile", F.explode(two_tiles))
+    tiled = join_by_id(texts, members).withColumn("tile", F.explode(two_tiles))
     unconnected = dict.fromkeys(["stray", "asks", "answers"], F.lit(True))
     total_load, most_tiles = members.agg(F.sum(load * F.size(two_tiles)), F.max("tiles")).first()
     tiled = tiled.withColumns({"component": F.col("doc_id"), **unconnected})
@@ -61,7 +62,7 @@ def components_of_candidates(
         return found
 
     found = settle(found)
-    placed = settle(members.where("tiles > 1").join(found, "doc_id"))
+    placed = settle(join_by_id(members.where("tiles > 1"), found))
     groups = placed.groupBy("cell", "component").agg(F.sum(load).alias("load"))
     split_cells = groups.groupBy("cell").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
@@ -72,7 +73,7 @@ def components_of_candidates(
     total_load = placed.agg(F.sum(load * F.size(_stray_meetings()))).first()[0]
     if not total_load:
         return found
-    tiled = placed.join(docs, "doc_id").select("*", F.inline(_stray_meetings()))
+    tiled = join_by_id(texts, placed).select("*", F.inline(_stray_meetings()))
     return _components(candidates, links_within(tiled, total_load).union(found))
 
 
