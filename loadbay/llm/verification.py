@@ -26,6 +26,9 @@ from loadbay.session import shuffle_partitions
 
 # A document fills a tile as if it had this many more shingles, which bounds the documents too.
 _SHINGLES_PER_ROW = 100
+# To tie a large cell together, small tiles do as well and spread better. It first gets up to this
+# many times its tiles, but no more than leave this many documents to meet in each.
+_FINER, _FEWEST_MEETING = 16, 32
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -41,7 +44,9 @@ def components_of_candidates(
     """
     load = F.col("n_shingles") + _SHINGLES_PER_ROW
     n_tiles = F.least(F.ceil(F.sum(load) / tile_shingles), F.count("*"))
-    cells = members.groupBy("cell").agg(n_tiles.alias("tiles"))
+    finer = F.least(_FINER * n_tiles, F.ceil(F.count("*") / _FEWEST_MEETING))
+    first_tiles = F.when(n_tiles > 1, F.greatest(n_tiles, finer)).otherwise(1)
+    cells = members.groupBy("cell").agg(n_tiles.alias("tiles"), first_tiles.alias("first_tiles"))
     members = settle(join_on(members, cells, "cell"))
     texts = settle(join_by_id(docs, members, "left_semi"))
     candidates = texts.select("doc_id")
@@ -52,7 +57,7 @@ def components_of_candidates(
         find = partial(_find_links, scheme)
         return bundled.groupBy("bundle").applyInArrow(lambda rows: find(rows), "a long, b long")
 
-    two_tiles = F.array_distinct(F.array(_tile("tiles", 0), _tile("tiles", 1)))
+    two_tiles = F.array_distinct(F.array(_tile("first_tiles", 0), _tile("first_tiles", 1)))
     tiled = join_by_id(texts, members).withColumn("tile", F.explode(two_tiles))
     unconnected = dict.fromkeys(["stray", "asks", "answers"], F.lit(True))
     total_load, most_tiles = members.agg(F.sum(load * F.size(two_tiles)), F.max("tiles")).first()
