@@ -1,7 +1,8 @@
 """Finding the entries whose key occurs more than once, when texts give an entry for most words.
 
 One shuffled row per entry would cost several times the size of the corpus. So a task sends its
-entries in parcels, one row of arrays per shard of the key space.
+entries in parcels, one row of arrays per shard of the key space. Those that repeat return in the
+same way, to shards of the documents.
 
 No key can overload a shard. Of the entries that share a key within one load of a task, only the
 first goes to the key's shard, weighted with their number. The others are already known to repeat,
@@ -13,9 +14,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from loadbay.llm.words import as_lists, dense_ids, pair_ids, text_blocks
+from loadbay.llm.words import as_lists, dense_ids, pair_hashes, pair_ids, text_blocks
 from loadbay.session import shuffle_partitions
 
 # A task holds about this many entries at a time, both when it sends and when it counts them.
@@ -40,9 +41,9 @@ def repeated_entries(
     expected: int,
     count: Counter = exact_counts,
 ) -> DataFrame:
-    """Rows of ``doc_id`` and parallel arrays, with the entries whose key is counted at least twice.
+    """The entries whose key is counted at least twice, in no particular order.
 
-    A document's entries are spread over several rows.
+    Each document that has some gets one row, of ``doc_id`` and parallel arrays.
 
     Args:
         docs: Rows with a unique ``doc_id`` and a ``text``.
@@ -53,7 +54,8 @@ def repeated_entries(
         expected: Roughly how many entries there are. It only sets the number of shards.
         count: Counts the keys of one shard, or estimates their counts from above.
     """
-    shards = max(shuffle_partitions(docs.sparkSession), -(-expected // _LOAD))
+    partitions = shuffle_partitions(docs.sparkSession)
+    shards = partitions * (expected // (partitions * _LOAD) + 1)
 
     def keys_of(entries: pa.RecordBatch) -> list[np.ndarray]:
         return [entries[name].to_numpy().view(np.uint64) for name in keys]
@@ -63,25 +65,40 @@ def repeated_entries(
         for load in _loads(block.select(["doc_id", *columns]) for block in blocks):
             yield _parcels(load, keys_of(load), shards)
 
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeats_among(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weighted = []
-        for load in _loads(map(_opened, batches)):
-            known = load["weight"].to_numpy() == 0
-            weighted.append(load.filter(~known))
-            yield _by_document(load.filter(known), returned)
-        if weighted:
-            entries = pa.concat_batches(weighted)
-            counts = count(keys_of(entries), entries["weight"].to_numpy())
-            yield _by_document(entries.filter(counts >= 2), returned)
-
-    def arrays(names: Iterable[str]) -> str:
-        return ", ".join(f"{name} array<{columns[name]}>" for name in names)
-
+        for entries in map(_opened, batches):
+            known = entries["weight"].to_numpy() == 0
+            weighted.append(entries.filter(~known))
+            yield entries.select(["doc_id", *returned]).filter(known)
+        entries = pa.concat_batches(weighted)
+        counts = count(keys_of(entries), entries["weight"].to_numpy())
+        yield entries.select(["doc_id", *returned]).filter(counts >= 2)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load in _loads(repeats_among(batches)):
+            spread = pair_hashes(load["doc_id"].to_numpy().view(np.uint64), np.uint64(1))
+            yield _gathered(load, "shard", _shard_of(spread, shards))
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = pa.concat_batches(list(map(_opened, batches)))
+        yield _gathered(entries.select(returned), "doc_id", entries["doc_id"].to_numpy())
+
+    def by_shard(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(partitions, "shard").groupBy("shard")
+
+    lists = {name: f"{name} array<{kind}>" for name, kind in columns.items()}
+    sent, kept = ", ".join(lists.values()), ", ".join(map(lists.get, returned))
     # The route of an entry depends on the order of the rows, which a repeated task must find again.
     parcels = docs.sortWithinPartitions("doc_id").mapInArrow(
-        send, f"shard long, doc_id array<long>, {arrays(columns)}, weight array<byte>"
+        send, f"shard int, doc_id array<long>, {sent}, weight array<byte>"
     )
-    return parcels.groupBy("shard").applyInArrow(receive, f"doc_id long, {arrays(returned)}")
+    answers = by_shard(parcels).applyInArrow(answer, f"shard int, doc_id array<long>, {kept}")
+    return by_shard(answers).applyInArrow(deliver, f"doc_id long, {kept}")
+
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> np.uint64(24)) % np.uint64(shards)).astype(np.int32)
 
 
 def _groups(keys: list[np.ndarray]) -> np.ndarray:
@@ -105,7 +122,7 @@ def _parcels(entries: pa.RecordBatch, keys: list[np.ndarray], shards: int) -> pa
     is_first = np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
     weights = np.zeros(len(entries), np.int8)
     weights[is_first] = np.minimum(np.bincount(groups), 2)
-    shard = (keys[0] >> np.uint64(24)).astype(np.int64) % shards
+    shard = _shard_of(keys[0], shards)
     known = np.flatnonzero(~is_first)
     shard[known] = (shard[0] + np.arange(len(known)) * shards // max(len(known), 1)) % shards
     return _gathered(entries.append_column("weight", pa.array(weights)), "shard", shard)
@@ -115,10 +132,6 @@ def _opened(parcels: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({name: parcels[name].flatten() for name in parcels.column_names[1:]})
 
 
-def _by_document(entries: pa.RecordBatch, names: Sequence[str]) -> pa.RecordBatch:
-    return _gathered(entries.select(names), "doc_id", entries["doc_id"].to_numpy())
-
-
 def _gathered(entries: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
     """One row for each distinct value, with the entries that have it as lists."""
     distinct, counts = np.unique(values, return_counts=True)

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.corpus import settle, unique_documents
+from loadbay.llm.corpus import join_by_id, settle, unique_documents
 from loadbay.llm.repeats import repeated_entries
 from loadbay.llm.words import (
     Words,
@@ -62,14 +62,14 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     suspects = settle(suspect_windows(docs, window_words))
     lengths = suspects.select(F.explode("length").alias("length"))
     repeated = repeated_entries(
-        docs.join(suspects, "doc_id"),
+        join_by_id(docs, suspects),
         partial(_fingerprints, width=window_words),
         columns={"high": "long", "low": "long", "start": "int"},
         keys=["high", "low"],
         returned=["start"],
         expected=lengths.agg(F.sum("length")).first()[0] or 0,
     )
-    return docs.join(_one_row_each(repeated), "doc_id", "left").mapInArrow(
+    return join_by_id(docs, repeated, "left").mapInArrow(
         partial(_cut, width=window_words), "doc_id long, text string, n_words long, n_removed long"
     )
 
@@ -81,7 +81,7 @@ def suspect_windows(docs: DataFrame, window_words: int) -> DataFrame:
         ``doc_id`` and two parallel arrays: ``length`` windows in a row from the word ``start`` on.
     """
     words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-    runs = repeated_entries(
+    return repeated_entries(
         docs,
         partial(_anchors, width=window_words),
         columns={"anchor": "long", "start": "int", "length": "int"},
@@ -90,7 +90,6 @@ def suspect_windows(docs: DataFrame, window_words: int) -> DataFrame:
         expected=2 * words // max(window_words - _ANCHOR_WORDS + 2, 2),
         count=count_min_estimates,
     )
-    return _one_row_each(runs)
 
 
 def count_min_estimates(keys: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
@@ -106,13 +105,6 @@ def count_min_estimates(keys: list[np.ndarray], weights: np.ndarray) -> np.ndarr
     return estimates
 
 
-def _one_row_each(entries: DataFrame) -> DataFrame:
-    """Join up each document's parallel arrays, which are never longer than its text."""
-    names = entries.columns[1:]
-    pieces = entries.groupBy("doc_id").agg(F.collect_list(F.struct(*names)).alias("pieces"))
-    return pieces.select("doc_id", *(F.flatten(f"pieces.{name}").alias(name) for name in names))
-
-
 def _anchors(block: pa.RecordBatch, width: int) -> dict:
     """One entry for each occurrence of an anchor, with the run of windows that it stands for."""
     words = Words(block["text"])
