@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions import quoted
-from loadbay.llm.corpus import settle, unique_documents
+from loadbay.llm.corpus import join_by_id, settle, unique_documents
 from loadbay.llm.words import WORD
 from loadbay.operators.joins import join_on
 
@@ -49,7 +49,7 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix: a document's columns each time that it is taken, ``epoch`` and ``position``."""
         takes = self.schedule.select("doc_id", "epoch", "position")
-        return self.docs.drop("epoch", "position").join(takes, "doc_id")
+        return join_by_id(self.docs.drop("epoch", "position"), takes)
 
 
 def mix_sources(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions import quoted
-from loadbay.llm.corpus import settle, unique_documents, unused_name
+from loadbay.llm.corpus import join_by_id, settle, unique_documents, unused_name
 from loadbay.llm.expressions import let
 from loadbay.llm.words import (
     Words,
@@ -82,7 +82,7 @@ def apply_quality_rules(
     docs = unique_documents(docs)
     removed = unused_name(docs, "removed_lines")
     kept = _verdicts(docs, host, limits).where("kept")
-    joined = docs.join(kept.select("doc_id", F.col("removed_lines").alias(removed)), "doc_id")
+    joined = join_by_id(docs, kept.select("doc_id", F.col("removed_lines").alias(removed)))
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
