@@ -16,7 +16,7 @@ from loadbay.functions import quoted
 from loadbay.llm.corpus import join_by_id, settle, unique_documents
 from loadbay.llm.repeats import repeated_entries
 from loadbay.llm.segments import SegmentScheme
-from loadbay.llm.verification import components_of_candidates
+from loadbay.llm.verification import Candidates
 from loadbay.llm.words import of_texts
 from loadbay.operators.joins import join_on, lookup, referenced_rows
 
@@ -44,18 +44,37 @@ def similarity_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = 250_000
 ) -> DataFrame:
-    """The document with the least id from each of ``similarity_components``, with all its columns."""
+    """The first document of each of ``similarity_components``, with all its columns."""
     docs = unique_documents(docs)
     groups = _components(docs, SegmentScheme(shingle_words, threshold), tile_shingles)
     firsts = groups.where("doc_id = component_id").select("doc_id")
     return join_by_id(docs, firsts, "left_semi").select(*map(quoted, docs.columns))
 
 
+def similar_texts(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = 250_000
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind ``similarity_components``, between texts instead of documents.
+
+    A group of near copies has about as many links as pairs, so ask for the components wherever they
+    are enough.
+
+    Returns:
+        The links, as ``a``, the greater id ``b`` and their ``similarity``, and each ``doc_id`` with
+        its ``original``: the least id with the same text, which stands for it in the links.
+    """
+    docs = unique_documents(docs.select("doc_id", F.col("text").cast("string")))
+    scheme = SegmentScheme(shingle_words, threshold)
+    sets = measure_sets(docs, scheme)
+    links = Candidates(candidate_cells(docs, sets, scheme), docs, scheme, tile_shingles).all_links()
+    return links, sets.select("doc_id", "original")
+
+
 def _components(docs: DataFrame, scheme: SegmentScheme, tile_shingles: int) -> DataFrame:
     docs = docs.select("doc_id", F.col("text").cast("string"))
     sets = measure_sets(docs, scheme)
     members = candidate_cells(docs, sets, scheme)
-    found = components_of_candidates(members, docs, scheme, tile_shingles)
+    found = Candidates(members, docs, scheme, tile_shingles).components()
     placed = lookup(sets, found, {"original": "doc_id"})
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     component = F.coalesce(own, "component", "original")
@@ -66,7 +85,7 @@ def measure_sets(docs: DataFrame, scheme: SegmentScheme) -> DataFrame:
     """Each document's set size and spare probes, and ``original``, the least id with its text."""
     fields = "n_shingles long, spare_probes array<long>, second_probes array<long>"
     measures = of_texts(scheme.measure, fields)
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    digest = F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b""))
     sets = docs.select("doc_id", digest.alias("digest"), measures.alias("set"))
     sets = settle(sets.select("doc_id", "digest", "set.*"))
     originals = sets.groupBy("digest").agg(F.min("doc_id").alias("original"))

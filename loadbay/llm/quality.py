@@ -78,7 +78,7 @@ def judge_quality(
 def apply_quality_rules(
     docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all columns, less their boilerplate lines."""
+    """The documents that ``judge_quality`` keeps, with all columns, less their boilerplate."""
     docs = unique_documents(docs)
     removed = unused_name(docs, "removed_lines")
     kept = _verdicts(docs, host, limits).where("kept")
@@ -88,7 +88,8 @@ def apply_quality_rules(
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    text = F.when(F.size(removed) > 0, let(F.split("text", "\n"), remaining)).otherwise(F.col("text"))
+    shortened = let(F.split("text", "\n"), remaining)
+    text = F.when(F.size(removed) > 0, shortened).otherwise(F.col("text"))
     return joined.withColumn("text", text).select(*map(quoted, docs.columns))
 
 
@@ -107,8 +108,9 @@ def _verdicts(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
     lines = measured.select("doc_id", "host", "content", F.inline("lines"))
     hosts = measured.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     shared = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
-    frequent = join_on(shared.where(F.col("documents") > limits.line_documents), hosts, "host")
-    frequent = frequent.where(100 * F.col("documents") > limits.line_percent * F.col("host_documents"))
+    holders = F.col("documents")
+    frequent = join_on(shared.where(holders > limits.line_documents), hosts, "host")
+    frequent = frequent.where(100 * holders > limits.line_percent * F.col("host_documents"))
     losses = (
         join_on(lines, settle(frequent.select("host", "line")), ["host", "line"], "left_semi")
         .groupBy("doc_id")

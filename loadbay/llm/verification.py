@@ -1,16 +1,16 @@
-"""From candidates to connected components, comparing shingles exactly and listing no pairs.
+"""Comparing candidates exactly, without ever listing the pairs of them.
 
 Candidates come in cells: documents that meet in some index lists. A cell is cut into tiles of
-bounded size. A task compares the candidates within a tile, passes over those that it has already
-connected, and returns just the links that connect something new.
+bounded size, and a task compares the candidates within a tile.
 
-In a cell of several tiles each document goes to two of them, which ties a large group of near
-copies together at linear cost. Only the strays, which this leaves outside the cell's largest
-component, are then compared with all other tiles. So no link that would join two components is lost.
+For connected components it passes over those that it has already connected, and returns just the
+links that connect something new. In a cell of several tiles each document goes to two of them,
+which ties a large group of near copies together at linear cost. Only the strays, which this leaves
+outside the cell's largest component, are then compared with all other tiles. So no link between two
+components is lost.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,54 +32,87 @@ _FINER, _FEWEST_MEETING = 16, 32
 _LINKS_PER_TASK = 1_000_000
 
 
-def components_of_candidates(
-    members: DataFrame, docs: DataFrame, scheme: SegmentScheme, tile_shingles: int
-) -> DataFrame:
-    """``doc_id`` and ``component``, the least id that true links lead to, for every candidate.
+class Candidates:
+    """The candidates of a join with their texts, which are fetched once.
 
     Args:
         members: One row per ``cell`` and ``doc_id``, with ``n_shingles`` and two bit masks of the
             cell's lists: those that it ``probes`` and those in which it is ``listed``.
         docs: ``doc_id`` and ``text``.
     """
-    load = F.col("n_shingles") + _SHINGLES_PER_ROW
-    n_tiles = F.least(F.ceil(F.sum(load) / tile_shingles), F.count("*"))
-    finer = F.least(_FINER * n_tiles, F.ceil(F.count("*") / _FEWEST_MEETING))
-    first_tiles = F.when(n_tiles > 1, F.greatest(n_tiles, finer)).otherwise(1)
-    cells = members.groupBy("cell").agg(n_tiles.alias("tiles"), first_tiles.alias("first_tiles"))
-    members = settle(join_on(members, cells, "cell"))
-    texts = settle(join_by_id(docs, members, "left_semi"))
-    candidates = texts.select("doc_id")
-
-    def links_within(tiled: DataFrame, total_load: int) -> DataFrame:
-        bundles = max(4 * shuffle_partitions(docs.sparkSession), total_load // tile_shingles)
-        bundled = tiled.withColumn("bundle", F.pmod(F.xxhash64("cell", "tile"), F.lit(bundles)))
-        find = partial(_find_links, scheme)
-        return bundled.groupBy("bundle").applyInArrow(lambda rows: find(rows), "a long, b long")
-
-    two_tiles = F.array_distinct(F.array(_tile("first_tiles", 0), _tile("first_tiles", 1)))
-    tiled = join_by_id(texts, members).withColumn("tile", F.explode(two_tiles))
-    unconnected = dict.fromkeys(["stray", "asks", "answers"], F.lit(True))
-    total_load, most_tiles = members.agg(F.sum(load * F.size(two_tiles)), F.max("tiles")).first()
-    tiled = tiled.withColumns({"component": F.col("doc_id"), **unconnected})
-    found = _components(candidates, links_within(tiled, total_load or 0))
-    if not most_tiles or most_tiles == 1:
-        return found
-
-    found = settle(found)
-    placed = settle(join_by_id(members.where("tiles > 1"), found))
-    groups = placed.groupBy("cell", "component").agg(F.sum(load).alias("load"))
-    split_cells = groups.groupBy("cell").agg(
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / tile_shingles).alias("stray_tiles"),
-    )
-    placed = join_on(placed, split_cells.where("stray_tiles > 0"), "cell")
-    placed = settle(placed.withColumn("stray", F.col("component") != F.col("largest")))
-    total_load = placed.agg(F.sum(load * F.size(_stray_meetings()))).first()[0]
-    if not total_load:
-        return found
-    tiled = join_by_id(texts, placed).select("*", F.inline(_stray_meetings()))
-    return _components(candidates, links_within(tiled, total_load).union(found))
+
+    def __init__(
+        self, members: DataFrame, docs: DataFrame, scheme: SegmentScheme, tile_shingles: int
+    ) -> None:
+        self._scheme, self._tile_shingles = scheme, tile_shingles
+        tiles = F.least(F.ceil(F.sum(_load()) / tile_shingles), F.count("*"))
+        finer = F.least(_FINER * tiles, F.ceil(F.count("*") / _FEWEST_MEETING))
+        first_tiles = F.when(tiles > 1, F.greatest(tiles, finer)).otherwise(1)
+        cells = members.groupBy("cell").agg(tiles.alias("tiles"), first_tiles.alias("first_tiles"))
+        self._members = settle(join_on(members, cells, "cell"))
+        self._texts = settle(join_by_id(docs, self._members, "left_semi"))
+
+    def all_links(self) -> DataFrame:
+        """``a``, the greater id ``b`` and their ``similarity``, for every similar pair."""
+        apart = {"component": F.col("doc_id"), "stray": F.lit(True), "stray_tiles": F.col("tiles")}
+        placed = self._members.withColumns(apart)
+        return self._links(placed, _stray_meetings(), only_new=False).distinct()
+
+    def components(self) -> DataFrame:
+        """``doc_id`` and ``component``, the least id that links lead to, for every candidate."""
+        nodes = self._texts.select("doc_id")
+        placed = self._members.withColumns({"component": F.col("doc_id"), "stray": F.lit(True)})
+        found = settle(_components(nodes, self._links(placed, _first_meetings(), only_new=True)))
+        placed = self._cells_with_strays(found)
+        if placed is None:
+            return found
+        links = self._links(placed, _stray_meetings(), only_new=True)
+        return _components(nodes, links.select("a", "b").union(found))
+
+    def _cells_with_strays(self, found: DataFrame) -> DataFrame | None:
+        """The members of the cells of several tiles that are not yet one component, if any."""
+        in_tiled_cells = self._members.where("tiles > 1")
+        if not in_tiled_cells.count():
+            return None
+        placed = settle(join_by_id(in_tiled_cells, found))
+        groups = placed.groupBy("cell", "component").agg(F.sum(_load()).alias("load"))
+        cells = groups.groupBy("cell").agg(
+            F.max(F.struct("load", "component"))["component"].alias("largest"),
+            F.ceil((F.sum("load") - F.max("load")) / self._tile_shingles).alias("stray_tiles"),
+        )
+        placed = join_on(placed, cells.where("stray_tiles > 0"), "cell")
+        placed = settle(placed.withColumn("stray", F.col("component") != F.col("largest")))
+        return placed if placed.count() else None
+
+    def _links(self, placed: DataFrame, meetings: Column, only_new: bool) -> DataFrame:
+        """Send each member's text to its ``meetings``. Small tiles are bundled to fill a task."""
+        scheme, spark = self._scheme, placed.sparkSession
+        total_load = placed.agg(F.sum(_load() * F.size(meetings))).first()[0] or 0
+        bundles = max(4 * shuffle_partitions(spark), total_load // self._tile_shingles)
+        return (
+            join_by_id(self._texts, placed)
+            .select("*", F.inline(meetings))
+            .withColumn("bundle", F.pmod(F.xxhash64("cell", "tile"), F.lit(bundles)))
+            .groupBy("bundle")
+            .applyInArrow(
+                lambda bundle: _find_links(scheme, bundle, only_new),
+                "a long, b long, similarity double",
+            )
+        )
+
+
+def _load() -> Column:
+    return F.col("n_shingles") + _SHINGLES_PER_ROW
+
+
+def _meeting(tile: Column, asks: bool, answers: bool) -> Column:
+    return F.struct(tile.alias("tile"), F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+
+
+def _first_meetings() -> Column:
+    """A document's two tiles, or its one, in which all documents meet each other."""
+    tiles = (_tile("first_tiles", seed) for seed in (0, 1))
+    return F.array_distinct(F.array(*(_meeting(tile, asks=True, answers=True) for tile in tiles)))
 
 
 def _tile(count: str, seed: int) -> Column:
@@ -90,8 +123,7 @@ def _stray_meetings() -> Column:
     """A document's places in the grid whose rows are tiles of strays and columns tiles of all."""
 
     def place(row: Column, column: Column, asks: bool) -> Column:
-        tile = (row * F.col("tiles") + column).alias("tile")
-        return F.struct(tile, F.lit(asks).alias("asks"), F.lit(not asks).alias("answers"))
+        return _meeting(row * F.col("tiles") + column, asks, answers=not asks)
 
     def each(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
@@ -101,8 +133,8 @@ def _stray_meetings() -> Column:
     return F.when(F.col("stray"), F.concat(answering, asking)).otherwise(answering)
 
 
-def _find_links(scheme: SegmentScheme, bundle: pa.Table) -> pa.Table:
-    """In each tile, compare the documents that ask with their candidates among those that answer."""
+def _find_links(scheme: SegmentScheme, bundle: pa.Table, only_new: bool) -> pa.Table:
+    """In each tile, compare those that ask with their candidates among those that answer."""
     bundle = bundle.sort_by([(name, "ascending") for name in ("cell", "tile", "doc_id")])
     cell, tile, doc_id, component, probes, listed, stray, asks, answers = (
         bundle[name].to_numpy()
@@ -114,7 +146,7 @@ def _find_links(scheme: SegmentScheme, bundle: pa.Table) -> pa.Table:
     held_by = np.full(shingles.max() + 1, -1)
     cuts = np.flatnonzero((cell[1:] != cell[:-1]) | (tile[1:] != tile[:-1])) + 1
 
-    links = []
+    links = [np.empty((4, 0), np.int64)]
     for rows in np.split(np.arange(len(bundle)), cuts):
         answering = rows[answers[rows]]
         for one in rows[asks[rows]]:
@@ -131,18 +163,20 @@ def _find_links(scheme: SegmentScheme, bundle: pa.Table) -> pa.Table:
             held_by[shingles[starts[one] : starts[one] + sizes[one]]] = one
             theirs = shingles[ranges(starts[others], sizes[others])]
             shared = group_sums(held_by[theirs] == one, sizes[others])
-            similar = others[scheme.are_similar(shared, sizes[others] + sizes[one] - shared)]
-            if len(similar):
-                joined, first = np.unique(component[similar], return_index=True)
-                links += [(doc_id[one], other) for other in doc_id[similar[first]]]
+            united = sizes[others] + sizes[one] - shared
+            similar = np.flatnonzero(scheme.are_similar(shared, united))
+            if only_new and len(similar):
+                joined, first = np.unique(component[others[similar]], return_index=True)
                 component[rows[np.isin(component[rows], joined)]] = component[one]
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+                similar = similar[first]
+            links.append(np.array([np.full_like(others, one), others, shared, united])[:, similar])
+    a, b, shared, united = np.concatenate(links, axis=1)
+    return pa.table({"a": doc_id[a], "b": doc_id[b], "similarity": shared / united})
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components. Each task first flattens its share of the links, which saves passes."""
-    links = settle(links)
+    links = settle(links.select("a", "b"))
     shares = links.coalesce(links.count() // _LINKS_PER_TASK + 1)
     return connected_components(nodes, shares.mapInArrow(_flatten, links.schema))
 

@@ -10,6 +10,7 @@ from loadbay.llm.jaccard_join import (
     candidate_cells,
     drop_near_duplicates,
     measure_sets,
+    similar_texts,
     similarity_components,
 )
 from loadbay.llm.queries import near_duplicate_groups
@@ -92,6 +93,19 @@ def test_groups_agree_with_comparing_all_pairs(spark, width, threshold, tile_shi
     assert bag(found) == brute_force(dict(enumerate(texts)), width, threshold)
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    texts = families()
+    sets = {texts.index(text): shingles(text, 3) for text in texts}
+    expected = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if is_link(sets[a], sets[b], 0.8)
+    ]
+    links, originals = similar_texts(documents(spark, texts), 3, 0.8, tile_shingles=5000)
+    assert bag(links) == bag(expected) and len(expected) > 1000
+    assert all(row.original == texts.index(texts[row.doc_id]) for row in originals.collect())
+
+
 def test_a_similarity_that_equals_the_threshold_links_and_long_texts_count_whole(spark):
     words, long = prose(1, 40, 10**9).split(), prose(2, 200_000, 10**9)
     texts = [" ".join(words[:20]), " ".join(words[:17]), " ".join(words[20:]), " ".join(words[24:])]
