@@ -15,7 +15,7 @@ from loadbay.functions.text import to_text
 from loadbay.operators.joins import referenced_rows
 from loadbay.plans.shipments import DIMENSION_OF, dimension, eligible_shipments, recent_shipments
 from loadbay.session import run_together
-from loadbay.sources.catalog import Sources
+from loadbay.sources.catalog import SHIPTO_SITES, Sources
 from loadbay.sources.scratch import materialize
 
 _LINE = "fs_order_info_key"
@@ -30,9 +30,6 @@ _ORDER_NUMBER_IN = {
 class Batch(Sources):
     """Sources whose shipments, order lines and order-system tables are cut down already."""
 
-    def __init__(self, whole: Sources, **tables: DataFrame) -> None:
-        vars(self).update(vars(whole.with_tables(**tables)))
-
 
 def cut_to_batch(sources: Sources, config: RunConfig, names: Collection[str]) -> Batch:
     """The sources for one plan over the eligible shipments, which also reads the tables named."""
@@ -44,7 +41,8 @@ def cut_to_batch(sources: Sources, config: RunConfig, names: Collection[str]) ->
     of_orders = {
         name: _of_orders(sources, name, lines, config) for name in names if name in _ORDER_NUMBER_IN
     }
-    return Batch(sources, shipments=shipments, order_info=lines, **of_orders)
+    tables = {"shipments": shipments, "order_info": lines, SHIPTO_SITES: sources[SHIPTO_SITES]}
+    return Batch(sources.spark, lambda name: sources[name], tables | of_orders)
 
 
 def extract_batch(sources: Sources, config: RunConfig) -> Batch:
@@ -66,7 +64,7 @@ def extract_batch(sources: Sources, config: RunConfig) -> Batch:
         return _merged([{DIMENSION_OF[reference][0]: rows}, *found])
 
     tables = _merged(run_together(spark, tables_behind, DIMENSION_OF))
-    return Batch(sources, shipments=shipments, **tables)
+    return Batch(spark, lambda name: sources[name], {"shipments": shipments, **tables})
 
 
 def _rows_used(sources: Sources, reference: str, shipments: DataFrame) -> DataFrame:

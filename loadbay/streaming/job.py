@@ -4,13 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.config import RunConfig
 from loadbay.functions.comparison import EXACT
 from loadbay.plans.shipments import SHIPMENT_KEY
-from loadbay.sources.catalog import Sources
+from loadbay.sources.catalog import Sources, check_columns
 from loadbay.sources.schemas import SOURCE_SCHEMAS
 from loadbay.sources.scratch import scratch_scope
 from loadbay.sources.stored import StoredTable
@@ -19,7 +20,15 @@ from loadbay.sources.stored import StoredTable
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``inbox``, as a stream of a source table."""
+    """The Parquet files that arrive anywhere below ``inbox``, as a stream of a source table.
+
+    If files are waiting already, one of them is checked for the table's declared columns.
+    """
+    try:
+        check_columns(table, spark.read.option("recursiveFileLookup", True).parquet(inbox))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")

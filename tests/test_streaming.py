@@ -10,7 +10,7 @@ import pytest
 from loadbay import cli, streaming
 from loadbay.config import DEFAULT_RUN
 from loadbay.expected import expected_sql
-from loadbay.sources.catalog import Sources
+from loadbay.sources.catalog import Sources, SourceSchemaError
 from loadbay.sources.schemas import SOURCE_SCHEMAS
 from tests.messy import messy_tables
 from tests.physical_plans import plans_that_scale
@@ -187,3 +187,21 @@ def test_the_command_line_lands_shipments_by_load_day(spark, empty_dir, tmp_path
     cli.main(["stream", "shipments", "--inbox", str(tmp_path / "inbox"), *run])
     days = {path.parent.name for path in Path(target, "table").rglob("*.parquet")}
     assert days == {"load_day=2024-06-25", "load_day=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_a_stream_merges_its_small_folders_only_when_asked(spark, sources_with, tmp_path, target):
+    for key in range(4):
+        write_rows(tmp_path / f"inbox/{key}.parquet", "shipments", [shipment(key), shipment(0)])
+    monitor = streaming.LoadMonitor(sources_with(), DEFAULT_RUN, target)
+    arrivals = streaming.read_arrivals(spark, f"{tmp_path}/inbox", "shipments", files_per_batch=1)
+    monitor.start(arrivals, compact_every=2).awaitTermination()
+    assert bag(monitor.read(), "shipment_count") == bag([(4,)])
+    for table in monitor.stored_tables():
+        assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+
+
+def test_an_inbox_may_be_empty_but_not_hold_other_columns(spark, tmp_path):
+    assert streaming.read_arrivals(spark, str(tmp_path), "shipments").isStreaming
+    write_rows(tmp_path / "lines.parquet", "order_info", [line(1, "7")])
+    with pytest.raises(SourceSchemaError, match="fs_shipments_key is missing"):
+        streaming.read_arrivals(spark, str(tmp_path), "shipments")
