@@ -9,6 +9,9 @@ an empty table into an empty one. The first stage drops null and blank texts and
 and keeps one of the rows that share an id. Each operator says what it does with such rows alone.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from loadbay.llm.jaccard_join import drop_near_duplicates
 from loadbay.llm.pii import redact_personal_data
 from loadbay.llm.quality import apply_quality_rules
 from loadbay.llm.queries import read_table, training_mix
+from loadbay.session import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +66,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training mix of a corpus as Parquet files, in order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder to write to")
+    arguments = parser.parse_args(argv)
+    mixed = run(build_session("corpus-pipeline"), arguments.corpus)
+    mixed.orderBy("position").write.parquet(arguments.target)
+
+
 def _with_true_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
