@@ -47,7 +47,10 @@ class Mixture:
         return self.sizes.join(taken, "doc_id", "left").fillna({"taken": 0})
 
     def documents(self) -> DataFrame:
-        """The mix: a document's columns each time that it is taken, ``epoch`` and ``position``."""
+        """The mix: a document's columns each time that it is taken, ``epoch`` and ``position``.
+
+        These two replace any columns of the same names.
+        """
         takes = self.schedule.select("doc_id", "epoch", "position")
         return join_by_id(self.docs.drop("epoch", "position"), takes)
 

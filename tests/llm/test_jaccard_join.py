@@ -6,6 +6,8 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from loadbay.llm import verification
+from loadbay.llm.corpus import settle
 from loadbay.llm.jaccard_join import (
     candidate_cells,
     drop_near_duplicates,
@@ -16,7 +18,7 @@ from loadbay.llm.jaccard_join import (
 from loadbay.llm.queries import near_duplicate_groups
 from loadbay.llm.segments import SegmentScheme
 from tests.llm.support import ODD_TEXTS, documents, edited, lower, prose, runs, split, table
-from tests.support import bag
+from tests.support import bag, settings
 
 
 def shingles(text, width):
@@ -93,6 +95,22 @@ def test_groups_agree_with_comparing_all_pairs(spark, width, threshold, tile_shi
     assert bag(found) == brute_force(dict(enumerate(texts)), width, threshold)
 
 
+def test_a_third_of_all_documents_as_near_copies_cost_no_pairs(spark, monkeypatch):
+    def counted(rows):
+        rows = settle(rows)
+        written.append(rows.count())
+        return rows
+
+    written, base = [], prose(0, 150)
+    texts = [edited(base, n, 1) if n % 3 == 0 else prose(n, 30) for n in range(6000)]
+    monkeypatch.setattr(verification, "settle", counted)
+    monkeypatch.setattr(verification, "_LINKS_PER_TASK", 1000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = similarity_components(documents(spark, texts), tile_shingles=20_000)
+    assert bag(found, "doc_id", "component_id") == bag((n, n if n % 3 else 0) for n in range(6000))
+    assert max(written) < 30 * 2000
+
+
 def test_no_link_between_different_texts_is_lost(spark):
     texts = families()
     sets = {texts.index(text): shingles(text, 3) for text in texts}

@@ -1,4 +1,7 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadbay.llm.corpus import settle
@@ -63,5 +66,26 @@ def test_the_mix_lays_the_cleaned_texts_end_to_end(stages):
     assert position > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("near_duplicates", [1, 2, 3, 5]),
+        ("decontamination", [1, 2, 3, 3, 4, None, 5]),
+        ("pii", [1, 2, 3, 3, 4, None, 5]),
+        ("mixing", [3, 4, 5]),
+    ],
+)
+def test_a_later_stage_takes_odd_rows_without_the_first(spark, tmp_path, name, ids):
+    texts = [(1, None), (2, ""), (3, "tie"), (3, "tie"), (4, "tie"), (None, "x"), (5, TEXTS[60])]
+    folder = write_corpus(spark, tmp_path, texts)
+    clashing = dict.fromkeys(["findings", "pii", "size", "component_id", "a.b"], F.lit("own"))
+    docs = read_table(spark, folder, "documents").withColumns(clashing)
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+    first_takes = [row for row in rows if not row.asDict().get("epoch")]
+    assert Counter(row.doc_id for row in first_takes) == Counter(ids)
+    assert all(row[:2] in texts and {row[extra] for extra in clashing} == {"own"} for row in rows)
+
+
 def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+    corpus_pipeline.main([write_corpus(spark, tmp_path, []), f"{tmp_path}/mix"])
+    assert spark.read.parquet(f"{tmp_path}/mix").collect() == []
