@@ -144,6 +144,12 @@ def resolve_reference(
     return resolved.withColumn(column, F.col("_parent")).drop("_parent")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _key_pairs(on: Keys) -> Mapping[str, str]:
     if isinstance(on, Mapping):
         return on

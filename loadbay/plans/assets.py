@@ -27,11 +27,11 @@ from loadbay.plans.shipments import (
     source_system,
 )
 from loadbay.plans.tags import history_tags, order_lines, preferred_tags
-from loadbay.sources.catalog import Sources
+from loadbay.sources.catalog import SHIPTO_SITES, Sources
 from loadbay.sources.scratch import materialize
 
 _LINE = {"fs_order_info_key": "order_info_key"}
-_EXTRACT_TABLES = ("customer_sites", "job_sites", "equipment", "lookups", "history_lines")
+_EXTRACT_TABLES = ("order_info", SHIPTO_SITES, "job_sites", "equipment", "history_lines")
 _MEASURES = ("fs_serial_number", "fs_model", "fs_quantity", "fs_fact_source")
 _SITE_KEYS = ("customer_billto_key", "customer_shipto_key")
 _FACT_KEYS = (
@@ -60,9 +60,9 @@ def extracted_assets(sources: Sources, config: RunConfig) -> DataFrame:
     """Each eligible shipment once per tag in the old system, before any reference is checked."""
     sources = cut_to_batch(sources, config, _EXTRACT_TABLES)
     shipments = eligible_shipments(sources, config)
-    lines = _as_staged(history_tags(order_lines(sources), sources, config))
+    lines = _as_staged(history_tags(order_lines(sources, shipments), sources, config))
     units = left_join_many(_units(shipments), materialize(lines), _LINE)
-    return _described(units, _jobs(dimension(sources, JOB, shipments), config), sources, config)
+    return _described(units, _jobs(dimension(sources, JOB), config), sources, config)
 
 
 def asset_rows(
@@ -89,7 +89,8 @@ def asset_rows(
     def resolve(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
         return resolve_reference(rows, column, parents, "warehouse_id", compare=compare)
 
-    lines = _as_staged(preferred_tags(order_lines(sources), sources, config))
+    lines = materialize(order_lines(sources, shipments))
+    lines = _as_staged(preferred_tags(lines, sources, config))
     if orders is not None:
         lines = resolve(lines, "order_warehouse_id", orders)
     jobs = _jobs(dimension(sources, JOB, shipments), config)
@@ -135,17 +136,15 @@ def _jobs(job_sites: DataFrame, config: RunConfig) -> DataFrame:
 
 def _described(units: DataFrame, jobs: DataFrame, sources: Sources, config: RunConfig) -> DataFrame:
     """Shipments that have their order line already, with all other dimensions, as asset rows."""
-    shipments = eligible_shipments(sources, config)
     product = attributes(
         sources,
         "fs_product_key",
-        used_by=shipments,
         equipment_key=to_text("fs_product_key"),
         equipment_description="dep_equipment_description",
         equipment_product_line="dep_equipment_product_line",
         equipment_product_family="dep_equipment_product_family",
     )
-    shipto = attributes(sources, "fs_customer_shipto_key", used_by=shipments, **_SHIPTO_FIELDS)
+    shipto = attributes(sources, "fs_customer_shipto_key", **_SHIPTO_FIELDS)
     # The lookups come last: they need no shuffle, and a configuration code can be very long.
     decoders = (ship_dates, sales_reps, sales_offices, code_strings)
     lookups = [decoder(sources, config.comparison) for decoder in decoders]

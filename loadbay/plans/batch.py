@@ -1,9 +1,11 @@
 """Cutting the sources down to what a run's shipments refer to.
 
-A run stages days, while its sources hold years. So the shipments and their order lines are written
-first, which tells Spark how few they are. Every large table is then semi-joined to them before it
-is grouped or joined in any other way: it is scanned, but only the batch's rows are shuffled. No
-broadcast is forced, and a batch too large for one takes an ordinary join.
+A run stages days, while its sources hold years. So its shipments are written first, which tells
+Spark how few they are. Every other table is then semi-joined to them, or to their order lines,
+before it is grouped or joined in any other way: it is scanned once, and only the batch's rows are
+shuffled. No broadcast is forced, and a batch too large for one takes an ordinary join.
+
+None of this changes a result.
 """
 
 from collections.abc import Collection
@@ -12,71 +14,64 @@ from pyspark.sql import DataFrame
 
 from loadbay.config import RunConfig
 from loadbay.functions.text import to_text
-from loadbay.operators.joins import referenced_rows
-from loadbay.plans.shipments import DIMENSION_OF, dimension, eligible_shipments, recent_shipments
+from loadbay.operators.joins import fits_broadcast, referenced_rows
+from loadbay.plans.shipments import DIMENSION_OF, dimension, recent_shipments
 from loadbay.session import run_together
-from loadbay.sources.catalog import SHIPTO_SITES, Sources
+from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import materialize
 
-_LINE = "fs_order_info_key"
+_REFERENCE_TO = {table: reference for reference, (table, _) in DIMENSION_OF.items()}
 # The column of each order-system table that holds the order number.
 _ORDER_NUMBER_IN = {
     "live_headers": "soh_order_number",
     "history_headers": "soh_sales_order_number",
     "history_lines": "sol_sales_order_number",
 }
+# For each table that grows with the history, the table whose rows say which of its own are needed.
+_REFERRER_OF = {
+    **dict.fromkeys(_REFERENCE_TO, "shipments"),
+    **dict.fromkeys(_ORDER_NUMBER_IN, "order_info"),
+    "live_lines": "live_headers",
+}
 
 
 class Batch(Sources):
-    """Sources whose shipments, order lines and order-system tables are cut down already."""
+    """Sources that are cut down already."""
+
 
+def cut_to_batch(
+    sources: Sources, config: RunConfig, names: Collection[str] = tuple(_REFERRER_OF)
+) -> Sources:
+    """The sources with the fact cut to the lookback, and the tables named to the rows it needs.
 
-def cut_to_batch(sources: Sources, config: RunConfig, names: Collection[str]) -> Batch:
-    """The sources for one plan over the eligible shipments, which also reads the tables named."""
+    Sources of which Spark could broadcast every table, the fact included, cost less to use whole
+    than to cut, and are returned as they are.
+    """
     if isinstance(sources, Batch):
         return sources
-    sources.check(["shipments", "order_info", *names])
-    shipments = materialize(eligible_shipments(sources, config))
-    lines = _rows_used(sources, _LINE, shipments)
-    of_orders = {
-        name: _of_orders(sources, name, lines, config) for name in names if name in _ORDER_NUMBER_IN
-    }
-    tables = {"shipments": shipments, "order_info": lines, SHIPTO_SITES: sources[SHIPTO_SITES]}
-    return Batch(sources.spark, lambda name: sources[name], tables | of_orders)
-
-
-def extract_batch(sources: Sources, config: RunConfig) -> Batch:
-    """The sources for many plans over the lookback. Each large table is read once, here."""
-    spark, shipments = sources.spark, materialize(recent_shipments(sources, config))
-
-    def order_system_table(name: str, lines: DataFrame) -> dict[str, DataFrame]:
-        rows = materialize(_of_orders(sources, name, lines, config))
-        if name != "live_headers":
-            return {name: rows}
-        header = {"sol_source_header_id": "soh_source_header_id"}
-        live_lines = referenced_rows(sources["live_lines"], rows, header)
-        return {name: rows, "live_lines": materialize(live_lines)}
-
-    def tables_behind(reference: str) -> dict[str, DataFrame]:
-        rows = _rows_used(sources, reference, shipments)
-        behind = _ORDER_NUMBER_IN if reference == _LINE else ()
-        found = run_together(spark, lambda name: order_system_table(name, rows), behind)
-        return _merged([{DIMENSION_OF[reference][0]: rows}, *found])
+    sources.check(["shipments", "lookups", *names])
+    if all(fits_broadcast(sources[name]) for name in ("shipments", *names)):
+        return sources
+    tables = {"shipments": materialize(recent_shipments(sources, config))}
 
-    tables = _merged(run_together(spark, tables_behind, DIMENSION_OF))
-    return Batch(spark, lambda name: sources[name], {"shipments": shipments, **tables})
+    def cut_below(referrer: str) -> None:
+        def cut(name: str) -> None:
+            tables[name] = materialize(_rows_needed(sources, name, tables[referrer], config))
+            cut_below(name)
 
+        run_together(sources.spark, cut, [name for name in names if _REFERRER_OF[name] == referrer])
 
-def _rows_used(sources: Sources, reference: str, shipments: DataFrame) -> DataFrame:
-    _, key = DIMENSION_OF[reference]
-    return materialize(dimension(sources, reference, shipments).withColumnRenamed(reference, key))
+    cut_below("shipments")
+    return Batch(sources.spark, lambda name: sources[name], tables)
 
 
-def _of_orders(sources: Sources, name: str, lines: DataFrame, config: RunConfig) -> DataFrame:
+def _rows_needed(sources: Sources, name: str, referrer: DataFrame, config: RunConfig) -> DataFrame:
+    if reference := _REFERENCE_TO.get(name):
+        _, key = DIMENSION_OF[reference]
+        return dimension(sources, reference, referrer).withColumnRenamed(reference, key)
+    if name == "live_lines":
+        header = {"sol_source_header_id": "soh_source_header_id"}
+        return referenced_rows(sources[name], referrer, header)
     numbered = sources[name].withColumn("so_number", to_text(_ORDER_NUMBER_IN[name]))
-    on = {"so_number": "doi_sales_order_number"}
-    return referenced_rows(numbered, lines, on, compare=config.comparison).drop("so_number")
-
-
-def _merged(tables: list[dict[str, DataFrame]]) -> dict[str, DataFrame]:
-    return {name: rows for some in tables for name, rows in some.items()}
+    order = {"so_number": "doi_sales_order_number"}
+    return referenced_rows(numbered, referrer, order, compare=config.comparison).drop("so_number")

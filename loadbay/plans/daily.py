@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadbay.config import RunConfig
 from loadbay.functions.dates import day_literal
 from loadbay.operators.tables import project
-from loadbay.plans.batch import extract_batch
+from loadbay.plans.batch import cut_to_batch
 from loadbay.plans.deliverables import (
     DELIVERABLES,
     SHIPMENT_DELIVERABLES,
@@ -116,7 +116,7 @@ def run_daily(
         approve: A check of each table; if it raises, the run stops with that table unfinished.
     """
     sources.check()
-    extract, extracting = cache(partial(extract_batch, sources, config)), Lock()
+    extract, extracting = cache(partial(cut_to_batch, sources, config)), Lock()
 
     def sources_of(name: str) -> Sources:
         if name not in SHIPMENT_DELIVERABLES:
@@ -150,7 +150,7 @@ def backfill(
     The warehouse is read once for the whole range; each date then works on that extract.
     """
     sources.check(_SHIPMENT_SOURCES)
-    extract = extract_batch(sources, config.covering(first, last))
+    extract = cut_to_batch(sources, config.covering(first, last))
 
     def run_on(run_date: date) -> StagedRun:
         run = StagedRun(sources.spark, target, run_date)

@@ -29,9 +29,9 @@ from loadbay.plans.shipments import (
     sales_offices,
     source_system,
 )
-from loadbay.sources.catalog import Sources
-from loadbay.sources.scratch import materialize
+from loadbay.sources.catalog import SHIPTO_SITES, Sources
 
+_LINE_TABLES = ("order_info", "customer_sites", "job_sites")
 _POSTAL = ("address_line1", "address_line2", "city", "state_province_code", "postal_code")
 _PARTIES = (
     *(f"owner_{part}" for part in ("name", "phone", "contact", *_POSTAL)),
@@ -110,13 +110,13 @@ def extracted_orders(sources: Sources, config: RunConfig) -> DataFrame:
 
     A site or a job that is no longer current gives nulls.
     """
-    shipto, shipments = "fs_customer_shipto_key", materialize(eligible_shipments(sources, config))
-    sources = sources.with_tables(shipments=shipments)
-    shipto_sites = current_rows(dimension(sources, shipto, shipments), "dcb_current_row")
+    sources = cut_to_batch(sources, config, (*_LINE_TABLES, SHIPTO_SITES))
+    shipto = "fs_customer_shipto_key"
+    shipto_sites = current_rows(dimension(sources, shipto), "dcb_current_row")
     parties = [
-        _site_keys(current_sites(sources, shipments), BILLTO, "billto"),
+        _site_keys(current_sites(sources), BILLTO, "billto"),
         _site_keys(shipto_sites, shipto, "shipto"),
-        _job_parties(current_jobs(sources, shipments)),
+        _job_parties(current_jobs(sources)),
     ]
     lines = _shipped_lines(sources, config, parties).select(*_EXTRACT_COLUMNS)
     return _blank_placeholders(distinct_rows(lines, config.comparison), config)
@@ -145,7 +145,7 @@ def linked_lines(
     shipments = eligible_shipments(sources, config)
     stored = {"billto_cust_warehouse_id": accounts, "billto_addr_warehouse_id": addresses}
     stored = {column: parents for column, parents in stored.items() if parents is not None}
-    sites = _site_keys(current_sites(sources, shipments), BILLTO, "billto")
+    sites = _site_keys(current_sites(sources, shipments if stored else None), BILLTO, "billto")
     for column, parents in stored.items():
         sites = resolve(sites, column, parents)
 
@@ -193,8 +193,7 @@ def order_keys(sources: Sources, config: RunConfig) -> DataFrame:
 
 def order_batch(sources: Sources, config: RunConfig) -> Sources:
     """The sources of the staged orders, cut down to the run's."""
-    tables = ("customer_sites", "job_sites", "lookups", "live_headers", "history_headers")
-    return cut_to_batch(sources, config, tables)
+    return cut_to_batch(sources, config, (*_LINE_TABLES, "live_headers", "history_headers"))
 
 
 def shipped_order_numbers(sources: Sources, config: RunConfig) -> DataFrame:
