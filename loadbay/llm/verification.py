@@ -24,8 +24,8 @@ from loadbay.operators.components import connected_components
 from loadbay.operators.joins import join_on
 from loadbay.session import shuffle_partitions
 
-# A document fills a tile as if it had this many more shingles, which bounds the documents too.
-_SHINGLES_PER_ROW = 100
+# However short its texts, a tile is full with this many documents.
+_MOST_MEETING = 400
 # To tie a large cell together, small tiles do as well and spread better. It first gets up to this
 # many times its tiles, but no more than leave this many documents to meet in each.
 _FINER, _FEWEST_MEETING = 16, 32
@@ -45,7 +45,8 @@ class Candidates:
         self, members: DataFrame, docs: DataFrame, scheme: SegmentScheme, tile_shingles: int
     ) -> None:
         self._scheme, self._tile_shingles = scheme, tile_shingles
-        tiles = F.least(F.ceil(F.sum(_load()) / tile_shingles), F.count("*"))
+        self._load = F.col("n_shingles") + tile_shingles // _MOST_MEETING
+        tiles = F.least(F.ceil(F.sum(self._load) / tile_shingles), F.count("*"))
         finer = F.least(_FINER * tiles, F.ceil(F.count("*") / _FEWEST_MEETING))
         first_tiles = F.when(tiles > 1, F.greatest(tiles, finer)).otherwise(1)
         cells = members.groupBy("cell").agg(tiles.alias("tiles"), first_tiles.alias("first_tiles"))
@@ -75,7 +76,7 @@ class Candidates:
         if not in_tiled_cells.count():
             return None
         placed = settle(join_by_id(in_tiled_cells, found))
-        groups = placed.groupBy("cell", "component").agg(F.sum(_load()).alias("load"))
+        groups = placed.groupBy("cell", "component").agg(F.sum(self._load).alias("load"))
         cells = groups.groupBy("cell").agg(
             F.max(F.struct("load", "component"))["component"].alias("largest"),
             F.ceil((F.sum("load") - F.max("load")) / self._tile_shingles).alias("stray_tiles"),
@@ -87,7 +88,7 @@ class Candidates:
     def _links(self, placed: DataFrame, meetings: Column, only_new: bool) -> DataFrame:
         """Send each member's text to its ``meetings``. Small tiles are bundled to fill a task."""
         scheme, spark = self._scheme, placed.sparkSession
-        total_load = placed.agg(F.sum(_load() * F.size(meetings))).first()[0] or 0
+        total_load = placed.agg(F.sum(self._load * F.size(meetings))).first()[0] or 0
         bundles = max(4 * shuffle_partitions(spark), total_load // self._tile_shingles)
         return (
             join_by_id(self._texts, placed)
@@ -101,10 +102,6 @@ class Candidates:
         )
 
 
-def _load() -> Column:
-    return F.col("n_shingles") + _SHINGLES_PER_ROW
-
-
 def _meeting(tile: Column, asks: bool, answers: bool) -> Column:
     return F.struct(tile.alias("tile"), F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
 
