@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions import quoted
-from loadbay.sources.scratch import materialize
+from loadbay.sources.scratch import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -60,6 +61,13 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle what ``build`` returns, and then remove the steps that it settled on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(settle, build())
+
+
 class Shared:
     """A broadcast object of bounded size, which a task unpacks when it first needs it."""
 

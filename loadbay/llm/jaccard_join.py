@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions import quoted
-from loadbay.llm.corpus import join_by_id, settle, unique_documents
+from loadbay.llm.corpus import join_by_id, settle, settle_alone, unique_documents
 from loadbay.llm.repeats import repeated_entries
 from loadbay.llm.segments import SegmentScheme
 from loadbay.llm.verification import Candidates
@@ -71,14 +71,18 @@ def similar_texts(
 
 
 def _components(docs: DataFrame, scheme: SegmentScheme, tile_shingles: int) -> DataFrame:
-    docs = docs.select("doc_id", F.col("text").cast("string"))
-    sets = measure_sets(docs, scheme)
-    members = candidate_cells(docs, sets, scheme)
-    found = Candidates(members, docs, scheme, tile_shingles).components()
-    placed = lookup(sets, found, {"original": "doc_id"})
-    own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-    component = F.coalesce(own, "component", "original")
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"))
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+
+    def build() -> DataFrame:
+        sets = measure_sets(texts, scheme)
+        members = candidate_cells(texts, sets, scheme)
+        found = Candidates(members, texts, scheme, tile_shingles).components()
+        placed = lookup(sets, found, {"original": "doc_id"})
+        own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+        component = F.coalesce(own, "component", "original")
+        return placed.select("doc_id", "n_shingles", component.alias("component_id"))
+
+    return settle_alone(docs.sparkSession, build)
 
 
 def measure_sets(docs: DataFrame, scheme: SegmentScheme) -> DataFrame:
