@@ -41,16 +41,20 @@ class Lexicon:
         self.end_unit = self.n_single + (1 << _ENDING_BITS)
         self.n_units = self.end_unit + 1
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the commonest words, or one past them, and its unit."""
-        ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+    def counts_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's count, or 0 if it is not among the commonest."""
+        return np.append(self.counts, 0)[pc.index_in(words, self.words).fill_null(-1).to_numpy()]
+
+    def units_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's unit."""
+        own = pc.index_in(words, self.words[: self.n_single]).fill_null(-1).to_numpy()
         _, offsets, data = words.cast(pa.large_binary()).buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
         data, ending = np.frombuffer(data, np.uint8), np.ones(len(words), np.uint64)
         for back in range(1, _ENDING_BYTES + 1):
             ending = pair_hashes(ending, data[np.maximum(bounds[1:] - back, bounds[:-1])])
         by_ending = self.n_single + (ending >> np.uint64(64 - _ENDING_BITS)).astype(np.int64)
-        return ranks, np.where(ranks < self.n_single, ranks, by_ending)
+        return np.where(own >= 0, own, by_ending)
 
     def steps(self, words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given each word's unit: the unit before each token, end marks included, and its own."""
@@ -191,7 +195,7 @@ def _count_steps(batches: Iterator[pa.RecordBatch], lexicon: Shared) -> Iterator
     for block in text_blocks(batches, _BLOCK_BYTES):
         words = Words(block["text"], LOWER_CASE)
         distinct, ids = words.encode()
-        first, second = lexicon.get().steps(words, lexicon.get().look_up(distinct)[1][ids])
+        first, second = lexicon.get().steps(words, lexicon.get().units_of(distinct)[ids])
         steps, counts = np.unique(first << 32 | second, return_counts=True)
         first, second = (half.astype(np.int32) for half in np.divmod(steps, 1 << 32))
         yield pa.record_batch({"first": first, "second": second, "n": counts})
@@ -199,7 +203,7 @@ def _count_steps(batches: Iterator[pa.RecordBatch], lexicon: Shared) -> Iterator
 
 def _size_units(batches: Iterator[pa.RecordBatch], lexicon: Shared) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, units = lexicon.get().look_up(batch["word"])
+        units = lexicon.get().units_of(batch["word"])
         yield pa.record_batch({"unit": units, "size": batch["n"].to_numpy() + 1})
 
 
@@ -214,8 +218,7 @@ def _score_common_words(
     for block in text_blocks(batches, _BLOCK_BYTES):
         words = Words(block["text"], LOWER_CASE)
         distinct, ids = words.encode()
-        ranks, units = lexicon.get().look_up(distinct)
-        counts = np.append(lexicon.get().counts, 0)[ranks]
+        counts, units = lexicon.get().counts_of(distinct), lexicon.get().units_of(distinct)
         is_rare = (counts == 0)[ids]
         n_rare = group_sums(is_rare, words.counts)
         log_counts = group_sums(np.log10(counts + 1)[ids], words.counts) + np.log10(n_ends + 1)

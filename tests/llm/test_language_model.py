@@ -28,7 +28,7 @@ def sentences(seed, count):
 
 
 def units_of(model, words):
-    return model.lexicon.look_up(pa.array(words, pa.string()))[1].tolist()
+    return model.lexicon.units_of(pa.array(words, pa.string())).tolist()
 
 
 def unigram_score(counts, text):
