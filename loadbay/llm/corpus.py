@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from loadbay.functions import quoted
 from loadbay.sources.scratch import materialize, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap and again in Python, so the default of 64 MB costs much.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -53,12 +57,14 @@ def settle(rows: DataFrame) -> DataFrame:
     several steps would need the disk space of all its steps together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

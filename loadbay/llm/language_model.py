@@ -29,7 +29,7 @@ from loadbay.llm.words import LOWER_CASE, Words, as_lists, group_sums, pair_hash
 from loadbay.operators.joins import join_on
 
 _ENDING_BYTES, _ENDING_BITS = 3, 10
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 class Lexicon:

@@ -20,7 +20,7 @@ from loadbay.llm.words import as_lists, dense_ids, pair_hashes, pair_ids, text_b
 from loadbay.session import shuffle_partitions
 
 # A task holds about this many entries at a time, both when it sends and when it counts them.
-_LOAD = 1 << 20
+_LOAD = 1 << 19
 
 Counter = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 # The translation that lower-cases A-Z and nothing else.
 LOWER_CASE = bytes(range(256)).lower()
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
@@ -75,6 +75,8 @@ def text_blocks(
     for batch in batches:
         for rows in _block_slices(batch["text"], block_bytes):
             yield batch[rows]
+    # A Python worker outlives its task, and would keep this memory while it waits for the next.
+    pa.default_memory_pool().release_unused()
 
 
 def of_texts(
@@ -92,8 +94,8 @@ def of_texts(
 
 
 def _block_slices(texts: pa.Array, block_bytes: int) -> list[slice]:
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
+    starts = starts_of(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(starts // block_bytes)) + 1
     return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(texts)]) if a < b]
 
 
