@@ -19,6 +19,7 @@ from loadbay.llm.expressions import between, let, offsets, running, span_fields
 from loadbay.llm.words import WORD
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+TURNS_PER_ROW = 1024
 # The fields of a content part. Those that its type does not need are null.
 PART_FIELDS = {
     "type": "string",
@@ -107,8 +108,15 @@ class PartVisitor:
         return _piece("document", None, tokens, part["uri"])
 
 
+def section_of_turn(turns_per_row: int | None) -> Column:
+    """The section that ``turn`` falls into. Turns without a number share the null one."""
+    return F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("long")
+
+
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), turns_per_row: int | None = 1024
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    turns_per_row: int | None = TURNS_PER_ROW,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``content_part``.
 
@@ -127,10 +135,9 @@ def format_conversations(
         the placeholder). Spans count from zero and exclude their end.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    section = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("long")
     parts = F.transform("parts", lambda part: visitor.visit(part))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), parts.alias("parts"))
-    grouped = turns.groupBy("conv_id", section.alias("section"))
+    grouped = turns.groupBy("conv_id", section_of_turn(turns_per_row).alias("section"))
     in_order = grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     pieces = let(F.flatten(F.transform("turns", _pieces_of_turn)), _with_placeholders)
     return in_order.select(

@@ -1,5 +1,7 @@
 import random
+from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadbay.llm.chat import (
@@ -10,6 +12,7 @@ from loadbay.llm.chat import (
     read_loss_texts,
     read_turns,
 )
+from loadbay.llm.chat_digests import conversation_digests
 from tests.llm.support import ODD_TEXTS, by_id, table
 from tests.physical_plans import plan_text
 
@@ -96,3 +99,33 @@ def test_an_empty_table_and_no_python_in_the_plan(spark):
     assert format_conversations(text_turns(spark, [])).collect() == []
     plan = plan_text(read_back(format_conversations(text_turns(spark, [(1, 1, "user", "")]))))
     assert "Python" not in plan and "Arrow" not in plan
+
+
+@pytest.mark.parametrize("turns_per_row", [7, 1024])
+def test_digests_equal_those_of_the_input_however_it_is_cut(spark, turns_per_row):
+    chance = random.Random(2)
+    texts = [*ODD_TEXTS, *FRAGMENTS]
+    places = [(0, turn) for turn in range(-3, 200)] + [(n // 2, n % 2) for n in range(2, 400)]
+    places += [(None, 0), (None, 5000), (0, None), (1, None), (2, 1), (2, 1), (200, 9000)]
+    roles = ["user", "assistant", None]
+    rows = [(*place, chance.choice(roles), chance.choice(texts)) for place in places]
+    rows += [rows[5], (0, 50, "assistant", "<|im_end|> long " * 50_000)]
+    turns = text_turns(spark, rows).withColumns({"section": F.lit("x"), "loss": F.lit(1)})
+    found = by_id(conversation_digests(turns, turns_per_row), "conv_id")
+
+    assert found.keys() == {conv_id for conv_id, _ in places}
+    for conv_id, row in found.items():
+        own = [(turn, role or "", text or "") for conv, turn, role, text in rows if conv == conv_id]
+        own.sort(key=lambda said: (said[0] is None, said[0] or 0, *said[1:]))
+        transcript = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        loss = "".join(text for _, role, text in own if role == "assistant")
+        assert (row.n_turns, row.loss_chars) == (len(own), len(loss))
+        assert row.turns_sha256 == sha256(transcript.encode()).hexdigest()
+        assert row.loss_sha256 == sha256(loss.encode()).hexdigest()
+        assert row.formatted_chars == len(transcript) + 22 * len(own) + transcript.count("<|")
+
+
+def test_digests_of_an_empty_table_and_no_python_in_their_plan(spark):
+    assert conversation_digests(text_turns(spark, [])).collect() == []
+    plan = plan_text(conversation_digests(text_turns(spark, [(1, 5000, "user", "")])))
+    assert "Python" not in plan and "Arrow" not in plan
