@@ -1,12 +1,12 @@
 """Finding the entries whose key occurs more than once, when texts give an entry for most words.
 
-One shuffled row per entry would cost several times the size of the corpus. So a task sends its
-entries in parcels, one row of arrays per shard of the key space. Those that repeat return in the
-same way, to shards of the documents.
+Entries travel in ``parcels`` to shards of the key space, where they are counted. Those that repeat
+return in the same way, to shards of the documents.
 
 No key can overload a shard. Of the entries that share a key within one load of a task, only the
 first goes to the key's shard, weighted with their number. The others are already known to repeat,
-and pass with weight zero through shards chosen evenly.
+and pass with weight zero through shards chosen evenly. And however many loads bring a key, its
+shard keeps a single entry for it from one count to the next.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -14,13 +14,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from loadbay.llm.words import as_lists, dense_ids, pair_hashes, pair_ids, text_blocks
+from loadbay.llm.parcels import Routes, gathered, loads, opened
+from loadbay.llm.words import dense_ids, pair_hashes, pair_ids, text_blocks
 from loadbay.session import shuffle_partitions
 
-# A task holds about this many entries at a time, both when it sends and when it counts them.
-_LOAD = 1 << 19
+# Tasks send weights of at most 2. This one marks an entry that a shard keeps after returning it.
+_RETURNED = 3
 
 Counter = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
 
@@ -54,87 +55,78 @@ def repeated_entries(
         expected: Roughly how many entries there are. It only sets the number of shards.
         count: Counts the keys of one shard, or estimates their counts from above.
     """
-    partitions = shuffle_partitions(docs.sparkSession)
-    shards = partitions * (expected // (partitions * _LOAD) + 1)
-
-    def keys_of(entries: pa.RecordBatch) -> list[np.ndarray]:
-        return [entries[name].to_numpy().view(np.uint64) for name in keys]
+    routes = Routes(expected, shuffle_partitions(docs.sparkSession))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (pa.record_batch(entries_of(block)) for block in text_blocks(batches))
-        for load in _loads(block.select(["doc_id", *columns]) for block in blocks):
-            yield _parcels(load, keys_of(load), shards)
-
-    def repeats_among(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighted = []
-        for entries in map(_opened, batches):
-            known = entries["weight"].to_numpy() == 0
-            weighted.append(entries.filter(~known))
-            yield entries.select(["doc_id", *returned]).filter(known)
-        entries = pa.concat_batches(weighted)
-        counts = count(keys_of(entries), entries["weight"].to_numpy())
-        yield entries.select(["doc_id", *returned]).filter(counts >= 2)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for load in _loads(repeats_among(batches)):
-            spread = pair_hashes(load["doc_id"].to_numpy().view(np.uint64), np.uint64(1))
-            yield _gathered(load, "shard", _shard_of(spread, shards))
+        for load in loads(block.select(["doc_id", *columns]) for block in blocks):
+            yield _weighted_parcels(load, keys, routes)
 
-    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = pa.concat_batches(list(map(_opened, batches)))
-        yield _gathered(entries.select(returned), "doc_id", entries["doc_id"].to_numpy())
+    def answer(
+        shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        repeats = _repeats_among(map(opened, batches), keys, count)
+        for load in loads(entries.select(["doc_id", *returned]) for entries in repeats):
+            yield routes.parcels(load, _home_shards(load, routes), shard[0].as_py())
 
-    def by_shard(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(partitions, "shard").groupBy("shard")
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = pa.concat_batches(list(map(opened, batches)))
+        yield gathered(entries.select(returned), "doc_id", entries["doc_id"].to_numpy())
 
     lists = {name: f"{name} array<{kind}>" for name, kind in columns.items()}
-    sent, kept = ", ".join(lists.values()), ", ".join(map(lists.get, returned))
+    kept = ", ".join(map(lists.get, returned))
+    outward = ", ".join(["doc_id array<long>", *lists.values(), "weight array<byte>"])
+    homeward = f"doc_id array<long>, {kept}"
     # The route of an entry depends on the order of the rows, which a repeated task must find again.
-    parcels = docs.sortWithinPartitions("doc_id").mapInArrow(
-        send, f"shard int, doc_id array<long>, {sent}, weight array<byte>"
-    )
-    answers = by_shard(parcels).applyInArrow(answer, f"shard int, doc_id array<long>, {kept}")
-    return by_shard(answers).applyInArrow(deliver, f"doc_id long, {kept}")
+    parcels = docs.sortWithinPartitions("doc_id").mapInArrow(send, routes.schema(outward))
+    answers = routes.delivered(parcels, outward).applyInArrow(answer, routes.schema(homeward))
+    return routes.delivered(answers, homeward).applyInArrow(deliver, f"doc_id long, {kept}")
 
 
-def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(24)) % np.uint64(shards)).astype(np.int32)
+def _weighted_parcels(load: pa.RecordBatch, keys: Sequence[str], routes: Routes) -> pa.RecordBatch:
+    hashes = _keys_of(load, keys)
+    groups = _groups(hashes)
+    is_first = _is_first(groups)
+    weights = np.zeros(len(load), np.int8)
+    weights[is_first] = np.minimum(np.bincount(groups), 2)
+    shard, lane = routes.shard_of(hashes[0]), int(_home_shards(load[:1], routes)[0])
+    known = np.flatnonzero(~is_first)
+    evenly = np.arange(len(known)) * routes.shards // max(len(known), 1)
+    shard[known] = (lane + evenly) % routes.shards
+    return routes.parcels(load.append_column("weight", pa.array(weights)), shard, lane)
 
 
-def _groups(keys: list[np.ndarray]) -> np.ndarray:
-    return reduce(pair_ids, map(dense_ids, keys))
+def _repeats_among(
+    arrivals: Iterable[pa.RecordBatch], keys: Sequence[str], count: Counter
+) -> Iterator[pa.RecordBatch]:
+    """The entries of one shard that repeat. Only a shard with hot keys is counted in parts."""
+    held: list[pa.RecordBatch] = []
+    for entries in loads(arrivals, multiple=2):
+        known = entries["weight"].to_numpy() == 0
+        yield entries.filter(known)
+        entries = pa.concat_batches([*held, entries.filter(~known)])
+        weights = entries["weight"].to_numpy()
+        repeats = count(_keys_of(entries, keys), weights) >= 2
+        yield entries.filter(repeats & (weights != _RETURNED))
+        held = [entries.filter(~repeats), _one_per_key(entries.filter(repeats), keys)]
 
 
-def _loads(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for block in blocks:
-        waiting.append(block)
-        size += len(block)
-        if size >= _LOAD:
-            load, waiting, size = pa.concat_batches(waiting), [], 0
-            yield load
-    if size:
-        yield pa.concat_batches(waiting)
+def _one_per_key(repeats: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    firsts = repeats.filter(_is_first(_groups(_keys_of(repeats, keys)))).drop_columns("weight")
+    return firsts.append_column("weight", pa.array(np.full(len(firsts), _RETURNED, np.int8)))
 
 
-def _parcels(entries: pa.RecordBatch, keys: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    groups = _groups(keys)
-    is_first = np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
-    weights = np.zeros(len(entries), np.int8)
-    weights[is_first] = np.minimum(np.bincount(groups), 2)
-    shard = _shard_of(keys[0], shards)
-    known = np.flatnonzero(~is_first)
-    shard[known] = (shard[0] + np.arange(len(known)) * shards // max(len(known), 1)) % shards
-    return _gathered(entries.append_column("weight", pa.array(weights)), "shard", shard)
+def _home_shards(entries: pa.RecordBatch, routes: Routes) -> np.ndarray:
+    return routes.shard_of(pair_hashes(entries["doc_id"].to_numpy().view(np.uint64), np.uint64(1)))
+
 
+def _keys_of(entries: pa.RecordBatch, keys: Sequence[str]) -> list[np.ndarray]:
+    return [entries[name].to_numpy().view(np.uint64) for name in keys]
 
-def _opened(parcels: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch({name: parcels[name].flatten() for name in parcels.column_names[1:]})
+
+def _groups(keys: list[np.ndarray]) -> np.ndarray:
+    return reduce(pair_ids, map(dense_ids, keys))
 
 
-def _gathered(entries: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
-    """One row for each distinct value, with the entries that have it as lists."""
-    distinct, counts = np.unique(values, return_counts=True)
-    entries = entries.take(np.argsort(values, kind="stable"))
-    lists = {column: as_lists(entries[column], counts) for column in entries.column_names}
-    return pa.record_batch({name: distinct, **lists})
+def _is_first(groups: np.ndarray) -> np.ndarray:
+    return np.diff(np.maximum.accumulate(groups), prepend=-1) > 0

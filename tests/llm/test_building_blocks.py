@@ -4,15 +4,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadbay.llm import repeats
+from loadbay.llm import parcels, repeats
 from loadbay.llm.corpus import unique_documents
 from loadbay.llm.expressions import running
 from loadbay.llm.words import LOWER_CASE, Words, pair_hashes, pair_ids, slide, text_blocks
 from tests.llm.support import documents, lower, runs, split, table
+from tests.physical_plans import plan_text
 from tests.support import bag
 
 TEXTS = st.lists(st.none() | st.text("aAé😀 \t\n\x0b\x1c\u00a0", max_size=30), max_size=8)
@@ -66,19 +68,46 @@ def test_a_document_is_one_row_per_id(spark):
 def test_a_hot_key_is_spread_over_all_shards():
     keys = pair_hashes(np.arange(9000, dtype=np.uint64), np.uint64(1))
     keys[::3] = keys[0]
-    parcels = repeats._parcels(pa.record_batch({"doc_id": np.arange(9000)}), [keys], shards=30)
-    sizes = parcels["doc_id"].value_lengths().to_numpy()
+    load = pa.record_batch({"doc_id": np.arange(9000), "key": keys})
+    sent = repeats._weighted_parcels(load, ["key"], parcels.Routes(9000, partitions=30))
+    sizes = sent["doc_id"].value_lengths().to_numpy()
     assert sizes.sum() == 9000 and sizes.max() < 1.3 * sizes.mean()
 
 
-def test_repeats_are_found_within_and_across_loads_and_tasks(spark, monkeypatch):
+def test_a_shard_does_not_pile_up_a_key_that_every_load_brings(monkeypatch):
+    def count(keys, weights):
+        counted.append(len(weights))
+        return repeats.exact_counts(keys, weights)
+
+    monkeypatch.setattr(parcels, "_LOAD", 50)
+    counted, keys = [], np.array([1, 2, *[7] * 5000, 3, 1])
+    weights = np.ones(len(keys), np.int8)
+    entries = pa.record_batch({"doc_id": np.arange(len(keys)), "key": keys, "weight": weights})
+    arrivals = (entries[start : start + 10] for start in range(0, len(keys), 10))
+    found = pa.concat_batches(list(repeats._repeats_among(arrivals, ["key"], count)))
+    assert sorted(found["doc_id"].to_pylist()) == [0, *range(2, 5002), 5003]
+    assert max(counted) <= 103
+
+
+@pytest.mark.parametrize("expected", [10**6, 8 * 10**9, 10**10, 2 * 10**13, 10**15])
+def test_parcels_stay_well_filled_however_large_the_corpus(expected):
+    routes, numbers = parcels.Routes(expected, partitions=200), np.arange(parcels._LOAD)
+    shard = routes.shard_of(pair_hashes(numbers.view(np.uint64), np.uint64(1)))
+    sent = routes.parcels(pa.record_batch({"doc_id": numbers}), shard, lane=12345)
+    sizes = sent["doc_id"].value_lengths().to_numpy()
+    assert sizes.sum() == len(numbers) and sizes.mean() >= 32
+
+
+@pytest.mark.parametrize("fan_out, hops", [(24, 1), (5, 2), (3, 3)])
+def test_repeats_are_found_within_and_across_loads_and_tasks(spark, monkeypatch, fan_out, hops):
     def one_per_word(block):
         words = Words(block["text"])
         text, _ = words.windows(1)
         key = words.hashes()[0].view(np.int64)
         return {"doc_id": block["doc_id"].take(text), "key": key, "word": words.all}
 
-    monkeypatch.setattr(repeats, "_LOAD", 50)
+    monkeypatch.setattr(parcels, "_LOAD", 50)
+    monkeypatch.setattr(parcels, "_FAN_OUT", fan_out)
     chance = random.Random(2)
     texts = [" ".join(str(chance.randrange(900)) for _ in range(20)) + " hot" for _ in range(40)]
     found = repeats.repeated_entries(
@@ -92,3 +121,4 @@ def test_repeats_are_found_within_and_across_loads_and_tasks(spark, monkeypatch)
     counts = Counter(word for text in texts for word in text.split())
     expected = [(n, w) for n, text in enumerate(texts) for w in text.split() if counts[w] > 1]
     assert bag(found.select("doc_id", F.explode("word"))) == bag(expected)
+    assert plan_text(found).count("FlatMapGroupsInArrow") == 2 * hops
