@@ -88,10 +88,11 @@ class Sources:
         return self._opened[name]
 
 
-def check_columns(name: str, table: DataFrame) -> DataFrame:
+def check_columns(name: str, table: DataFrame, file: str | None = None) -> DataFrame:
     """The table, if it has the columns declared for that source; else ``SourceSchemaError``."""
     if problems := schema_problems(DECLARED[name], table.schema):
-        raise SourceSchemaError("; ".join(f"{name}.{problem}" for problem in problems))
+        listed = "; ".join(f"{name}.{problem}" for problem in problems)
+        raise SourceSchemaError(f"{file}: {listed}" if file else listed)
     return table
 
 

@@ -5,9 +5,7 @@ backslash is an ordinary character. Null is an empty field and '' is an empty qu
 may end with CRLF or LF, and line breaks inside quotes are kept as they are.
 """
 
-import re
 from collections import defaultdict
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadbay.session import run_together
-from loadbay.sources.files import first_bytes
+from loadbay.sources.files import exact_path, first_bytes
 
 # Spark's defaults would escape with a backslash, trim values and cut times to milliseconds.
 _DIALECT = {
@@ -33,7 +31,6 @@ _DIALECT = {
 _ROWS_PER_FILE = 250_000
 _UNSPLIT = "unsplit_record"
 _HEADER_BYTES = 1 << 16
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _ROWS_PER_FILE) -> None:
@@ -83,7 +80,7 @@ def _read(spark: SparkSession, folder: str, schema: StructType, **options: objec
     files = read([folder], "\n").inputFiles()
     paths_by_end = defaultdict(list)
     for uri, line_end in zip(files, run_together(spark, line_end_of, files)):
-        paths_by_end[line_end].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
+        paths_by_end[line_end].append(exact_path(uri))
     if len(paths_by_end) < 2:
         return read([folder], next(iter(paths_by_end), "\n"))
     some, others = (read(paths, line_end) for line_end, paths in paths_by_end.items())

@@ -1,6 +1,7 @@
 """Folders and small JSON records on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Record = dict[str, Any]
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as it names it."""
@@ -25,6 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def exact_path(uri: str) -> str:
+    """The path by which a reader finds just the file that Spark lists as ``uri``."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
+
+
 def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
     """The beginning of a file as Spark lists it, unpacked if its name says that it is packed."""
     file_system, location = locate(spark, unquote(uri))

@@ -4,37 +4,39 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.config import RunConfig
 from loadbay.functions.comparison import EXACT
+from loadbay.operators.tables import append_rows
 from loadbay.plans.shipments import SHIPMENT_KEY
+from loadbay.session import run_together
 from loadbay.sources.catalog import Sources, check_columns
+from loadbay.sources.files import exact_path
 from loadbay.sources.schemas import SOURCE_SCHEMAS
-from loadbay.sources.scratch import scratch_scope
+from loadbay.sources.scratch import materialize, scratch_scope
 from loadbay.sources.stored import StoredTable
 
+_NEW_FILE = "new_file"
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive anywhere below ``inbox``, as a stream of a source table.
 
-    If files are waiting already, one of them is checked for the table's declared columns.
+    The first row of each file names it in ``new_file``, so that a job can check its columns.
     """
-    try:
-        check_columns(table, spark.read.option("recursiveFileLookup", True).parquet(inbox))
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox).withColumn(
+        _NEW_FILE, F.expr("if(_metadata.row_index = 0, _metadata.file_path, NULL)")
+    )
 
 
 class StreamJob(ABC):
@@ -61,6 +63,9 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Continue from the saved progress, until caught up or at an interval like '5 minutes'.
 
+        A file that lacks a declared column stops the stream before its batch changes anything. Once
+        the file is mended, a restart takes that batch again.
+
         Args:
             compact_every: After so many batches, merge the small folders that they wrote. A running
                 stream has to do this itself, since each table takes one writer at a time.
@@ -68,15 +73,18 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.sources.spark):
-                self.apply(batch)
+                self.apply(self._checked(materialize(batch)))
             if compact_every and (number + 1) % compact_every == 0:
                 for table in self.stored_tables():
                     table.compact()
 
+        selected = self.select(arrivals.drop(_NEW_FILE))
+        if _NEW_FILE in arrivals.columns:
+            # A missing column reads as nulls, so the selection might drop every row of its file.
+            selected = append_rows([selected, arrivals.select(_NEW_FILE).dropna()])
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.select(arrivals)
-            .writeStream.foreachBatch(on_batch)
+            selected.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.target}/progress")
             .trigger(**trigger)
             .start()
@@ -90,6 +98,18 @@ class StreamJob(ABC):
         """All tables that the job writes, for compaction and retention."""
         return [self.table]
 
+    def _checked(self, batch: DataFrame) -> DataFrame:
+        """A batch's selected rows, if all the files that it names have the declared columns."""
+        if _NEW_FILE not in batch.columns:
+            return batch
+        spark = self.sources.spark
+
+        def check(uri: str) -> None:
+            check_columns(self.arriving_table, spark.read.parquet(exact_path(uri)), uri)
+
+        run_together(spark, check, [uri for (uri,) in batch.select(_NEW_FILE).dropna().collect()])
+        return batch.where(F.isnull(_NEW_FILE)).drop(_NEW_FILE)
+
     @abstractmethod
     def select(self, arrivals: DataFrame) -> DataFrame:
         """The rows and columns that the job needs. Spark pushes this down to the files."""

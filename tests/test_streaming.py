@@ -5,12 +5,14 @@ from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loadbay import cli, streaming
 from loadbay.config import DEFAULT_RUN
 from loadbay.expected import expected_sql
-from loadbay.sources.catalog import Sources, SourceSchemaError
+from loadbay.sources.catalog import Sources
 from loadbay.sources.schemas import SOURCE_SCHEMAS
 from tests.messy import messy_tables
 from tests.physical_plans import plans_that_scale
@@ -200,8 +202,38 @@ def test_a_stream_merges_its_small_folders_only_when_asked(spark, sources_with,
         assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
 
 
-def test_an_inbox_may_be_empty_but_not_hold_other_columns(spark, tmp_path):
-    assert streaming.read_arrivals(spark, str(tmp_path), "shipments").isStreaming
-    write_rows(tmp_path / "lines.parquet", "order_info", [line(1, "7")])
-    with pytest.raises(SourceSchemaError, match="fs_shipments_key is missing"):
-        streaming.read_arrivals(spark, str(tmp_path), "shipments")
+def test_an_inbox_may_be_empty_but_not_hold_other_columns(spark, sources_with, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    ingest = streaming.ShipmentIngest(sources_with(), DEFAULT_RUN, target)
+    arrivals = streaming.read_arrivals(spark, str(inbox), "shipments")
+    ingest.start(arrivals).awaitTermination()
+    write_rows(inbox / "lines.parquet", "order_info", [line(1, "7")])
+    with pytest.raises(StreamingQueryException, match="fs_shipments_key is missing"):
+        ingest.start(arrivals).awaitTermination()
+    assert ingest.table.version == 0
+
+
+def test_a_column_renamed_while_a_stream_runs_loses_no_row(spark, sources_with, tmp_path, target):
+    late = tmp_path / "inbox/second [1].parquet"
+    write_rows(tmp_path / "inbox/first.parquet", "shipments", [shipment(1, order_info_key=1)])
+    write_rows(tmp_path / "sound.parquet", "shipments", [shipment(2, order_info_key=1)])
+    sound = pq.read_table(tmp_path / "sound.parquet")
+    pq.write_table(sound.rename_columns({"fs_returned": "is_return"}), tmp_path / "renamed.parquet")
+
+    grouping = streaming.OrderWaves(sources_with(order_info=[line(1, "7")]), DEFAULT_RUN, target)
+    arrivals = streaming.read_arrivals(spark, str(late.parent), "shipments")
+    running = grouping.start(arrivals, every="1 second")
+    try:
+        running.processAllAvailable()
+        assert len(running.lastProgress["sources"]) == 1
+        (tmp_path / "renamed.parquet").rename(late)
+        with pytest.raises(StreamingQueryException, match="second.*fs_returned is missing"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+    assert grouping.ledger.version == 1
+
+    pq.write_table(sound, late)
+    grouping.start(arrivals).awaitTermination()
+    assert bag(grouping.read(), "shipment_count") == bag([(2,)])
