@@ -17,6 +17,8 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from loadbay.llm.words import (
     LOWER_CASE,
@@ -51,6 +53,16 @@ class SegmentScheme:
         """Whether intersections and unions of these sizes reach the threshold, without rounding."""
         return self._below * shared >= self._above * united
 
+    def largest_partner(self, size: Column, shared: Column) -> Column:
+        """The size of the largest set that is similar to one of ``size`` by so many shingles."""
+        together = shared * (self._below + self._above)
+        return F.call_function("div", together, F.lit(self._above)) - size
+
+    def shingle_hashes(self, texts: pa.Array) -> dict:
+        """Each text's set, as a list of hashes."""
+        shingles, sizes = self._hashed_sets(texts)
+        return {"shingles": as_lists(shingles.view(np.int64), sizes)}
+
     def exact_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sets end to end, as numbers that only equal shingles share, and their sizes."""
         words = Words(texts, LOWER_CASE)

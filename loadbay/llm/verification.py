@@ -7,7 +7,8 @@ For connected components it passes over those that it has already connected, and
 links that connect something new. In a cell of several tiles each document goes to two of them,
 which ties a large group of near copies together at linear cost. Only the strays, which this leaves
 outside the cell's largest component, are then compared with all other tiles. So no link between two
-components is lost.
+components is lost. Where strays are many, those that provably have no such link go first (see
+``reach``).
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import join_by_id, settle
+from loadbay.llm.reach import within_reach
 from loadbay.llm.segments import SegmentScheme
 from loadbay.llm.words import group_sums, ranges, starts_of
 from loadbay.operators.components import connected_components
@@ -29,6 +31,8 @@ _MOST_MEETING = 400
 # To tie a large cell together, small tiles do as well and spread better. It first gets up to this
 # many times its tiles, but no more than leave this many documents to meet in each.
 _FINER, _FEWEST_MEETING = 16, 32
+# Each tile of strays costs a pass over its cell, and thinning them out costs about this many.
+_FEW_STRAY_TILES = 4
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -64,26 +68,36 @@ class Candidates:
         nodes = self._texts.select("doc_id")
         placed = self._members.withColumns({"component": F.col("doc_id"), "stray": F.lit(True)})
         found = settle(_components(nodes, self._links(placed, _first_meetings(), only_new=True)))
-        placed = self._cells_with_strays(found)
-        if placed is None:
+        in_tiled_cells = self._members.where("tiles > 1")
+        if not in_tiled_cells.count():
+            return found
+        placed = self._cells_with_strays(join_by_id(in_tiled_cells, found))
+        crowded = F.col("stray_tiles") > _FEW_STRAY_TILES
+        if placed.where(crowded).count():
+            hopeful = within_reach(placed.where(crowded), self._texts, self._scheme)
+            placed = self._cells_with_strays(placed.where(~crowded).union(hopeful))
+        if not placed.count():
             return found
         links = self._links(placed, _stray_meetings(), only_new=True)
         return _components(nodes, links.select("a", "b").union(found))
 
-    def _cells_with_strays(self, found: DataFrame) -> DataFrame | None:
-        """The members of the cells of several tiles that are not yet one component, if any."""
-        in_tiled_cells = self._members.where("tiles > 1")
-        if not in_tiled_cells.count():
-            return None
-        placed = settle(join_by_id(in_tiled_cells, found))
-        groups = placed.groupBy("cell", "component").agg(F.sum(self._load).alias("load"))
+    def _cells_with_strays(self, placed: DataFrame) -> DataFrame:
+        """The members of the cells that are not yet one component, and the tiles that they fill."""
+
+        def tiles_for(load: Column) -> Column:
+            return F.least(F.ceil(load / self._tile_shingles), F.sum("members"))
+
+        placed = settle(placed.drop("tiles", "stray_tiles", "stray"))
+        groups = placed.groupBy("cell", "component").agg(
+            F.sum(self._load).alias("load"), F.count("*").alias("members")
+        )
         cells = groups.groupBy("cell").agg(
             F.max(F.struct("load", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("load") - F.max("load")) / self._tile_shingles).alias("stray_tiles"),
+            tiles_for(F.sum("load")).alias("tiles"),
+            tiles_for(F.sum("load") - F.max("load")).alias("stray_tiles"),
         )
         placed = join_on(placed, cells.where("stray_tiles > 0"), "cell")
-        placed = settle(placed.withColumn("stray", F.col("component") != F.col("largest")))
-        return placed if placed.count() else None
+        return settle(placed.withColumn("stray", F.expr("component != largest")).drop("largest"))
 
     def _links(self, placed: DataFrame, meetings: Column, only_new: bool) -> DataFrame:
         """Send each member's text to its ``meetings``. Small tiles are bundled to fill a task."""

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loadbay.llm import verification
 from loadbay.llm.corpus import settle
@@ -16,6 +17,7 @@ from loadbay.llm.jaccard_join import (
     similarity_components,
 )
 from loadbay.llm.queries import near_duplicate_groups
+from loadbay.llm.reach import within_reach
 from loadbay.llm.segments import SegmentScheme
 from tests.llm.support import ODD_TEXTS, documents, edited, lower, prose, runs, split, table
 from tests.support import bag, settings
@@ -111,6 +113,35 @@ def test_a_third_of_all_documents_as_near_copies_cost_no_pairs(spark, monkeypatc
     assert max(written) < 30 * 2000
 
 
+def test_pages_of_one_template_that_do_not_link_are_not_compared_in_pairs(spark, monkeypatch):
+    def counted(self, placed, meetings, only_new):
+        sent.append(placed.select(F.explode(meetings)).count())
+        return find_links(self, placed, meetings, only_new)
+
+    def page(n):
+        return " ".join(f"{n}-{at}" if at % 30 == 15 else word for at, word in enumerate(template))
+
+    sent, find_links, template = [], verification.Candidates._links, prose(0, 120).split()
+    texts = [*map(page, range(1500)), *(f"{page(n)} again" for n in range(20))]
+    monkeypatch.setattr(verification.Candidates, "_links", counted)
+    found = similarity_components(documents(spark, texts), tile_shingles=2000)
+    assert bag(found, "doc_id", "component_id") == bag((n, n % 1500) for n in range(1520))
+    assert sent[0] >= 1500 and sum(sent[1:]) < 1500
+
+
+@pytest.mark.parametrize("width, threshold", [(1, 0.85), (3, 0.8)])
+def test_both_ends_of_every_link_are_within_reach(spark, width, threshold):
+    words = prose(1000, 20, 10**9).split()
+    texts = [*dict.fromkeys(families()), " ".join(words), " ".join(words[:17])]
+    sets = [shingles(text, width) for text in texts]
+    rows = [(0, n, len(each), n) for n, each in enumerate(sets)]
+    members = table(spark, "cell long, doc_id long, n_shingles long, component long", rows)
+    kept = within_reach(members, documents(spark, texts), SegmentScheme(width, threshold))
+    pairs = combinations(range(len(sets)), 2)
+    linked = {n for a, b in pairs if is_link(sets[a], sets[b], threshold) for n in (a, b)}
+    assert linked <= {row.doc_id for row in kept.collect()} < set(range(len(sets)))
+
+
 def test_no_link_between_different_texts_is_lost(spark):
     texts = families()
     sets = {texts.index(text): shingles(text, 3) for text in texts}
