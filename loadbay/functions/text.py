@@ -91,3 +91,10 @@ def jaccard(one: ColumnOrName, other: ColumnOrName) -> Column:
     """Of two arrays of distinct values, the share of all their values that both have; 0 if none."""
     common = F.size(F.array_intersect(one, other))
     return common / F.greatest(F.size(one) + F.size(other) - common, F.lit(1))
+
+
+def text_digest(texts: Iterable[ColumnOrName]) -> Column:
+    """128 bits of SHA-256 that stand for several texts, their boundaries and nulls included."""
+    parts = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
+    joined = F.concat_ws("", *(F.coalesce(part, F.lit("-")) for part in parts))
+    return F.unhex(F.substring(F.sha2(joined, 256), 1, 32))

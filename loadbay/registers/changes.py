@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from loadbay.config import RunConfig
 from loadbay.functions.codes import first_match
-from loadbay.functions.text import to_text
+from loadbay.functions.text import text_digest, to_text
 from loadbay.operators.joins import referenced_rows
-from loadbay.operators.tables import append_rows
+from loadbay.operators.sifting import sift
+from loadbay.operators.tables import append_rows, text_columns
 from loadbay.plans.daily import StagedRun
 from loadbay.plans.deliverables import DELIVERABLES, store_deliverable
 from loadbay.session import run_together
@@ -19,9 +20,14 @@ from loadbay.sources.catalog import Sources
 
 
 def compare_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Per key, how its rows differ between two tables. Rows compare on all columns."""
+    """Per key, how its rows differ between two tables. Rows compare on all columns.
+
+    A row's texts are shuffled as one digest, which has to differ only among the rows of its key.
+    """
     both = append_rows([before.withColumn("was", F.lit(1)), after.withColumn("now", F.lit(1))])
-    rows = both.groupBy(after.columns).agg(F.count("was").alias("was"), F.count("now").alias("now"))
+    texts = [name for name in text_columns(after) if name != key]
+    compared = [*after.drop(*texts).columns, text_digest(texts).alias("_texts")]
+    rows = both.groupBy(compared).agg(F.count("was").alias("was"), F.count("now").alias("now"))
     counts = {
         "rows_before": F.sum("was"),
         "rows_after": F.sum("now"),
@@ -44,7 +50,8 @@ def compare_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 def rows_to_upload(after: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """All current rows of the keys that were added or changed."""
     due = changes.where("change_type IN ('added', 'changed')")
-    return referenced_rows(after, due, key, null_safe=True)
+    candidates, _ = sift(after, key, due.select(key))
+    return referenced_rows(candidates, due, key, null_safe=True)
 
 
 def store_run_changes(previous: StagedRun, current: StagedRun) -> DataFrame:

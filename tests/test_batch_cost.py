@@ -1,7 +1,5 @@
 """A small batch must shuffle no more rows when the history around it is ten times as large."""
 
-from uuid import uuid4
-
 import pytest
 
 from loadbay import streaming
@@ -11,11 +9,10 @@ from loadbay.plans.assets import asset_rows, extracted_assets
 from loadbay.plans.daily import run_daily
 from loadbay.plans.orders import enriched_orders, extracted_orders, order_rows
 from loadbay.sources.catalog import Sources
-from tests.support import job, line, settings, shipment, site, write_tables
+from tests.costs import shuffled_rows
+from tests.support import job, line, shipment, site, write_tables
 
 SMALL, LARGE = 2000, 20_000
-# Below the size of every table of the history, so Spark plans as it would for large ones.
-ONLY_A_BATCH_FITS = {"spark.sql.autoBroadcastJoinThreshold": "12k"}
 REFERENCES = "order_info_key customer_billto_key customer_shipto_key job_key product_key".split()
 
 
@@ -43,24 +40,6 @@ def history(keys, loaded):
     }
 
 
-def shuffled_rows(spark, work):
-    """How many rows some work writes to shuffles, by Spark's own record of its stages."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        with settings(spark, ONLY_A_BATCH_FITS):
-            work()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for each in jobs for stage in each.stageIds}
-    # Spark soon forgets the stages that it skipped.
-    recorded = filter(tracker.getStageInfo, stages)
-    return sum(records.lastStageAttempt(stage).shuffleWriteRecords() for stage in recorded)
-
-
 @pytest.fixture(scope="module")
 def histories(tmp_path_factory):
     """Two folders with the same single recent shipment."""

@@ -16,6 +16,7 @@ from loadbay.registers.assets import AssetRegister
 from loadbay.registers.changes import compare_rows, rows_to_upload
 from loadbay.registers.ship_days import ShipDaySummary
 from loadbay.sources.catalog import Sources
+from tests.costs import noise, shuffled_bytes
 from tests.physical_plans import plan_text, plans_that_scale
 from tests.support import (
     as_it_ran_on,
@@ -209,3 +210,24 @@ def test_every_kind_of_order_change(spark):
     )
     upload = rows_to_upload(after, changes, "warehouse_id")
     assert bag(upload) == bag([("new", "x"), (None, ""), (None, "kept")])
+
+
+def test_unchanged_rows_are_not_shuffled_whole(spark):
+    def table(changed):
+        rows = [(noise(n, 16), "" if n < changed else noise(n)) for n in range(4000)]
+        return spark.createDataFrame(rows, "key string, note string")
+
+    before, after = table(0), table(2000)
+
+    def upload():
+        due = rows_to_upload(after, compare_rows(before, after, "key"), "key")
+        assert bag(due) == bag((noise(n, 16), "") for n in range(2000))
+
+    assert shuffled_bytes(spark, upload) < 0.5 * 2000 * 2000
+
+
+def test_text_that_moves_between_columns_is_a_change(spark):
+    columns = "key int, one string, other string"
+    before = spark.createDataFrame([(1, "ab", ""), (2, "a", None), (3, None, "")], columns)
+    after = spark.createDataFrame([(1, "a", "b"), (2, None, "a"), (3, "-", "")], columns)
+    assert bag(compare_rows(before, after, "key"), "change_type") == {("changed",): 3}
