@@ -18,6 +18,7 @@ from loadbay.plans.deliverables import DELIVERABLES, SHIPMENT_DELIVERABLES, Colu
 from loadbay.sources.catalog import Sources, SourceSchemaError
 from loadbay.sources.delimited import read_csv
 from loadbay.sources.stored import StoredFiles, StoredTable
+from tests.costs import noise, written_bytes
 from tests.messy import messy_tables
 from tests.physical_plans import plans_that_scale
 from tests.support import (
@@ -259,3 +260,11 @@ def test_the_command_line_stages_exports_and_queries(spark, folder_with, tmp_pat
     assert funnel.first().outcome == "before_window"
     cli.main(["list"])
     assert "shipment_funnel" in capsys.readouterr().out
+
+
+def test_the_first_load_makes_no_copy_of_the_history(spark, folder_with, target):
+    shipments = [shipment(n, serial_number=noise(n)) for n in range(500)]
+    folder = folder_with(shipments=shipments + shipments[:5])
+    cost = written_bytes(spark, lambda: queries.initial_full_load(spark, folder, target=target))
+    assert cost < 1.6 * 500 * 2000
+    assert StagedRun(spark, target, TODAY).tables()["stage_assets"].count() == 500
