@@ -15,7 +15,8 @@ from loadbay.functions.codes import first_match
 from loadbay.functions.text import to_text
 from loadbay.operators.hierarchy import resolve_roots
 from loadbay.operators.joins import join_on, join_one_to_one
-from loadbay.operators.tables import append_rows, expand_rows, project
+from loadbay.operators.sifting import mark_candidates, sift
+from loadbay.operators.tables import append_rows, project
 from loadbay.plans.deliverables import DELIVERABLES, external_keys
 from loadbay.session import run_together
 from loadbay.sources.scratch import materialize
@@ -31,6 +32,9 @@ LINKS = (
 )
 READY = "ready"
 _KEY = "external_key"
+# Each of a table's commonest waves or statuses takes a broadcast filter while it is written.
+_COMMON_PLACES = 3
+_TABLES_AT_ONCE = 2
 
 
 def plan_upload(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -50,16 +54,18 @@ def plan_upload(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     def settle(name: str) -> DataFrame:
         keys = external_keys({name: tables[name]})
-        records = keys.groupBy("table_name", _KEY).agg(F.count("*").alias("row_count"))
+        records = keys.groupBy(_KEY).agg(F.count("*").alias("row_count"))
         if not targets[name]:
             parents = {"parent_count": F.lit(0), "blocked": F.lit(False), "last_wave": F.lit(0)}
             records = records.withColumns(parents)
         elif name in targets[name]:
-            records = _below_own_kind(materialize(records), _references(name, tables[name]))
+            records = materialize(records)
+            records = _below_own_kind(records, _references(name, tables[name], records))
         else:
             parents = append_rows(settled[target] for target in sorted(targets[name]))
-            records = _below(records, _references(name, tables[name]), parents)
-        return materialize(_with_status(records))
+            records = materialize(records)
+            records = _below(records, _references(name, tables[name], records), parents)
+        return materialize(_with_status(records.withColumn("table_name", F.lit(name))))
 
     order = TopologicalSorter({name: parents - {name} for name, parents in targets.items()})
     order.prepare()
@@ -80,31 +86,56 @@ def store_upload(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
 
     def write_table(name: str, folder: str) -> None:
         keyed = tables[name].withColumn(_KEY, to_text(DELIVERABLES[name].key))
-        ready = plans[name].where(F.col("status") == READY).select(_KEY, "wave")
-        held = project(plans[name].where(F.col("status") != READY), _KEY, upload_status="status")
-        ready, held = (join_on(keyed, part, _KEY, null_safe=True) for part in (ready, held))
-        ready.drop(_KEY).write.partitionBy("wave").parquet(f"{folder}/ready/{name}")
-        held.drop(_KEY).write.parquet(f"{folder}/quarantine/{name}")
-
-    StoredFiles(spark, path).replace(
-        lambda folder: run_together(spark, lambda name: write_table(name, folder), tables)
-    )
+        placed, is_ready = _placed(keyed, plans[name]).drop(_KEY), F.col("upload_status") == READY
+        ready, held = placed.where(is_ready), placed.where(~is_ready)
+        ready.drop("upload_status").write.partitionBy("wave").parquet(f"{folder}/ready/{name}")
+        held.drop("wave").write.parquet(f"{folder}/quarantine/{name}")
+
+    def write_tables(folder: str) -> None:
+        run_together(spark, lambda name: write_table(name, folder), tables, _TABLES_AT_ONCE)
+
+    StoredFiles(spark, path).replace(write_tables)
     return append_rows(plans.values())
 
 
+def _placed(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add to a table's rows the ``upload_status`` and the ``wave`` of their records.
+
+    Every row has a record. So a row that is ruled out of all places but one is in that one, and
+    only the few rows that remain in doubt are shuffled.
+    """
+    places = project(plan, _KEY, _place=F.coalesce(to_text("wave"), "status"))
+    sizes = places.groupBy("_place").count().orderBy(F.desc("count"), "_place")
+    common = [place for place, _ in sizes.take(_COMMON_PLACES)]
+    groups = {f"_in_{place}": F.col("_place") == place for place in common}
+    marked = rows
+    for name, within in {**groups, "_elsewhere": ~F.col("_place").isin(common)}.items():
+        marked = mark_candidates(marked, _KEY, places.where(within).select(_KEY), name)
+    possible = F.concat_ws(",", *(F.when(F.col(f"_in_{place}"), place) for place in common))
+    is_sure = possible.isin(common) & ~F.col("_elsewhere")
+    in_doubt = join_on(marked.where(~is_sure).select(rows.columns), places, _KEY, null_safe=True)
+    sure = project(marked.where(is_sure), *rows.columns, _place=possible)
+    wave = F.col("_place").try_cast("int")
+    status = F.when(wave.isNull(), F.col("_place")).otherwise(READY)
+    placed = append_rows([sure, materialize(in_doubt)])
+    return project(placed, *rows.columns, upload_status=status, wave=wave)
+
+
 def _has_bad_key() -> Column:
     return F.isnull(_KEY) | (F.col(_KEY) == "") | (F.col("row_count") > 1)
 
 
-def _references(name: str, rows: DataFrame) -> DataFrame:
+def _references(name: str, rows: DataFrame, records: DataFrame) -> DataFrame:
     """Each record's distinct references, as a ``target`` table and a ``parent`` key."""
     named = (
-        {"target": F.lit(link.target), "parent": to_text(link.column)}
+        F.struct(F.lit(link.target).alias("target"), to_text(link.column).alias("parent"))
         for link in LINKS
         if link.table == name
     )
     keyed = rows.withColumn(_KEY, to_text(DELIVERABLES[name].key))
-    return expand_rows(keyed, named, keep=[_KEY]).where("parent != ''").distinct()
+    per_row = keyed.select(_KEY, F.inline(F.array_distinct(F.array(*named)))).where("parent != ''")
+    repeated, single = sift(per_row, _KEY, records.where("row_count > 1").select(_KEY))
+    return append_rows([repeated.distinct(), single])
 
 
 def _below(records: DataFrame, references: DataFrame, parents: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ import pytest
 
 from loadbay.config import DEFAULT_RUN
 from loadbay.exchange.queries import crm_upload_plan
-from loadbay.exchange.waves import LINKS, plan_upload
+from loadbay.exchange.waves import LINKS, plan_upload, store_upload
 from loadbay.plans.daily import StagedRun
 from loadbay.plans.deliverables import DELIVERABLES
 from loadbay.sources.stored import StoredFiles
+from tests.costs import noise, shuffled_bytes
 from tests.physical_plans import plans_that_scale
 from tests.support import bag
 
@@ -70,3 +71,19 @@ def test_long_chains_loops_and_bad_ancestors(spark):
     (plan,) = plan_upload({"channel_accounts": accounts.coalesce(1)}).values()
     assert bag(plan) == bag(plan_by_brute_force({"channel_accounts": accounts.collect()}))
     assert plan.groupBy().max("wave").first()[0] == 70
+
+
+def test_rows_reach_their_waves_with_few_of_them_shuffled(spark, target):
+    links = [(f"{level}-{n}", f"{level - 1}-{n}") for level in range(2) for n in range(1000)]
+    links += [(f"twice-{n // 2}", "") for n in range(1000)]
+    links += [("2-0", "1-0"), ("below", "twice-0"), (None, "")]
+    rows = [(*link, noise(n)) for n, link in enumerate(links)]
+    accounts = spark.createDataFrame(rows, "dc_id_no string, dc_parent_id_no string, note string")
+    cost = shuffled_bytes(spark, lambda: store_upload({"channel_accounts": accounts}, target))
+    assert cost < 0.5 * len(rows) * 2000
+
+    plan = plan_by_brute_force({"channel_accounts": accounts.collect()})
+    place_of = {key: wave or status for _, key, _, _, status, wave in plan}
+    parts = Path(StoredFiles(spark, target).current()).glob("*/channel_accounts")
+    written = [row for part in parts for row in spark.read.parquet(str(part)).collect()]
+    assert bag(written) == bag((*row, place_of[row[0]]) for row in rows)
