@@ -1,11 +1,12 @@
 """Cutting the sources down to what a run's shipments refer to.
 
 A run stages days, while its sources hold years. So its shipments are written first, which tells
-Spark how few they are. Every other table is then semi-joined to them, or to their order lines,
-before it is grouped or joined in any other way: it is scanned once, and only the batch's rows are
-shuffled. No broadcast is forced, and a batch too large for one takes an ordinary join.
+Spark how few they are. Every other table is then sifted by their keys, or by their order numbers,
+before it is grouped or joined in any other way: it is scanned once and not shuffled, however large
+the batch. A session that forbids broadcasts takes an ordinary semi-join instead.
 
-None of this changes a result.
+Sifting can leave in rows that no shipment needs. The plans match keys exactly, as they would on the
+whole sources, so none of this changes a result.
 """
 
 from collections.abc import Collection
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from loadbay.config import RunConfig
 from loadbay.functions.text import to_text
 from loadbay.operators.joins import fits_broadcast, referenced_rows
-from loadbay.plans.shipments import DIMENSION_OF, dimension, recent_shipments
+from loadbay.operators.sifting import may_sift, sift
+from loadbay.plans.shipments import DIMENSION_OF, recent_shipments
 from loadbay.session import run_together
 from loadbay.sources.catalog import SHIPTO_SITES, Sources
 from loadbay.sources.scratch import materialize
@@ -71,12 +73,16 @@ def as_one_batch(sources: Sources) -> Sources:
 
 
 def _rows_needed(sources: Sources, name: str, referrer: DataFrame, config: RunConfig) -> DataFrame:
+    def needed(rows: DataFrame, key: str, reference: str) -> DataFrame:
+        if not may_sift(rows):
+            return referenced_rows(rows, referrer, {key: reference}, compare=config.comparison)
+        candidates, _ = sift(rows, key, referrer.select(reference).dropna(), config.comparison)
+        return candidates
+
     if reference := _REFERENCE_TO.get(name):
         _, key = DIMENSION_OF[reference]
-        return dimension(sources, reference, referrer).withColumnRenamed(reference, key)
+        return needed(sources[name], key, reference)
     if name == "live_lines":
-        header = {"sol_source_header_id": "soh_source_header_id"}
-        return referenced_rows(sources[name], referrer, header)
+        return needed(sources[name], "sol_source_header_id", "soh_source_header_id")
     numbered = sources[name].withColumn("so_number", to_text(_ORDER_NUMBER_IN[name]))
-    order = {"so_number": "doi_sales_order_number"}
-    return referenced_rows(numbered, referrer, order, compare=config.comparison).drop("so_number")
+    return needed(numbered, "so_number", "doi_sales_order_number").drop("so_number")

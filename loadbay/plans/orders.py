@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.config import UNKNOWN, RunConfig
-from loadbay.functions.comparison import FOLDED, fold
+from loadbay.functions.comparison import EXACT, FOLDED, fold
 from loadbay.functions.keys import concat_key
-from loadbay.functions.text import blank_sentinel, to_text, undouble_quotes
+from loadbay.functions.text import blank_sentinel, text_digest, to_text, undouble_quotes
 from loadbay.operators.aggregates import collapse_max, distinct_rows
 from loadbay.operators.filters import current_rows
 from loadbay.operators.joins import join_on, left_join_many, resolve_reference, star_join
 from loadbay.operators.overlay import overlay
-from loadbay.operators.tables import add_null_columns, escape_text, project
+from loadbay.operators.sifting import sift_repeats
+from loadbay.operators.tables import add_null_columns, append_rows, escape_text, project
 from loadbay.plans.accounts import BILLTO, current_sites
 from loadbay.plans.addresses import JOB, current_jobs, job_addresses, job_key
 from loadbay.plans.batch import cut_to_batch
@@ -127,6 +128,7 @@ def linked_lines(
     config: RunConfig,
     accounts: DataFrame | None = None,
     addresses: DataFrame | None = None,
+    jobs: DataFrame | None = None,
 ) -> DataFrame:
     """The shipped order lines, with references only to accounts and addresses of this run.
 
@@ -137,6 +139,7 @@ def linked_lines(
             shipments, among which every current site finds its own.
         addresses: Likewise the run's stored addresses. A job's key must be looked up even without
             them, since the address table spells it with doubled quotes.
+        jobs: What the lines take from their jobs, if not the address key and all party columns.
     """
 
     def resolve(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ def linked_lines(
     addresses = job_addresses(sources, config) if addresses is None else addresses
     if config.consistent_job_keys:
         addresses = project(addresses, warehouse_id=undouble_quotes("warehouse_id"))
-    jobs = _job_parties(current_jobs(sources, shipments))
+    jobs = _job_parties(current_jobs(sources, shipments)) if jobs is None else jobs
     jobs = resolve(jobs, "job_addr_warehouse_id", addresses)
     return _blank_placeholders(_shipped_lines(sources, config, [sites, jobs]), config)
 
@@ -176,10 +179,27 @@ def order_rows(
     accounts: DataFrame | None = None,
     addresses: DataFrame | None = None,
 ) -> DataFrame:
-    """The staged orders: the variants of ``enriched_orders``, collapsed without building them."""
+    """The staged orders: the variants of ``enriched_orders``, collapsed without building them.
+
+    The party columns are most of a row. Unless spellings compete, a digest stands for them until
+    the last join, which takes them from any one of the jobs behind the row.
+    """
     sources = order_batch(sources, config)
-    lines = linked_lines(sources, config, accounts, addresses)
-    return _with_headers(lines, sources, config, SPLITTING_COLUMNS, COMPETING_COLUMNS)
+    if config.comparison is not EXACT:
+        lines = linked_lines(sources, config, accounts, addresses)
+        return _with_headers(lines, sources, config, SPLITTING_COLUMNS, COMPETING_COLUMNS)
+
+    # A job that names no party stages the same as no job at all.
+    digest = F.when(F.coalesce(*_PARTIES).isNotNull(), text_digest(_PARTIES))
+    jobs = _job_parties(current_jobs(sources)).withColumn("parties", digest)
+    lines = linked_lines(sources, config, accounts, addresses, jobs.drop(*_PARTIES))
+    splitting = [*(name for name in SPLITTING_COLUMNS if name not in _PARTIES), "parties"]
+    orders = _with_headers(lines, sources, config, splitting, [*COMPETING_COLUMNS, JOB])
+    repeated, single = sift_repeats(jobs.select(JOB, "parties", *_PARTIES), JOB)
+    parties = escape_text(append_rows([repeated.distinct(), single]))
+    # A test of the digest for null would take the optimizer time exponential in its columns.
+    orders = join_on(orders, parties, [JOB, "parties"], "left", null_safe=True)
+    return orders.select(*SPLITTING_COLUMNS, *COMPETING_COLUMNS)
 
 
 def order_keys(sources: Sources, config: RunConfig) -> DataFrame:
@@ -263,11 +283,14 @@ def _shipped_lines(sources: Sources, config: RunConfig, parties: list[DataFrame]
         sales_rep_key=concat_key("lk_person_id", "lk_value", separator="-"),
         sales_rep_number=to_text("lk_person_id"),
     )
-    optional = [sales_offices(sources, config.comparison), rep, *parties]
-    references = [table.columns[0] for table in (line, *optional)]
+    lookups = [sales_offices(sources, config.comparison), rep]
+    references = [table.columns[0] for table in (line, *lookups, *parties)]
     # The units of a line mostly share their references, so far fewer rows than shipments go on.
     combinations = eligible_shipments(sources, config).select(references).distinct()
-    return star_join(join_on(combinations, line, "fs_order_info_key"), optional)
+    # Text is added as late as possible: the sites give only keys, and the lookups need no shuffle.
+    *sites, jobs = parties
+    lines = join_on(star_join(combinations, sites), line, "fs_order_info_key")
+    return star_join(lines, [jobs, *lookups])
 
 
 def _blank_placeholders(lines: DataFrame, config: RunConfig) -> DataFrame:

@@ -6,11 +6,12 @@ from loadbay import streaming
 from loadbay.audits.queries import external_key_audit, folded_key_collisions
 from loadbay.config import DEFAULT_RUN
 from loadbay.plans.assets import asset_rows, extracted_assets
+from loadbay.plans.batch import cut_to_batch
 from loadbay.plans.daily import run_daily
 from loadbay.plans.orders import enriched_orders, extracted_orders, order_rows
 from loadbay.sources.catalog import Sources
-from tests.costs import shuffled_rows
-from tests.support import job, line, shipment, site, write_tables
+from tests.costs import noise, shuffled_bytes, shuffled_rows
+from tests.support import bag, job, line, shipment, site, write_tables
 
 SMALL, LARGE = 2000, 20_000
 REFERENCES = "order_info_key customer_billto_key customer_shipto_key job_key product_key".split()
@@ -104,3 +105,33 @@ def test_a_key_audit_opens_no_table_of_order_lines(spark, empty_dir, monkeypatch
     monkeypatch.setattr(Sources, "from_folder", lambda *_: Sources(spark, open_table))
     audit(spark, empty_dir).collect()
     assert "shipments" in opened and not opened & {"live_lines", "history_lines"}
+
+
+def test_cutting_to_a_batch_too_large_to_broadcast_shuffles_no_source(spark, sources_with):
+    keys = [int(noise(n, 14), 16) for n in range(4000)]
+    sources = sources_with(
+        shipments=[shipment(key, job_key=key) for key in keys[:3000]],
+        job_sites=[job(key, noise(key)) for key in keys],
+    )
+
+    def cut():
+        jobs = cut_to_batch(sources, DEFAULT_RUN, ["job_sites"])["job_sites"]
+        assert bag(jobs, "dj_job_key") == bag(zip(keys[:3000]))
+
+    assert shuffled_bytes(spark, cut) < 0.1 * 4000 * 2000
+
+
+def test_an_orders_parties_are_shuffled_once_and_repeated_jobs_add_no_rows(spark, sources_with):
+    keys = range(1000)
+    jobs = [job(n, str(n), owner_name=noise(n)) for n in keys]
+    sources = sources_with(
+        shipments=[shipment(n, order_info_key=n, job_key=n) for n in keys],
+        order_info=[line(n, str(n)) for n in keys],
+        job_sites=[*jobs, jobs[0], job(1, "1", owner_name="other")],
+    )
+
+    def stage():
+        orders = bag(order_rows(sources, DEFAULT_RUN), "so_number", "owner_name")
+        assert orders == bag([*((str(n), noise(n)) for n in keys), ("1", "other")])
+
+    assert shuffled_bytes(spark, stage) < 1.6 * 1000 * 2000
