@@ -3,18 +3,23 @@
 Unlike an order, an asset uses whichever version of a site or job the shipment points at.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.config import UNKNOWN, UNKNOWN_KEY, RunConfig
+from loadbay.functions.dates import day_literal, midnight
 from loadbay.functions.text import QUOTE, blank_sentinel, remove_token, to_text
 from loadbay.operators.joins import left_join_many, lookup, resolve_reference, star_join
-from loadbay.operators.sifting import sift_repeats
-from loadbay.operators.tables import append_rows, escape_text, project
+from loadbay.operators.sifting import sift_repeats, sparse_lookup
+from loadbay.operators.tables import append_rows, escape_text, project, update_where
 from loadbay.plans.addresses import JOB, job_addresses, job_key
 from loadbay.plans.batch import cut_to_batch
 from loadbay.plans.shipments import (
     DIMENSION_OF,
+    LOAD_TIME,
     LOOKUP_KIND_OF,
     SHIPMENT_KEY,
     attributes,
@@ -33,6 +38,9 @@ from loadbay.sources.scratch import materialize
 
 _LINE = {"fs_order_info_key": "order_info_key"}
 _EXTRACT_TABLES = ("order_info", SHIPTO_SITES, "job_sites", "equipment", "history_lines")
+_STAGING_TABLES = (*_EXTRACT_TABLES, "live_headers", "live_lines")
+_ORDER, _ADDRESS = "order_warehouse_id", "job_address_warehouse_id"
+_RUN_DATES = "run_dates"
 _MEASURES = ("fs_serial_number", "fs_model", "fs_quantity", "fs_fact_source")
 _UNIT = (SHIPMENT_KEY, *DIMENSION_OF, *LOOKUP_KIND_OF, *_MEASURES)
 _SITE_KEYS = ("customer_billto_key", "customer_shipto_key")
@@ -72,6 +80,7 @@ def asset_rows(
     config: RunConfig,
     orders: DataFrame | None = None,
     addresses: DataFrame | None = None,
+    unlinked: DataFrame | None = None,
 ) -> DataFrame:
     """The staged assets, with one preferred tag and references only to rows of this run.
 
@@ -82,22 +91,60 @@ def asset_rows(
         orders: The run's stored orders. Without them the orders are those of the same shipments,
             among which every order line finds its own.
         addresses: The run's stored addresses. Without them they are derived.
+        unlinked: Stored ``unlinked_assets`` of several run dates, this one among them. Only the
+            references are then left to do.
+    """
+    sources = cut_to_batch(sources, config, _STAGING_TABLES)
+    parents = {_ADDRESS: job_addresses(sources, config) if addresses is None else addresses}
+    if orders is not None:
+        parents[_ORDER] = orders
+    if unlinked is not None:
+        return _linked(unlinked, parents, config)
+    return _staged(_units(eligible_shipments(sources, config)), parents, sources, config)
+
+
+def unlinked_assets(sources: Sources, config: RunConfig, run_dates: Sequence[date]) -> DataFrame:
+    """The assets of several past runs, each once with its ``run_dates``, references unchecked.
+
+    Runs overlap by most of their lookback, and an asset differs between them only in references.
     """
-    sources = cut_to_batch(sources, config, (*_EXTRACT_TABLES, "live_headers", "live_lines"))
-    addresses = job_addresses(sources, config) if addresses is None else addresses
+
+    def if_seen_on(run_date: date) -> Column:
+        start, end = config.as_it_ran_on(run_date).cutoff, run_date + timedelta(days=1)
+        seen = (F.col(LOAD_TIME) > midnight(start)) & (F.col(LOAD_TIME) < midnight(end))
+        return F.when(seen, day_literal(run_date))
+
+    covering = config.covering(min(run_dates), max(run_dates))
+    sources = cut_to_batch(sources, covering, _STAGING_TABLES)
+    seen_on = {_RUN_DATES: F.array_compact(F.array(*map(if_seen_on, run_dates)))}
+    shipments = project(eligible_shipments(sources, covering), *_UNIT, **seen_on)
+    repeated, single = sift_repeats(shipments, SHIPMENT_KEY)
+    merged = repeated.groupBy(*_UNIT).agg(F.flatten(F.collect_set(_RUN_DATES)).alias(_RUN_DATES))
+    return _staged(escape_text(append_rows([merged, single])), {}, sources, covering)
+
+
+def asset_keys(sources: Sources, config: RunConfig) -> DataFrame:
+    """The ``shipments_key`` of each of ``asset_rows``, for which the fact alone is needed."""
+    shipments = each_once(eligible_shipments(sources, config))
+    return project(shipments, shipments_key=to_text(SHIPMENT_KEY))
+
+
+def _staged(
+    units: DataFrame, parents: Mapping[str, DataFrame], sources: Sources, config: RunConfig
+) -> DataFrame:
+    """Units as assets. ``parents`` has the table to resolve each reference against, if any."""
     compare = config.comparison
     shipments = eligible_shipments(sources, config)
 
-    def resolve(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-        return resolve_reference(rows, column, parents, "warehouse_id", compare=compare)
+    def resolve(rows: DataFrame, column: str) -> DataFrame:
+        if column not in parents:
+            return rows
+        return resolve_reference(rows, column, parents[column], "warehouse_id", compare=compare)
 
     lines = materialize(order_lines(sources, shipments))
-    lines = _as_staged(preferred_tags(lines, sources, config))
-    if orders is not None:
-        lines = resolve(lines, "order_warehouse_id", orders)
-    jobs = _jobs(dimension(sources, JOB, shipments), config)
-    jobs = resolve(jobs, "job_address_warehouse_id", addresses)
-    assets = _described(lookup(_units(shipments), lines, _LINE), jobs, sources, config)
+    lines = resolve(_as_staged(preferred_tags(lines, sources, config)), _ORDER)
+    jobs = resolve(_jobs(dimension(sources, JOB), config), _ADDRESS)
+    assets = _described(lookup(units, lines, _LINE), jobs, sources, config)
     scrubbed = {
         # The text '-1' goes wherever it stands, so the second placeholder, -12, is staged as '2'.
         "equipment_key": remove_token("equipment_key", str(UNKNOWN_KEY)),
@@ -108,10 +155,18 @@ def asset_rows(
     return assets.withColumns(scrubbed).drop(*_SITE_KEYS)
 
 
-def asset_keys(sources: Sources, config: RunConfig) -> DataFrame:
-    """The ``shipments_key`` of each of ``asset_rows``, for which the fact alone is needed."""
-    shipments = each_once(eligible_shipments(sources, config))
-    return project(shipments, shipments_key=to_text(SHIPMENT_KEY))
+def _linked(unlinked: DataFrame, parents: Mapping[str, DataFrame], config: RunConfig) -> DataFrame:
+    """One run's assets. Only those are shuffled whose reference does not resolve as it stands."""
+    of_run = unlinked.where(F.array_contains(_RUN_DATES, day_literal(config.run_date)))
+    assets = of_run.drop(_RUN_DATES)
+    for column, table in parents.items():
+        named = of_run.select(column).dropna().distinct().withColumn("key", F.col(column))
+        named = resolve_reference(named, "key", table, "warehouse_id", compare=config.comparison)
+        changed = project(named.where(~F.equal_null("key", column)), column, _new=F.struct("key"))
+        assets = sparse_lookup(assets, materialize(changed), column)
+        assets = update_where(assets, F.isnotnull("_new"), **{column: F.col("_new.key")})
+        assets = assets.drop("_new")
+    return assets
 
 
 def _units(shipments: DataFrame) -> DataFrame:
@@ -175,4 +230,5 @@ def _described(units: DataFrame, jobs: DataFrame, sources: Sources, config: RunC
         *jobs.columns[1:],
         "so_number",
         "tag",
+        *(name for name in units.columns if name == _RUN_DATES),
     )

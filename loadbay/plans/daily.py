@@ -1,6 +1,6 @@
 """Runs that store the deliverables: the daily run, its restart, a first load and a backfill."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import cache, partial
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadbay.config import RunConfig
 from loadbay.functions.dates import day_literal
 from loadbay.operators.tables import project
+from loadbay.plans.assets import unlinked_assets
 from loadbay.plans.batch import as_one_batch, cut_to_batch
 from loadbay.plans.deliverables import (
     DELIVERABLES,
@@ -23,6 +24,7 @@ from loadbay.session import run_together
 from loadbay.sources.catalog import Sources
 from loadbay.sources.files import Journal, Record
 from loadbay.sources.schemas import SOURCE_SCHEMAS
+from loadbay.sources.scratch import materialize
 from loadbay.sources.stored import StoredTable
 
 # Called with each table's name and written rows before the table counts as complete.
@@ -149,16 +151,19 @@ def backfill(
 ) -> list[StagedRun]:
     """Rebuild the shipment tables of a range of run dates, each as it would have been that day.
 
-    The warehouse is read once for the whole range; each date then works on that extract.
+    The warehouse is read and the assets are described once for the whole range; each date then
+    works on that extract, and resolves references against its own tables.
     """
     sources.check(_SHIPMENT_SOURCES)
     extract = cut_to_batch(sources, config.covering(first, last))
+    run_dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    assets = materialize(unlinked_assets(extract, config, run_dates))
+    shared = {"stage_assets": {"unlinked": assets}}
 
     def run_on(run_date: date) -> StagedRun:
-        run = StagedRun(sources.spark, target, run_date)
-        return _run(run, lambda _: extract, config.as_it_ran_on(run_date), SHIPMENT_DELIVERABLES)
+        run, settings = StagedRun(sources.spark, target, run_date), config.as_it_ran_on(run_date)
+        return _run(run, lambda _: extract, settings, SHIPMENT_DELIVERABLES, shared=shared)
 
-    run_dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     return run_together(sources.spark, run_on, run_dates, at_once)
 
 
@@ -169,6 +174,7 @@ def _run(
     names: Collection[str],
     resume: bool = False,
     approve: Approval | None = None,
+    shared: Mapping[str, Mapping[str, DataFrame]] | None = None,
 ) -> StagedRun:
     attempt = _next_attempt(run, config, resume)
 
@@ -178,6 +184,7 @@ def _run(
     def build(name: str) -> None:
         wanted = DELIVERABLES[name].parents
         parents = {argument: run.stored(parent).read() for argument, parent in wanted.items()}
+        parents |= (shared or {}).get(name, {})
         check = partial(approve, name) if approve else None
         store_deliverable(
             name, sources_of(name), config, run.folder, parents, check, attempt=attempt["number"]
