@@ -63,3 +63,21 @@ def classify(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
         return add_null_columns(kept, {"predicted": "string", "confidence": "double"})
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return project(model.transform(rows), *kept.columns, "predicted", confidence=confidence)
+
+
+def score_part(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """Replace ``tokens``, a part of some examples, by a logistic regression's score per label."""
+    scores = {name: vector_to_array(F.col("rawPrediction"))}
+    return project(model.transform(rows), *rows.drop("tokens").columns, **scores)
+
+
+def label_of_parts(model: PipelineModel, one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The label that ``classify`` gives the tokens of two scored parts together.
+
+    Scores are linear in the tokens, so they add up, but for the intercept that both parts hold.
+    """
+    _, regression, decoder = model.stages
+    intercepts = enumerate(regression.interceptVector.toArray().tolist())
+    scores = F.array(*(F.get(one, n) + F.get(other, n) - intercept for n, intercept in intercepts))
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    return F.element_at(F.lit(decoder.getLabels()), best)

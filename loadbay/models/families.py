@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from loadbay.config import UNKNOWN
 from loadbay.functions.text import null_if_in
-from loadbay.models.classifier import classify, normalised, train
+from loadbay.models.classifier import label_of_parts, normalised, score_part, train
 from loadbay.models.splits import split_by, training_rows
 from loadbay.operators.joins import join_on, star_join
-from loadbay.operators.tables import project
+from loadbay.operators.tables import add_null_columns, project
 from loadbay.plans.shipments import SHIPMENT_KEY, attributes, each_once
 from loadbay.sources.catalog import Sources
 from loadbay.sources.scratch import materialize
@@ -29,21 +29,32 @@ def predict_families(sources: Sources) -> DataFrame:
     derived = {"split": split_by(_PRODUCT, "known_family"), "model": normalised("fs_model")}
     shipments = materialize(project(labelled, SHIPMENT_KEY, "known_family", _CODE, **derived))
 
-    # Many shipments share their codes, which are tokenised and classified only once.
+    # Many shipments share their codes, which are tokenised and scored only once.
     inputs = ["model", _CODE]
     codes = materialize(attributes(sources, _CODE, grams=_grams(normalised("lk_value"), "code")))
+    of_model = _grams(F.col("model"), "model")
+    of_code = F.coalesce("grams", _grams(F.lit(""), "code"))
 
-    def with_tokens(rows: DataFrame) -> DataFrame:
-        of_code = F.coalesce("grams", _grams(F.lit(""), "code"))
-        tokens = F.concat(_grams(F.col("model"), "model"), of_code)
+    def with_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
         return star_join(rows, [codes]).withColumn("tokens", tokens).drop("grams")
 
     alike = training_rows(shipments).groupBy(*inputs, F.col("known_family").alias("label"))
     examples = materialize(alike.agg(F.count("*").alias("weight")))
-    model = train(with_tokens(examples), overlapping=True)
-    predicted = classify(model, with_tokens(shipments.select(inputs).distinct()))
-    shipments = join_on(shipments, predicted, inputs, null_safe=True)
-    return project(shipments, SHIPMENT_KEY, "known_family", "split", predicted_family="predicted")
+    model = train(with_tokens(examples, F.concat(of_model, of_code)), overlapping=True)
+    kept = (SHIPMENT_KEY, "known_family", "split")
+    if model is None:
+        return add_null_columns(shipments.select(*kept), {"predicted_family": "string"})
+
+    # There are far more pairs of codes than codes, so each side is scored on its own.
+    parts = {
+        "model": shipments.select("model").distinct().withColumn("tokens", of_model),
+        _CODE: with_tokens(shipments.select(_CODE).distinct(), of_code),
+    }
+    for key, part in parts.items():
+        scores = materialize(score_part(model, part, f"{key}_scores"))
+        shipments = join_on(shipments, scores, key, null_safe=True)
+    predicted = label_of_parts(model, *(f"{key}_scores" for key in parts))
+    return project(shipments, *kept, predicted_family=predicted)
 
 
 def _grams(code: Column, origin: str) -> Column:

@@ -144,3 +144,18 @@ def test_lead_times_beat_the_median_and_ignore_test_labels(spark, medium_dir):
     again = predict_lead_times(sources.with_tables(live_headers=headers))
     predictions = ("so_number", "predicted_days")
     assert by_key(again, *predictions) == pytest.approx(by_key(result, *predictions), abs=1e-6)
+
+
+def test_parts_scored_alone_give_the_label_of_the_whole(spark):
+    tokens = "array(concat('a', id % 5), concat('b', id % 7)) AS tokens"
+    examples = spark.range(0, 35, 1, 1).selectExpr(
+        "id", tokens, "string(int(sqrt(id % 5 + id % 7))) AS label", "1 + id % 2 AS weight"
+    )
+    model, rows = classifier.train(examples, overlapping=True), examples.select("id", "tokens")
+    parts = rows.withColumnRenamed("tokens", "both")
+    for position, name in enumerate(["one", "other"], start=1):
+        part = parts.withColumn("tokens", F.slice("both", position, 1))
+        parts = classifier.score_part(model, part, name)
+    whole = by_key(classifier.classify(model, rows), "id", "predicted")
+    assert by_key(parts, "id", classifier.label_of_parts(model, "one", "other")) == whole
+    assert len(set(whole.values())) > 2
