@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.config import RunConfig
 from loadbay.functions.text import QUOTE, double_quotes
 from loadbay.operators.joins import join_on, star_join
-from loadbay.operators.tables import append_rows, project
+from loadbay.operators.tables import add_null_columns, append_rows, project, text_columns
 from loadbay.plans.accounts import ACCOUNT_DETAILS, BILLTO, current_sites, site_accounts
 from loadbay.plans.addresses import JOB, current_jobs, job_key
 from loadbay.plans.assets import extracted_assets
@@ -96,6 +96,7 @@ class OrderRefresh(_StagingJob):
         return [*super().stored_tables(), self.variants, self.quoted_jobs]
 
     def absorb(self, new: DataFrame, **notes: object) -> None:
+        new = materialize(_one_per_variant(new))
         jobs = project(current_jobs(self.sources, new), JOB, **{_QUOTED_KEY: job_key()})
         quoted_jobs = jobs.where(F.col(_QUOTED_KEY).contains(QUOTE))
         new = materialize(star_join(new, [order_numbers(self.sources, new), quoted_jobs]))
@@ -111,3 +112,13 @@ class OrderRefresh(_StagingJob):
         shipments = append_rows([restaged, addresses.drop("fs_order_info_key")])
         orders = order_rows(self.sources.with_tables(shipments=shipments), self.config)
         self.table.upsert(orders, **notes)
+
+
+def _one_per_variant(shipments: DataFrame) -> DataFrame:
+    """One shipment for each combination of references, without its texts.
+
+    No order needs them, and Spark would have to sort the whole batch to pick one.
+    """
+    texts = text_columns(shipments)
+    variants = shipments.drop(*texts).dropDuplicates(list(_VARIANT[1:]))
+    return add_null_columns(variants, dict.fromkeys(texts, "string"))

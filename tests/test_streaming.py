@@ -14,6 +14,7 @@ from loadbay.config import DEFAULT_RUN
 from loadbay.expected import expected_sql
 from loadbay.sources.catalog import Sources
 from loadbay.sources.schemas import SOURCE_SCHEMAS
+from tests.costs import moved_bytes, noise
 from tests.messy import messy_tables
 from tests.physical_plans import plans_that_scale
 from tests.support import bag, by_key, job, line, run_sql, shipment, write_rows
@@ -237,3 +238,12 @@ def test_a_column_renamed_while_a_stream_runs_loses_no_row(spark, sources_with,
     pq.write_table(sound, late)
     grouping.start(arrivals).awaitTermination()
     assert bag(grouping.read(), "shipment_count") == bag([(2,)])
+
+
+def test_orders_are_refreshed_without_moving_every_unit(spark, sources_with, target):
+    units = [shipment(n, order_info_key=1, serial_number=noise(n)) for n in range(1000)]
+    sources = sources_with(shipments=units, order_info=[line(1, "7")])
+    refresh = streaming.OrderRefresh(sources, DEFAULT_RUN, target)
+    cost = moved_bytes(spark, lambda: refresh.absorb(refresh.select(sources["shipments"])))
+    assert cost < 0.2 * 1000 * 2000
+    assert bag(refresh.read(), "so_number") == bag([("7",)])
