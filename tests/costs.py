@@ -14,6 +14,10 @@ def noise(seed, length=2000):
     return Random(seed).randbytes(length // 2).hex()
 
 
+def read_rows(spark, work):
+    return _total(spark, work, lambda stage: stage.inputRecords())
+
+
 def shuffled_rows(spark, work):
     return _total(spark, work, lambda stage: stage.shuffleWriteRecords())
 

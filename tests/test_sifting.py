@@ -2,7 +2,8 @@ import pytest
 
 from loadbay.functions.comparison import EXACT, FOLDED
 from loadbay.operators import sifting
-from tests.support import bag
+from tests.costs import read_rows
+from tests.support import bag, settings
 
 
 @pytest.mark.parametrize(("compare", "found"), [(EXACT, ["a", None]), (FOLDED, ["a", "A ", None])])
@@ -18,5 +19,24 @@ def test_rows_are_split_by_their_keys(spark, compare, found):
 def test_an_overfull_filter_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(sifting, "_BLOCKS", 2)
     dimension = spark.range(0, 900, 3).selectExpr("int(id) AS id", "-id AS value")
-    found = sifting.sparse_lookup(spark.range(900), dimension, "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "0"}):
+        found = sifting.sparse_lookup(spark.range(900), dimension, "id")
     assert bag(found) == bag((n, None if n % 3 else -n) for n in range(900))
+
+
+def test_a_dimension_that_fits_a_broadcast_costs_one_pass(spark):
+    dimension = spark.range(3).selectExpr("id", "-id AS value")
+
+    def look_up():
+        return sifting.sparse_lookup(spark.range(900), dimension, "id").collect()
+
+    assert read_rows(spark, look_up) == 903
+
+
+@pytest.mark.parametrize("limit", ["-1", "0", "10m"])
+def test_null_and_repeated_keys_match_under_any_broadcast_limit(spark, limit):
+    rows = spark.sql("VALUES ('a'), ('a'), (''), (NULL) AS rows(key)")
+    dimension = spark.sql("VALUES ('a', 1), (NULL, 2) AS dimension(key, value)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        found = bag(sifting.sparse_lookup(rows, dimension, "key"))
+    assert found == bag([("a", 1), ("a", 1), ("", None), (None, 2)])
