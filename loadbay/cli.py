@@ -59,7 +59,8 @@ def _daily(arguments: argparse.Namespace) -> None:
     """Stage and publish the eight tables of a run date."""
     config = _config(arguments)
     sources = _sources(arguments, config)
-    _show(daily.run_daily(sources, config, arguments.target, resume=arguments.resume))
+    restart = {"resume": arguments.resume, "keep_extract": arguments.keep_extract}
+    _show(daily.run_daily(sources, config, arguments.target, **restart))
 
 
 def _full_load(arguments: argparse.Namespace) -> None:
@@ -184,7 +185,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
-    for option in (add("daily", _daily, run), add("full-load", _full_load, run)):
+    daily_option = add("daily", _daily, run)
+    daily_option("--keep-extract", action="store_true", help="store what was read, for --resume")
+    for option in (daily_option, add("full-load", _full_load, run)):
         option("--resume", action="store_true", help="keep the tables that were finished before")
     option = add("backfill", _backfill, run)
     option("--since", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")

daily_run_restart: resume from the stopped attempt's extract

Symptom: A resumed attempt read the shipments, dimensions and headers again, and reconciled the order headers a second time.
Evidence: At 0.01 GB the two attempts read 1,860,466 rows in 127 scans and 196 stages, and shuffled 31.0 MB; the largest task held 102 MB.
Fix: With keep_extract (--keep-extract), which daily_run_restart sets, the cut sources and shared steps are stored with the run and serve only attempts that resume it. Without it a resume reads the sources anew, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1922 -> 1779 s, shuffle 4.40 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.55 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 463 -> 395 MB; at 6 GB of input CPU 6448 -> 5208 s, shuffle 32.10 -> 28.36 GB, spill 0.00 -> 0.00 GB, read 23.21 -> 15.11 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1938 -> 1626 s, shuffle 4.83 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.58 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 463 -> 403 MB.

@@ -10,6 +10,7 @@ whole sources, so none of this changes a result.
 """
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +21,7 @@ from loadbay.operators.sifting import may_sift, sift
 from loadbay.plans.shipments import DIMENSION_OF, recent_shipments
 from loadbay.session import run_together
 from loadbay.sources.catalog import SHIPTO_SITES, Sources
-from loadbay.sources.scratch import materialize
+from loadbay.sources.scratch import Store, in_scratch
 
 _REFERENCE_TO = {table: reference for reference, (table, _) in DIMENSION_OF.items()}
 # The column of each order-system table that holds the order number.
@@ -42,23 +43,27 @@ class Batch(Sources):
 
 
 def cut_to_batch(
-    sources: Sources, config: RunConfig, names: Collection[str] = tuple(_REFERRER_OF)
+    sources: Sources,
+    config: RunConfig,
+    names: Collection[str] = tuple(_REFERRER_OF),
+    store: Store = in_scratch,
 ) -> Sources:
     """The sources with the fact cut to the lookback, and the tables named to the rows it needs.
 
     Sources of which Spark could broadcast every table, the fact included, cost less to use whole
-    than to cut, and are returned as they are.
+    than to cut, and are returned as they are, unless a ``store`` is given that is to keep the cut.
     """
     if isinstance(sources, Batch):
         return sources
     sources.check(["shipments", "lookups", *names])
-    if all(fits_broadcast(sources[name]) for name in ("shipments", *names)):
+    if store is in_scratch and all(fits_broadcast(sources[name]) for name in ("shipments", *names)):
         return sources
-    tables = {"shipments": materialize(recent_shipments(sources, config))}
+    tables = {"shipments": store("shipments", lambda: recent_shipments(sources, config))}
 
     def cut_below(referrer: str) -> None:
         def cut(name: str) -> None:
-            tables[name] = materialize(_rows_needed(sources, name, tables[referrer], config))
+            plan = partial(_rows_needed, sources, name, tables[referrer], config)
+            tables[name] = store(name, plan)
             cut_below(name)
 
         run_together(sources.spark, cut, [name for name in names if _REFERRER_OF[name] == referrer])
@@ -73,6 +78,7 @@ def extend_batch(
     config: RunConfig,
     names: Collection[str],
     referrers: Mapping[str, DataFrame],
+    store: Store = in_scratch,
 ) -> Sources:
     """A batch of ``sources`` with more of their tables cut to it.
 
@@ -84,14 +90,14 @@ def extend_batch(
 
     def cut(name: str) -> DataFrame:
         referrer = referrers.get(name, batch[_REFERRER_OF[name]])
-        return materialize(_rows_needed(sources, name, referrer, config))
+        return store(name, partial(_rows_needed, sources, name, referrer, config))
 
     waiting = [name for name in names if _REFERRER_OF[name] in names]
     ready = [name for name in names if name not in waiting]
     tables = {SHIPTO_SITES: batch[SHIPTO_SITES]}
     tables.update(zip(ready, run_together(sources.spark, cut, ready)))
     extended = Batch(sources.spark, lambda name: batch[name], tables)
-    return extend_batch(extended, sources, config, waiting, referrers)
+    return extend_batch(extended, sources, config, waiting, referrers, store)
 
 
 def as_one_batch(sources: Sources) -> Sources:

@@ -21,9 +21,10 @@ from loadbay.plans.deliverables import (
 from loadbay.plans.shared import DailySteps, SharedSteps, StepsOf, steps_by_date
 from loadbay.session import run_together
 from loadbay.sources.catalog import Sources
-from loadbay.sources.files import Journal, Record
+from loadbay.sources.files import Journal, Record, list_names
 from loadbay.sources.schemas import SOURCE_SCHEMAS
-from loadbay.sources.stored import StoredTable
+from loadbay.sources.scratch import in_scratch
+from loadbay.sources.stored import StoredSteps, StoredTable
 
 # Called with each table's name and written rows before the table counts as complete.
 Approval = Callable[[str, DataFrame], None]
@@ -45,6 +46,7 @@ _STAGES = (
 )
 _SHIPMENT_SOURCES = [name for name in SOURCE_SCHEMAS if name not in ("channels", "channel_people")]
 _REPORT = "run_report"
+_EXTRACTS = "extracts"
 
 
 class StagedRun:
@@ -79,6 +81,10 @@ class StagedRun:
         """A table of this run date, whether or not its newest version is published."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
+    def extract(self, attempt: int) -> StoredSteps:
+        """The cut sources and shared steps that are kept from that attempt on."""
+        return StoredSteps(self.spark, f"{self.folder}/{_EXTRACTS}/{attempt}")
+
     def published_with(self, name: str, config: RunConfig) -> DataFrame | None:
         """A deliverable, if it is published and was built with exactly these settings."""
         table = self.stored(name)
@@ -89,7 +95,11 @@ class StagedRun:
     def unused_folders(self) -> list[str]:
         """The folders that neither the last two publications nor a resumed attempt can need."""
         tables = map(self.stored, [*DELIVERABLES, _REPORT])
-        return [folder for table in tables for folder in table.unused_folders()]
+        unused = [folder for table in tables for folder in table.unused_folders()]
+        extracts = filter(str.isdigit, list_names(self.spark, f"{self.folder}/{_EXTRACTS}"))
+        last = self.attempts.last() or {}
+        needed = None if last.get("status") == "ok" else last.get("extract")
+        return unused + [self.extract(n).path for n in map(int, extracts) if n != needed]
 
     def _publication(self) -> Record:
         publication = self.publications.last()
@@ -104,6 +114,7 @@ def run_daily(
     target: str,
     *,
     resume: bool = False,
+    keep_extract: bool = False,
     approve: Approval | None = None,
 ) -> StagedRun:
     """Build the eight deliverables of one run date and publish them together.
@@ -114,12 +125,16 @@ def run_daily(
 
     Args:
         resume: Keep the tables that the previous attempt completed with the same settings.
+        keep_extract: Store the extract and the shared steps with the run. An attempt that resumes
+            with this set too goes on from them, and so does not see later changes to those sources.
         approve: A check of each table; if it raises, the run stops with that table unfinished.
     """
     sources.check()
-    steps = DailySteps(sources, config)
     run = StagedRun(sources.spark, target, config.run_date)
-    return _run(run, steps.sources_of, config, DELIVERABLES, resume, approve, steps.steps_of)
+    attempt = _next_attempt(run, config, resume, keep_extract)
+    store = run.extract(attempt["extract"]).store if keep_extract else in_scratch
+    steps = DailySteps(sources, config, store)
+    return _run(run, steps.sources_of, config, DELIVERABLES, attempt, approve, steps.steps_of)
 
 
 def load_history(
@@ -136,7 +151,10 @@ def load_history(
     extract = as_one_batch(sources) if takes_all else cut_to_batch(sources, whole_history)
     run = StagedRun(sources.spark, target, config.run_date)
     shared = SharedSteps(extract, whole_history).steps_of
-    return _run(run, lambda _: extract, whole_history, SHIPMENT_DELIVERABLES, resume, shared=shared)
+    attempt = _next_attempt(run, whole_history, resume)
+    return _run(
+        run, lambda _: extract, whole_history, SHIPMENT_DELIVERABLES, attempt, shared=shared
+    )
 
 
 def backfill(
@@ -154,7 +172,8 @@ def backfill(
 
     def run_on(run_date: date) -> StagedRun:
         run, settings = StagedRun(sources.spark, target, run_date), config.as_it_ran_on(run_date)
-        return _run(run, lambda _: extract, settings, SHIPMENT_DELIVERABLES, shared=steps[run_date])
+        attempt, shared = _next_attempt(run, settings), steps[run_date]
+        return _run(run, lambda _: extract, settings, SHIPMENT_DELIVERABLES, attempt, shared=shared)
 
     return run_together(sources.spark, run_on, run_dates, at_once)
 
@@ -164,12 +183,10 @@ def _run(
     sources_of: Callable[[str], Sources],
     config: RunConfig,
     names: Collection[str],
-    resume: bool = False,
+    attempt: Record,
     approve: Approval | None = None,
     shared: StepsOf | None = None,
 ) -> StagedRun:
-    attempt = _next_attempt(run, config, resume)
-
     def is_due(name: str) -> bool:
         return name in names and run.stored(name).notes().get("attempt", 0) < attempt["keeps_from"]
 
@@ -195,13 +212,18 @@ def _run(
     return run
 
 
-def _next_attempt(run: StagedRun, config: RunConfig, resume: bool) -> Record:
-    """The new attempt's number, and the earliest attempt whose tables it may keep."""
+def _next_attempt(
+    run: StagedRun, config: RunConfig, resume: bool = False, keep_extract: bool = False
+) -> Record:
+    """The new attempt's number, the earliest attempt whose tables it may keep, and its extract."""
     previous = run.attempts.last() or {}
     number = previous.get("number", 0) + 1
     continues = resume and previous.get("settings") == repr(config)
     keeps_from = previous["keeps_from"] if continues else number
-    return {"number": number, "keeps_from": keeps_from, "settings": repr(config)}
+    attempt = {"number": number, "keeps_from": keeps_from, "settings": repr(config)}
+    if keep_extract:
+        attempt["extract"] = previous.get("extract", number) if continues else number
+    return attempt
 
 
 def _publish(run: StagedRun, names: Collection[str], config: RunConfig) -> None:

@@ -7,6 +7,7 @@ Queries that store their result do so in ``target``, by default a new folder und
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -192,9 +193,10 @@ def daily_run_restart(
         if name == stop_during:
             raise InterruptedError(f"stopped during {name} to rehearse a restart")
 
+    attempt = partial(daily.run_daily, keep_extract=True)
     with suppress(InterruptedError):
-        daily.run_daily(Sources.from_folder(spark, data_dir), config, target, approve=stop)
-    run = daily.run_daily(Sources.from_folder(spark, data_dir), config, target, resume=True)
+        attempt(Sources.from_folder(spark, data_dir), config, target, approve=stop)
+    run = attempt(Sources.from_folder(spark, data_dir), config, target, resume=True)
     return run.report().drop("run_date", "status")
 
 

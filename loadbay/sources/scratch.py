@@ -1,7 +1,7 @@
 """Working space in the cluster's shared folder, which outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -12,6 +12,9 @@ from loadbay.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Called with a step's name and its plan; gives the step's rows as stored.
+Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -52,6 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_scratch(_: str, plan: Callable[[], DataFrame]) -> DataFrame:
+    """The ``Store`` for steps that need not outlast their job."""
+    return materialize(plan())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Afterwards, remove the folders that ``materialize`` made for this thread within the block."""

@@ -284,6 +284,19 @@ class StoredFiles:
         return f"{self.path}/{record['folder']}"
 
 
+class StoredSteps:
+    """Intermediate results in ``path``, which a job that resumes another need not redo."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def store(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of a step. ``plan`` is called only if they were never written to the end."""
+        table = StoredTable(self.spark, f"{self.path}/{name}")
+        return table.read() if table.version else table.replace(plan())
+
+
 def distinct_days(rows: DataFrame, day_column: str) -> list[date | None]:
     """The days that occur in a date column. The calendar bounds their number."""
     return [day for (day,) in rows.select(day_column).distinct().collect()]

@@ -116,13 +116,13 @@ def test_each_date_of_a_backfill_keeps_its_own_keys(awkward, target, comparison)
         assert_equals_the_plans_alone(run, awkward, config.as_it_ran_on(run.run_date))
 
 
-def run_until_orders(sources, target):
+def run_until_orders(sources, target, **options):
     def stop(name, _):
         if name == "stage_orders":
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        daily.run_daily(sources, DEFAULT_RUN, target, approve=stop)
+        daily.run_daily(sources, DEFAULT_RUN, target, approve=stop, **options)
 
 
 def test_an_attempt_that_stops_before_the_assets_reads_no_tags(
@@ -141,3 +141,28 @@ def test_a_resumed_run_on_cut_sources_keeps_null_and_repeated_keys(spark, awkwar
         run_until_orders(sources, target)
         run = daily.run_daily(sources, DEFAULT_RUN, target, resume=True)
     assert_equals_the_plans_alone(run, sources, DEFAULT_RUN)
+
+
+def test_a_kept_extract_is_not_read_again_and_keeps_null_and_repeated_keys(awkward, target):
+    run = daily.StagedRun(awkward.spark, target, DEFAULT_RUN.run_date)
+    run_until_orders(awkward, target, keep_extract=True)
+    assert run.extract(1).path not in run.unused_folders()
+
+    extracted = ("shipments", "order_info", "job_sites", "live_headers", "history_headers")
+    emptied = awkward.with_tables(**{name: awkward[name].where("false") for name in extracted})
+    daily.run_daily(emptied, DEFAULT_RUN, target, resume=True, keep_extract=True)
+    assert_equals_the_plans_alone(run, awkward, DEFAULT_RUN)
+    assert run.extract(1).path in run.unused_folders()
+
+
+def test_an_extract_serves_only_attempts_that_resume_it(spark, target):
+    run = daily.StagedRun(spark, target, DEFAULT_RUN.run_date)
+
+    def extract_of(config=DEFAULT_RUN, resume=True, keep_extract=True):
+        attempt = daily._next_attempt(run, config, resume, keep_extract)
+        run.attempts.add(attempt)
+        return attempt.get("extract")
+
+    assert [extract_of(), extract_of(), extract_of(resume=False)] == [1, 1, 3]
+    assert [extract_of(keep_extract=False), extract_of()] == [None, 5]
+    assert extract_of(replace(DEFAULT_RUN, lookback_days=1)) == 6
