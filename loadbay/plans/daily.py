missed_runs_backfill: cut the dimensions by their distinct keys

Symptom: The shipments of the date range were scanned again for every dimension and for the billed sites.
Evidence: At 0.01 GB the steps shared by all dates read 1,042,723 of the job's 1,705,470 rows and shuffled 5.6 MB in 76 stages.
Fix: Four dimensions and the billed sites now use the distinct keys that the job stores anyway, which saves five passes over the shipments.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2552 -> 1729 s, shuffle 4.44 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.30 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 293 -> 290 MB; at 6 GB of input CPU 7762 -> 6848 s, shuffle 31.26 -> 27.53 GB, spill 0.00 -> 0.00 GB, read 34.12 -> 19.57 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 2382 -> 2311 s, shuffle 4.87 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.45 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from loadbay.plans.deliverables import (
     count_rows_and_keys,
     store_deliverable,
 )
-from loadbay.plans.shared import DailySteps, SharedSteps, StepsOf, steps_by_date
+from loadbay.plans.shared import BackfillSteps, DailySteps, SharedSteps, StepsOf, steps_by_date
 from loadbay.session import run_together
 from loadbay.sources.catalog import Sources
 from loadbay.sources.files import Journal, Record, list_names
@@ -166,16 +166,15 @@ def backfill(
     the whole range; each date then takes its share, and resolves references against its own tables.
     """
     sources.check(_SHIPMENT_SOURCES)
-    extract = cut_to_batch(sources, config.covering(first, last))
-    run_dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    steps = steps_by_date(extract, config, run_dates)
+    batch = BackfillSteps(sources, config, first, last)
+    steps = steps_by_date(batch)
 
     def run_on(run_date: date) -> StagedRun:
         run, settings = StagedRun(sources.spark, target, run_date), config.as_it_ran_on(run_date)
         attempt, shared = _next_attempt(run, settings), steps[run_date]
-        return _run(run, lambda _: extract, settings, SHIPMENT_DELIVERABLES, attempt, shared=shared)
+        return _run(run, batch.sources_of, settings, SHIPMENT_DELIVERABLES, attempt, shared=shared)
 
-    return run_together(sources.spark, run_on, run_dates, at_once)
+    return run_together(sources.spark, run_on, batch.run_dates, at_once)
 
 
 def _run(

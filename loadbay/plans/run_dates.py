@@ -28,6 +28,13 @@ def with_run_dates(
     return shipments.groupBy(*keys).agg(F.array_compact(F.array(*seen_on)).alias(RUN_DATES))
 
 
+def merge_run_dates(rows: DataFrame, key: str, run_dates: Sequence[date]) -> DataFrame:
+    """Each ``key`` once, with the ``run_dates`` that saw any of its rows."""
+    days = map(day_literal, run_dates)
+    seen_on = [F.max(F.when(F.array_contains(RUN_DATES, day), day)) for day in days]
+    return rows.groupBy(key).agg(F.array_compact(F.array(*seen_on)).alias(RUN_DATES))
+
+
 def of_run(rows: DataFrame, run_date: date) -> DataFrame:
     """The rows that one run saw, without their ``run_dates``."""
     return rows.where(F.array_contains(RUN_DATES, day_literal(run_date))).drop(RUN_DATES)

@@ -105,8 +105,8 @@ def test_a_first_load_keeps_null_and_repeated_keys(awkward, target):
 def test_each_date_of_a_backfill_reads_its_units_twice(spark, one_line, target):
     days = DEFAULT_RUN.first_of(2), DEFAULT_RUN.run_date
     cost = read_rows(spark, lambda: daily.backfill(one_line, DEFAULT_RUN, target, *days))
-    # Thirteen passes serve the whole range. A date takes one for its assets and one for its report.
-    assert cost < (13 + 2 * 2 + 1) * UNITS
+    # Eight passes serve the whole range. A date takes one for its assets and one for its report.
+    assert cost < (8 + 2 * 2 + 1) * UNITS
 
 
 @pytest.mark.parametrize("comparison", Comparison)
@@ -116,6 +116,16 @@ def test_each_date_of_a_backfill_keeps_its_own_keys(awkward, target, comparison)
         assert_equals_the_plans_alone(run, awkward, config.as_it_ran_on(run.run_date))
 
 
+def test_a_backfill_on_cut_sources_keeps_null_and_repeated_keys(spark, awkward, target):
+    shipto = awkward["customer_sites"].withColumn("dcb_city", F.lit("elsewhere"))
+    sources = awkward.with_tables(shipto_sites=shipto)
+    days = DEFAULT_RUN.first_of(2), DEFAULT_RUN.run_date
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        runs = daily.backfill(sources, DEFAULT_RUN, target, *days)
+    for run in runs:
+        assert_equals_the_plans_alone(run, sources, DEFAULT_RUN.as_it_ran_on(run.run_date))
+
+
 def run_until_orders(sources, target, **options):
     def stop(name, _):
         if name == "stage_orders":
